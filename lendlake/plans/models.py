@@ -110,30 +110,66 @@ def collateral_multiplier(m: F.Column, b: F.Column, c: F.Column) -> F.Column:
     return F.when(m == 0, F.lit(1)).when(b == 0, m).otherwise(m * b * at_least_one(c))
 
 
+def plan(raw: dict[str, DataFrame], target: str, collateral_model: DataFrame | None = None):
+    """How a count-based model is formed: ``(driving, multipliers, how)``.
+
+    ``driving`` is the typed driving table, ``multipliers`` holds ``(loan_id, _n)`` per key and
+    ``how`` is ``'inner'`` (keys without a multiplier drop out) or ``'left'`` (they stay once).
+    """
+    driving = typed(raw[MODEL_SOURCES[target]], target)
+    one = at_least_one
+    if target == "payment_history_cleansed":
+        c = _counts(raw, {"m": "loan_master_data", "b": "borrowers_data", "c": "co_borrowers_data",
+                          "l": "collateral_details", "d": "delinquency_status"})
+        return driving, multipliers(c, F.col("m") * F.col("b") * one("c") * one("l") * one("d")), "inner"
+    if target == "delinquency_status_cleansed":
+        c = _counts(raw, {"m": "loan_master_data", "b": "borrowers_data", "c": "co_borrowers_data",
+                          "l": "collateral_details"})
+        return driving, multipliers(c, F.col("m") * F.col("b") * one("c") * one("l")), "inner"
+    if target == "loan_documents_cleansed":
+        c = _counts(raw, {"b": "borrowers_data", "c": "co_borrowers_data", "l": "collateral_details",
+                          "d": "delinquency_status", "m": "loan_master_data"})
+        return driving, multipliers(c, one("b") * one("c") * one("l") * one("d") * one("m")), "left"
+    if target == "collateral_details_cleansed":
+        c = _counts(raw, {"m": "loan_master_data", "b": "borrowers_data", "c": "co_borrowers_data"})
+        return driving, multipliers(c, collateral_multiplier(F.col("m"), F.col("b"), F.col("c"))), "left"
+    if target == "loan_master_data_cleansed":
+        tags = {"b": "borrowers_data", "c": "co_borrowers_data", "d": "delinquency_status",
+                "p": "payment_history", "o": "loan_documents"}
+        if collateral_model is not None:
+            c = _counts(raw, tags, {"g": collateral_model.select(F.col("loan_id").alias("k"))})
+            g = F.col("g")
+        else:
+            # Rows per loan in the collateral model, from the collateral chain rule.
+            c = _counts(raw, {**tags, "l": "collateral_details", "m": "loan_master_data"})
+            g = F.col("l") * collateral_multiplier(F.col("m"), F.col("b"), F.col("c"))
+        n = one("b") * one("c") * one(g) * one("d") * one("p") * one("o")
+        return driving, multipliers(c, n), "left"
+    raise ValueError(f"{target} is not a count-based model")
+
+
+def _formed(raw, target, collateral_model=None) -> DataFrame:
+    driving, mult, how = plan(raw, target, collateral_model)
+    return multiply_inner(driving, mult) if how == "inner" else multiply_left(driving, mult)
+
+
 def payments(raw: dict[str, DataFrame], fan_out: bool = True) -> DataFrame:
     """Typed payments of loans that have a master row and a borrower.
 
     With ``fan_out`` each payment repeats once per master row, borrower, co-borrower,
     asset and delinquency report of its loan, as the model's joins multiply it.
     """
-    driving = typed(raw["payment_history"], "payment_history_cleansed")
     if not fan_out:
-        return known_loans(driving, raw)
-    c = _counts(raw, {"m": "loan_master_data", "b": "borrowers_data", "c": "co_borrowers_data",
-                      "l": "collateral_details", "d": "delinquency_status"})
-    n = F.col("m") * F.col("b") * at_least_one("c") * at_least_one("l") * at_least_one("d")
-    return multiply_inner(driving, multipliers(c, n))
+        return known_loans(typed(raw["payment_history"], "payment_history_cleansed"), raw)
+    return _formed(raw, "payment_history_cleansed")
 
 
 def delinquency(raw: dict[str, DataFrame], fan_out: bool = True) -> DataFrame:
-    """Typed delinquency reports of loans with a master row and a borrower."""
-    driving = typed(raw["delinquency_status"], "delinquency_status_cleansed")
+    """Typed delinquency reports of loans with a master row and a borrower, repeated once
+    per master row, borrower, co-borrower and asset of the loan."""
     if not fan_out:
-        return known_loans(driving, raw)
-    c = _counts(raw, {"m": "loan_master_data", "b": "borrowers_data", "c": "co_borrowers_data",
-                      "l": "collateral_details"})
-    n = F.col("m") * F.col("b") * at_least_one("c") * at_least_one("l")
-    return multiply_inner(driving, multipliers(c, n))
+        return known_loans(typed(raw["delinquency_status"], "delinquency_status_cleansed"), raw)
+    return _formed(raw, "delinquency_status_cleansed")
 
 
 def known_loans(driving: DataFrame, raw: dict[str, DataFrame]) -> DataFrame:
@@ -146,19 +182,12 @@ def known_loans(driving: DataFrame, raw: dict[str, DataFrame]) -> DataFrame:
 def documents(raw: dict[str, DataFrame]) -> DataFrame:
     """Typed document links; each repeats once per borrower, co-borrower, asset, report and
     master row of its loan, and stays once where a table has none."""
-    driving = typed(raw["loan_documents"], "loan_documents_cleansed")
-    c = _counts(raw, {"b": "borrowers_data", "c": "co_borrowers_data", "l": "collateral_details",
-                      "d": "delinquency_status", "m": "loan_master_data"})
-    n = at_least_one("b") * at_least_one("c") * at_least_one("l") * at_least_one("d") * at_least_one("m")
-    return multiply_left(driving, multipliers(c, n))
+    return _formed(raw, "loan_documents_cleansed")
 
 
 def collateral(raw: dict[str, DataFrame]) -> DataFrame:
     """Typed collateral through the chain collateral -> loan -> borrower -> co-borrower."""
-    driving = typed(raw["collateral_details"], "collateral_details_cleansed")
-    c = _counts(raw, {"m": "loan_master_data", "b": "borrowers_data", "c": "co_borrowers_data"})
-    n = collateral_multiplier(F.col("m"), F.col("b"), F.col("c"))
-    return multiply_left(driving, multipliers(c, n))
+    return _formed(raw, "collateral_details_cleansed")
 
 
 def loan_master(raw: dict[str, DataFrame], collateral_model: DataFrame | None = None) -> DataFrame:
@@ -168,18 +197,22 @@ def loan_master(raw: dict[str, DataFrame], collateral_model: DataFrame | None =
     ``collateral_model`` is the collateral model's table when it has been written; without
     it, its per-loan row counts follow from the collateral chain rule directly.
     """
-    driving = typed(raw["loan_master_data"], "loan_master_data_cleansed")
-    tags = {"b": "borrowers_data", "c": "co_borrowers_data", "d": "delinquency_status",
-            "p": "payment_history", "o": "loan_documents"}
-    if collateral_model is not None:
-        c = _counts(raw, tags, {"g": collateral_model.select(F.col("loan_id").alias("k"))})
-        g = F.col("g")
-    else:
-        c = _counts(raw, {**tags, "l": "collateral_details", "m": "loan_master_data"})
-        g = F.col("l") * collateral_multiplier(F.col("m"), F.col("b"), F.col("c"))
-    n = (at_least_one("b") * at_least_one("c") * at_least_one(g) * at_least_one("d")
-         * at_least_one("p") * at_least_one("o"))
-    return multiply_left(driving, multipliers(c, n))
+    return _formed(raw, "loan_master_data_cleansed", collateral_model)
+
+
+def rows_per_key(raw: dict[str, DataFrame], target: str) -> DataFrame:
+    """Per typed key of a count-based model: ``driving_rows`` and the ``output_rows`` the
+    model makes from them, without materialising the repeated rows. A NULL key is one
+    group (it is kept once per row by left-joined models and dropped by inner ones)."""
+    driving, mult, how = plan(raw, target)
+    per_key = driving.groupBy("loan_id").agg(F.count(F.lit(1)).alias("driving_rows"))
+    keyed = per_key.where(F.col("loan_id").isNotNull()).join(mult, "loan_id", "left")
+    default = F.lit(0 if how == "inner" else 1).cast("bigint")
+    out = keyed.select("loan_id", "driving_rows",
+                       (F.col("driving_rows") * F.coalesce(F.col("_n"), default)).alias("output_rows"))
+    nulls = per_key.where(F.col("loan_id").isNull()).select(
+        "loan_id", "driving_rows", (F.col("driving_rows") * default).alias("output_rows"))
+    return out.unionByName(nulls)
 
 
 def borrowers(raw: dict[str, DataFrame]) -> DataFrame:
@@ -201,16 +234,9 @@ def borrowers(raw: dict[str, DataFrame]) -> DataFrame:
 
 def build(raw: dict[str, DataFrame], target: str, collateral_model: DataFrame | None = None) -> DataFrame:
     """The named model (a ``*_cleansed`` target) over the given raw tables."""
-    builders = {
-        "borrowers_data_cleansed": borrowers,
-        "collateral_details_cleansed": collateral,
-        "delinquency_status_cleansed": delinquency,
-        "loan_documents_cleansed": documents,
-        "payment_history_cleansed": payments,
-    }
-    if target == "loan_master_data_cleansed":
-        return loan_master(raw, collateral_model)
-    return builders[target](raw)
+    if target == "borrowers_data_cleansed":
+        return borrowers(raw)
+    return _formed(raw, target, collateral_model)
 
 
 # ---------------------------------------------------------------------------

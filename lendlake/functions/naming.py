@@ -27,6 +27,6 @@ def is_listed(key: Column | str, size: Column | str) -> Column:
 
 
 def is_loadable(key: Column | str, size: Column | str) -> Column:
-    """Objects a load reads: listed, and named like a CSV file."""
+    """Objects a load reads: listed, and named ``*.csv``."""
     k = F.col(key) if isinstance(key, str) else key
-    return is_listed(k, size) & F.lower(k).endswith(".csv")
+    return is_listed(k, size) & k.endswith(".csv")

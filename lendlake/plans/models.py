@@ -285,87 +285,129 @@ def borrowers_cleansed(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the jobs above, written as the models' literal join chains.
+# ``src`` maps a raw table name to the relation to read it from, so the same chains can
+# be stated over the rows of some files only.
+
+
+def _plain(table: str) -> str:
+    return table
+
+
+def _keys(src=_plain) -> str:
+    return "\n".join(
+        f"{tag} AS (SELECT {_d.int32('loan_id')} AS k FROM {src(table)}),"
+        for tag, table in [("m", "loan_master_data"), ("b", "borrowers_data"), ("c", "co_borrowers_data"),
+                           ("l", "collateral_details"), ("d", "delinquency_status"), ("p", "payment_history"),
+                           ("o", "loan_documents")]
+    )
 
-_KEYS = "\n".join(
-    f"{tag} AS (SELECT {_d.int32('loan_id')} AS k FROM {table}),"
-    for tag, table in [("m", "loan_master_data"), ("b", "borrowers_data"), ("c", "co_borrowers_data"),
-                       ("l", "collateral_details"), ("d", "delinquency_status"), ("p", "payment_history"),
-                       ("o", "loan_documents")]
-)
 
-PAYMENTS_CLEANSED_SQL = f"""
-WITH {_KEYS}
+def payments_sql(src=_plain) -> str:
+    return f"""
+WITH {_keys(src)}
 pay AS (SELECT {_d.int32('loan_id')} AS loan_id, {_d.date('payment_date')} AS payment_date,
-               {_d.dec('payment_amount', 18, 2)} AS payment_amount FROM payment_history)
+               {_d.dec('payment_amount', 18, 2)} AS payment_amount FROM {src('payment_history')})
 SELECT pay.loan_id, pay.payment_date, pay.payment_amount
 FROM pay JOIN m ON pay.loan_id = m.k JOIN b ON pay.loan_id = b.k
 LEFT JOIN c ON pay.loan_id = c.k LEFT JOIN l ON pay.loan_id = l.k LEFT JOIN d ON pay.loan_id = d.k
 """
 
-PAYMENTS_KNOWN_LOANS_SQL = f"""
-WITH {_KEYS}
+
+def payments_known_sql(src=_plain) -> str:
+    return f"""
+WITH {_keys(src)}
 pay AS (SELECT {_d.int32('loan_id')} AS loan_id, {_d.date('payment_date')} AS payment_date,
-               {_d.dec('payment_amount', 18, 2)} AS payment_amount FROM payment_history)
+               {_d.dec('payment_amount', 18, 2)} AS payment_amount FROM {src('payment_history')})
 SELECT * FROM pay WHERE loan_id IN (SELECT k FROM m) AND loan_id IN (SELECT k FROM b)
 """
 
-DELINQUENCY_CLEANSED_SQL = f"""
-WITH {_KEYS}
-dq AS (SELECT {_d.int32('loan_id')} AS loan_id, {_d.int32('delinquency_status')} AS delinquency_status,
-              {_d.date('last_reported_date')} AS last_reported_date FROM delinquency_status)
+
+def _delinquency_rows(src) -> str:
+    return f"""dq AS (SELECT {_d.int32('loan_id')} AS loan_id, {_d.int32('delinquency_status')} AS delinquency_status,
+              {_d.date('last_reported_date')} AS last_reported_date FROM {src('delinquency_status')})"""
+
+
+def delinquency_sql(src=_plain) -> str:
+    return f"""
+WITH {_keys(src)}
+{_delinquency_rows(src)}
 SELECT dq.loan_id, dq.delinquency_status, dq.last_reported_date
 FROM dq JOIN m ON dq.loan_id = m.k JOIN b ON dq.loan_id = b.k
 LEFT JOIN c ON dq.loan_id = c.k LEFT JOIN l ON dq.loan_id = l.k
 """
 
-DELINQUENCY_KNOWN_LOANS_SQL = f"""
-WITH {_KEYS}
-dq AS (SELECT {_d.int32('loan_id')} AS loan_id, {_d.int32('delinquency_status')} AS delinquency_status,
-              {_d.date('last_reported_date')} AS last_reported_date FROM delinquency_status)
+
+def delinquency_known_sql(src=_plain) -> str:
+    return f"""
+WITH {_keys(src)}
+{_delinquency_rows(src)}
 SELECT * FROM dq WHERE loan_id IN (SELECT k FROM m) AND loan_id IN (SELECT k FROM b)
 """
 
-DOCUMENTS_CLEANSED_SQL = f"""
-WITH {_KEYS}
-doc AS (SELECT {_d.int32('loan_id')} AS loan_id, document_type, document_link FROM loan_documents)
+
+def documents_sql(src=_plain) -> str:
+    return f"""
+WITH {_keys(src)}
+doc AS (SELECT {_d.int32('loan_id')} AS loan_id, document_type, document_link FROM {src('loan_documents')})
 SELECT doc.loan_id, doc.document_type, doc.document_link
 FROM doc LEFT JOIN b ON doc.loan_id = b.k LEFT JOIN c ON doc.loan_id = c.k
 LEFT JOIN l ON doc.loan_id = l.k LEFT JOIN d ON doc.loan_id = d.k LEFT JOIN m ON doc.loan_id = m.k
 """
 
-_COLLATERAL_CHAIN = f"""
+
+def _collateral_chain(src) -> str:
+    return f"""
 col AS (SELECT {_d.int32('loan_id')} AS loan_id, collateral_type,
                {_d.dec('collateral_value', 10, 2)} AS collateral_value, vin_or_property_id
-        FROM collateral_details),
+        FROM {src('collateral_details')}),
 collateral_model AS (
   SELECT col.loan_id, col.collateral_type, col.collateral_value, col.vin_or_property_id
   FROM col LEFT JOIN m ON col.loan_id = m.k LEFT JOIN b ON m.k = b.k LEFT JOIN c ON b.k = c.k)
 """
 
-COLLATERAL_CLEANSED_SQL = f"""
-WITH {_KEYS}
-{_COLLATERAL_CHAIN}
+
+def collateral_sql(src=_plain) -> str:
+    return f"""
+WITH {_keys(src)}
+{_collateral_chain(src)}
 SELECT * FROM collateral_model
 """
 
-LOAN_MASTER_CLEANSED_SQL = f"""
-WITH {_KEYS}
-{_COLLATERAL_CHAIN},
+
+def loan_master_sql(src=_plain, collateral_relation: str | None = None) -> str:
+    """``collateral_relation`` is SQL for the collateral model's rows; by default the
+    collateral chain over the same rows."""
+    g = f"({collateral_relation})" if collateral_relation else "collateral_model"
+    return f"""
+WITH {_keys(src)}
+{_collateral_chain(src)},
 lm AS (SELECT {_d.int32('loan_id')} AS loan_id, loan_type,
               {_d.dec('loan_amount', 18, 2)} AS loan_amount, {_d.dec('remaining_balance', 18, 2)} AS remaining_balance,
               {_d.dbl('interest_rate')} AS interest_rate, {_d.date('origination_date')} AS origination_date,
               {_d.date('maturity_date')} AS maturity_date, payment_frequency, loan_status
-       FROM loan_master_data)
+       FROM {src('loan_master_data')})
 SELECT lm.* FROM lm LEFT JOIN b ON lm.loan_id = b.k LEFT JOIN c ON lm.loan_id = c.k
-LEFT JOIN (SELECT loan_id AS k FROM collateral_model) g ON lm.loan_id = g.k
+LEFT JOIN (SELECT loan_id AS k FROM {g}) g ON lm.loan_id = g.k
 LEFT JOIN d ON lm.loan_id = d.k LEFT JOIN p ON lm.loan_id = p.k LEFT JOIN o ON lm.loan_id = o.k
 """
 
-BORROWERS_CLEANSED_SQL = f"""
+
+def borrowers_sql(src=_plain) -> str:
+    return f"""
 SELECT {_d.uuid('b.borrower_id')} AS borrower_id, {_d.uuid('b.co_borrower_id')} AS co_borrower_id,
        {_d.int32('b.loan_id')} AS loan_id, b.first_name, b.last_name, b.ssn, {_d.date('b.dob')} AS dob,
        b.email, b.phone_number, b.address, {_d.dec('b.income', 9, 2)} AS income,
        {_d.int32('b.credit_score')} AS credit_score, co.relationship_to_borrower
-FROM borrowers_data b
-LEFT JOIN co_borrowers_data co ON {_d.uuid('b.co_borrower_id')} = {_d.uuid('co.co_borrower_id')}
+FROM {src('borrowers_data')} b
+LEFT JOIN {src('co_borrowers_data')} co ON {_d.uuid('b.co_borrower_id')} = {_d.uuid('co.co_borrower_id')}
 """
+
+
+PAYMENTS_CLEANSED_SQL = payments_sql()
+PAYMENTS_KNOWN_LOANS_SQL = payments_known_sql()
+DELINQUENCY_CLEANSED_SQL = delinquency_sql()
+DELINQUENCY_KNOWN_LOANS_SQL = delinquency_known_sql()
+DOCUMENTS_CLEANSED_SQL = documents_sql()
+COLLATERAL_CLEANSED_SQL = collateral_sql()
+LOAN_MASTER_CLEANSED_SQL = loan_master_sql()
+BORROWERS_CLEANSED_SQL = borrowers_sql()

@@ -53,7 +53,8 @@ class TableFolder:
         folders = self.current_folders()
         if not folders:
             raise FileNotFoundError(f"no committed table at {self.path}")
-        return self.spark.read.parquet(*folders)
+        # Writes may differ in columns (a later file template adds one): merge them by name.
+        return self.spark.read.option("mergeSchema", "true").parquet(*folders)
 
     def _next(self, kind: str) -> str:
         writes = self._writes()

@@ -165,15 +165,21 @@ def load_folder(
     skip_loaded: bool = False,
     multi_line: bool = True,
     only: DataFrame | None = None,
+    objects: DataFrame | None = None,
 ) -> DataFrame:
     """Load every loadable CSV object under ``root`` into one raw table per family.
 
     ``skip_loaded`` leaves out files already in the load log, so a stopped load can be
     resumed and a repeated run changes nothing. ``only`` limits the run to the objects
-    whose ``file_key`` it lists. Returns the log entries of this run.
+    whose ``file_key`` it lists; ``objects`` replaces the listing with given objects
+    (``file_key, path, size_bytes``), as a stream of arriving files provides them.
+    Returns the log entries of this run.
     """
     wh = warehouse.rstrip("/")
-    objs = loadable_objects(spark, root)
+    if objects is None:
+        objs = loadable_objects(spark, root)
+    else:
+        objs = objects.where(is_loadable("file_key", "size_bytes")).withColumn("family", family_name("file_key"))
     if only is not None:
         objs = objs.join(only.select("file_key"), "file_key", "left_semi")
     if skip_loaded:

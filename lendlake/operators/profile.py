@@ -1,13 +1,15 @@
 """Column profiles of raw text tables.
 
-Each profile is ONE aggregation over the table, computing every column's measures side
-by side (partial aggregates are combined map-side), followed by an explode of the single
-result row into one row per column. Tables are never unpivoted row by row.
+A table is turned into its long form, one ``(column_name, value)`` record per cell, and
+every measure is an aggregation grouped by column name. Partial aggregates are combined
+in each task (a task holds one small buffer per column), so only a handful of rows per
+task are shuffled, and one narrow aggregation serves any number of columns, where one
+wide aggregation with a buffer per column would grow its generated code with every column.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.casts import cast_fails, has_at_most_decimals, is_blank
@@ -16,92 +18,103 @@ from ..functions.casts import cast_fails, has_at_most_decimals, is_blank
 CANDIDATE_TYPES = ("Int32", "Decimal(18, 2)", "Float64", "Date", "UUID")
 
 
-def _rows_from_single(agg_row_df: DataFrame, items: list[tuple[str, dict]]) -> DataFrame:
-    """Explode one aggregated row into one row per item; each item maps output field
-    names to column expressions over the aggregated row."""
-    structs = [F.struct(*[expr.alias(name) for name, expr in fields.items()]) for _, fields in items]
-    return agg_row_df.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
+def long_form(df: DataFrame, cols: list[str], types: dict[str, str] | None = None,
+              keep: list[str] = ()) -> DataFrame:
+    """One row per cell of ``cols``: ``column_name``, ``value`` (plus ``target_type`` when
+    ``types`` is given, and the ``keep`` columns)."""
+    cells = []
+    for c in cols:
+        fields = [F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("value")]
+        if types is not None:
+            fields.append(F.lit(types[c]).alias("target_type"))
+        cells.append(F.struct(*fields))
+    return df.select(*keep, F.explode(F.array(*cells)).alias("cell")).select(*keep, "cell.*")
 
 
-def cast_profile(df: DataFrame, typed: list[tuple[str, str]]) -> DataFrame:
+def every_column(df: DataFrame, cols: list[str], per_col: DataFrame, zero: list[str]) -> DataFrame:
+    """``per_col`` with a row for every column, also for a table without rows (the
+    ``zero`` counts are then 0)."""
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    out = names.join(per_col, "column_name", "left")
+    return out.select(*[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) if c in zero else F.col(c)
+                        for c in out.columns])
+
+
+def fails_as(value: Column, type_col: Column, type_names) -> Column:
+    """``cast_fails`` for a per-row type name among ``type_names``."""
+    out = F.lit(False)
+    for ty in sorted(set(type_names)):
+        out = F.when(type_col == F.lit(ty), cast_fails(value, ty)).otherwise(out)
+    return out
+
+
+def cast_profile(df: DataFrame, typed: list[tuple[str, str]]) -> DataFrame | None:
     """Per ``(column, type)``: ``non_blank`` values and ``failing`` ones that do not parse."""
     if not typed:
         return None
-    aggs = []
-    for i, (c, ty) in enumerate(typed):
-        aggs.append(F.count_if(~is_blank(F.col(f"`{c}`"))).alias(f"nb{i}"))
-        aggs.append(F.count_if(cast_fails(F.col(f"`{c}`"), ty)).alias(f"f{i}"))
-    one = df.agg(*aggs)
-    items = [(c, {"column_name": F.lit(c), "target_type": F.lit(ty), "non_blank": F.col(f"nb{i}"),
-                  "failing": F.col(f"f{i}")}) for i, (c, ty) in enumerate(typed)]
-    return _rows_from_single(one, items).withColumn("safe", F.col("failing") == 0)
+    types = dict(typed)
+    cells = long_form(df, list(types), types)
+    v, ty = F.col("value"), F.col("target_type")
+    return cells.groupBy("column_name", "target_type").agg(
+        F.count_if(~is_blank(v)).alias("non_blank"),
+        F.count_if(fails_as(v, ty, types.values())).alias("failing"),
+    ).withColumn("safe", F.col("failing") == 0)
 
 
 def failing_values(df: DataFrame, typed: list[tuple[str, str]]) -> DataFrame:
     """One row per row and typed column whose non-blank value does not parse:
     ``source_file, column_name, value, target_type``."""
-    cells = F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("value"), F.lit(ty).alias("target_type"),
-                 cast_fails(F.col(f"`{c}`"), ty).alias("bad"))
-        for c, ty in typed
-    ])
-    return (df.select("source_file", F.explode(cells).alias("x"))
-            .where(F.col("x.bad"))
-            .select("source_file", "x.column_name", "x.value", "x.target_type"))
+    types = dict(typed)
+    cells = long_form(df, list(types), types, keep=["source_file"])
+    return cells.where(fails_as(F.col("value"), F.col("target_type"), types.values())).select(
+        "source_file", "column_name", "value", "target_type")
 
 
 def inferred_types(df: DataFrame, cols: list[str]) -> DataFrame:
     """Per column: ``non_blank`` values and the first candidate type every one of them
     parses as (a decimal also needs at most 2 decimals), else String."""
-    aggs = []
-    for i, c in enumerate(cols):
-        col = F.col(f"`{c}`")
-        aggs.append(F.count_if(~is_blank(col)).alias(f"nb{i}"))
-        for j, ty in enumerate(CANDIDATE_TYPES):
-            bad = cast_fails(col, ty)
-            if ty.startswith("Decimal"):
-                bad = bad | (~is_blank(col) & ~has_at_most_decimals(col, 2))
-            aggs.append(F.count_if(bad).alias(f"b{i}_{j}"))
-    one = df.agg(*aggs)
-    items = []
-    for i, c in enumerate(cols):
-        choice = F.lit("String")
-        for j in reversed(range(len(CANDIDATE_TYPES))):
-            choice = F.when(F.col(f"b{i}_{j}") == 0, F.lit(CANDIDATE_TYPES[j])).otherwise(choice)
-        choice = F.when(F.col(f"nb{i}") == 0, F.lit("String")).otherwise(choice)
-        items.append((c, {"column_name": F.lit(c), "non_blank": F.col(f"nb{i}"), "inferred_type": choice}))
-    return _rows_from_single(one, items)
+    v = F.col("value")
+    aggs = [F.count_if(~is_blank(v)).alias("non_blank")]
+    for j, ty in enumerate(CANDIDATE_TYPES):
+        bad = cast_fails(v, ty)
+        if ty.startswith("Decimal"):
+            bad = bad | (~is_blank(v) & ~has_at_most_decimals(v, 2))
+        aggs.append(F.count_if(bad).alias(f"bad{j}"))
+    per_col = every_column(df, cols, long_form(df, cols).groupBy("column_name").agg(*aggs),
+                           ["non_blank"] + [f"bad{j}" for j in range(len(CANDIDATE_TYPES))])
+    choice = F.lit("String")
+    for j in reversed(range(len(CANDIDATE_TYPES))):
+        choice = F.when(F.col(f"bad{j}") == 0, F.lit(CANDIDATE_TYPES[j])).otherwise(choice)
+    choice = F.when(F.col("non_blank") == 0, F.lit("String")).otherwise(choice)
+    return per_col.select("column_name", "non_blank", choice.alias("inferred_type"))
+
+
+def _blank_text(v: Column) -> Column:
+    return v.isNotNull() & v.rlike(r"^\s*$")
 
 
 def column_profile(df: DataFrame, cols: list[str]) -> DataFrame:
     """Per column: rows, NULLs, blanks (empty after trimming white space), distinct
     non-blank values (exact text) and least and greatest length in code points."""
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for i, c in enumerate(cols):
-        col = F.col(f"`{c}`")
-        blank = col.isNotNull() & col.rlike(r"^\s*$")
-        aggs += [
-            F.count_if(col.isNull()).alias(f"n{i}"),
-            F.count_if(blank).alias(f"bl{i}"),
-            F.count_distinct(F.when(~blank, col)).alias(f"d{i}"),
-            F.min(F.length(col)).alias(f"mn{i}"),
-            F.max(F.length(col)).alias(f"mx{i}"),
-        ]
-    one = df.agg(*aggs)
-    items = [(c, {"column_name": F.lit(c), "rows": F.col("rows"), "nulls": F.col(f"n{i}"),
-                  "blanks": F.col(f"bl{i}"), "distinct_values": F.col(f"d{i}"),
-                  "min_len": F.col(f"mn{i}"), "max_len": F.col(f"mx{i}")}) for i, c in enumerate(cols)]
-    return _rows_from_single(one, items)
+    v = F.col("value")
+    per_col = long_form(df, cols).groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(v.isNull()).alias("nulls"),
+        F.count_if(_blank_text(v)).alias("blanks"),
+        F.count_distinct(F.when(~_blank_text(v), v)).alias("distinct_values"),
+        F.min(F.length(v)).alias("min_len"),
+        F.max(F.length(v)).alias("max_len"),
+    )
+    return every_column(df, cols, per_col, ["rows", "nulls", "blanks", "distinct_values"])
 
 
 def approx_distinct(df: DataFrame, cols: list[str], rsd: float = 0.01) -> DataFrame:
     """Per column: exact ``rows`` and an estimate of distinct non-blank values
     (HyperLogLog++; ``rsd`` is the relative standard deviation)."""
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for i, c in enumerate(cols):
-        col = F.col(f"`{c}`")
-        aggs.append(F.approx_count_distinct(F.when(~col.rlike(r"^\s*$"), col), rsd).alias(f"a{i}"))
-    one = df.agg(*aggs)
-    items = [(c, {"column_name": F.lit(c), "rows": F.col("rows"),
-                  "approx_distinct": F.col(f"a{i}").cast("double")}) for i, c in enumerate(cols)]
-    return _rows_from_single(one, items)
+    v = F.col("value")
+    per_col = long_form(df, cols).groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.approx_count_distinct(F.when(~_blank_text(v), v), rsd).cast("double").alias("approx_distinct"),
+    )
+    out = every_column(df, cols, per_col, ["rows"])
+    return out.withColumn("approx_distinct", F.coalesce("approx_distinct", F.lit(0.0)))

@@ -40,7 +40,7 @@ def schema_mapping(raw_table: str, internal_table: str, pairs: DataFrame) -> Dat
     agg = pairs.agg(F.collect_list(F.struct(F.col("source_column").alias("source"),
                                             F.col("target_column").alias("target"))).alias("p"))
     return agg.select(F.lit(raw_table).alias("raw_table"), F.lit(internal_table).alias("internal_table"),
-                      F.to_json("p").alias("mappings"))
+                      F.to_json("p", {"ignoreNullFields": "false"}).alias("mappings"))
 
 
 def with_pair_count(schema_mappings: DataFrame) -> DataFrame:

@@ -31,11 +31,11 @@ class TableFolder:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _writes(self) -> list[tuple[int, str]]:
+    def _writes(self, committed: bool = True) -> list[tuple[int, str]]:
         found = []
         for name, is_dir in fs.list_dir(self.spark, self.path):
             m = _WRITE.match(name)
-            if is_dir and m and fs.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+            if is_dir and m and (not committed or fs.exists(self.spark, f"{self.path}/{name}/_SUCCESS")):
                 found.append((int(m.group(2)), name))
         return sorted(found)
 
@@ -57,7 +57,8 @@ class TableFolder:
         return self.spark.read.option("mergeSchema", "true").parquet(*folders)
 
     def _next(self, kind: str) -> str:
-        writes = self._writes()
+        # Numbers of abandoned (uncommitted) writes are never reused.
+        writes = self._writes(committed=False)
         n = (writes[-1][0] + 1) if writes else 1
         return f"{self.path}/{kind}-{n:06d}"
 

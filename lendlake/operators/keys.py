@@ -18,15 +18,21 @@ def _present(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
 
 
+def target_keys(target: DataFrame, key: str = "loan_id") -> DataFrame:
+    """The target's distinct non-NULL keys; de-duplicating (map-side first) keeps a hot key
+    from filling one task of the following join."""
+    return _present(target.select(key), [key]).distinct()
+
+
 def new_keys(batch: DataFrame, target: DataFrame, key: str = "loan_id") -> DataFrame:
     """Batch rows with a key that the target does not have. NULL batch keys are dropped and
     NULL target keys exclude nothing."""
-    return _present(batch, [key]).join(_present(target.select(key), [key]), key, "left_anti")
+    return _present(batch, [key]).join(target_keys(target, key), key, "left_anti")
 
 
 def existing_keys(batch: DataFrame, target: DataFrame, key: str = "loan_id") -> DataFrame:
     """Batch rows whose key the target has, each kept once."""
-    return _present(batch, [key]).join(_present(target.select(key), [key]), key, "left_semi")
+    return _present(batch, [key]).join(target_keys(target, key), key, "left_semi")
 
 
 def high_water(target: DataFrame, key: str = "loan_id"):

@@ -1,14 +1,17 @@
 """Column profiles of raw text tables.
 
-A table is turned into its long form, one ``(column_name, value)`` record per cell, and
-every measure is an aggregation grouped by column name. Partial aggregates are combined
-in each task (a task holds one small buffer per column), so only a handful of rows per
-task are shuffled, and one narrow aggregation serves any number of columns, where one
-wide aggregation with a buffer per column would grow its generated code with every column.
+Tables are turned into their long form, one ``(table_name, column_name, value)`` record per
+cell, and every measure is one aggregation grouped by table and column. Partial aggregates
+are combined in each task (a task holds one small buffer per column), so only a handful of
+rows per task are shuffled; one narrow aggregation serves any number of tables and columns,
+where a wide aggregation with a buffer per column would grow its generated code with
+every column.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,25 +20,35 @@ from ..functions.casts import cast_fails, has_at_most_decimals, is_blank
 # Candidate types tried in order when proposing a column's type.
 CANDIDATE_TYPES = ("Int32", "Decimal(18, 2)", "Float64", "Date", "UUID")
 
+KEYS = ["table_name", "column_name"]
+
 
-def long_form(df: DataFrame, cols: list[str], types: dict[str, str] | None = None,
+def long_form(df: DataFrame, table: str, cols: list[str], types: dict[str, str] | None = None,
               keep: list[str] = ()) -> DataFrame:
-    """One row per cell of ``cols``: ``column_name``, ``value`` (plus ``target_type`` when
-    ``types`` is given, and the ``keep`` columns)."""
+    """One row per cell of ``cols``: ``table_name``, ``column_name``, ``value`` (plus
+    ``target_type`` when ``types`` is given, and the ``keep`` columns)."""
     cells = []
     for c in cols:
         fields = [F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("value")]
         if types is not None:
             fields.append(F.lit(types[c]).alias("target_type"))
         cells.append(F.struct(*fields))
-    return df.select(*keep, F.explode(F.array(*cells)).alias("cell")).select(*keep, "cell.*")
+    return df.select(F.lit(table).alias("table_name"), *keep, F.explode(F.array(*cells)).alias("cell")).select(
+        "table_name", *keep, "cell.*")
+
 
+def cells_of(tables: dict[str, DataFrame], columns: dict[str, list[str]], types=None, keep=()) -> DataFrame:
+    """The long forms of several tables as one DataFrame."""
+    parts = [long_form(df, t, columns[t], (types or {}).get(t), keep) for t, df in tables.items() if columns[t]]
+    return reduce(DataFrame.unionByName, parts)
 
-def every_column(df: DataFrame, cols: list[str], per_col: DataFrame, zero: list[str]) -> DataFrame:
-    """``per_col`` with a row for every column, also for a table without rows (the
-    ``zero`` counts are then 0)."""
-    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
-    out = names.join(per_col, "column_name", "left")
+
+def every_column(spark, columns: dict[str, list[str]], per_col: DataFrame, zero: list[str]) -> DataFrame:
+    """``per_col`` with a row for every table and column, also for tables without rows
+    (the ``zero`` counts are then 0)."""
+    names = spark.createDataFrame([(t, c) for t, cs in columns.items() for c in cs],
+                                  "table_name string, column_name string")
+    out = names.join(per_col, KEYS, "left")
     return out.select(*[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) if c in zero else F.col(c)
                         for c in out.columns])
 
@@ -48,31 +61,23 @@ def fails_as(value: Column, type_col: Column, type_names) -> Column:
     return out
 
 
-def cast_profile(df: DataFrame, typed: list[tuple[str, str]]) -> DataFrame | None:
-    """Per ``(column, type)``: ``non_blank`` values and ``failing`` ones that do not parse."""
-    if not typed:
-        return None
-    types = dict(typed)
-    cells = long_form(df, list(types), types)
+def cast_profile(cells: DataFrame, type_names) -> DataFrame:
+    """Per table, column and target type: ``non_blank`` values and ``failing`` ones."""
     v, ty = F.col("value"), F.col("target_type")
-    return cells.groupBy("column_name", "target_type").agg(
+    return cells.groupBy(*KEYS, "target_type").agg(
         F.count_if(~is_blank(v)).alias("non_blank"),
-        F.count_if(fails_as(v, ty, types.values())).alias("failing"),
+        F.count_if(fails_as(v, ty, type_names)).alias("failing"),
     ).withColumn("safe", F.col("failing") == 0)
 
 
-def failing_values(df: DataFrame, typed: list[tuple[str, str]]) -> DataFrame:
-    """One row per row and typed column whose non-blank value does not parse:
-    ``source_file, column_name, value, target_type``."""
-    types = dict(typed)
-    cells = long_form(df, list(types), types, keep=["source_file"])
-    return cells.where(fails_as(F.col("value"), F.col("target_type"), types.values())).select(
-        "source_file", "column_name", "value", "target_type")
+def failing_values(cells: DataFrame, type_names) -> DataFrame:
+    """Cells whose non-blank value does not parse as their target type."""
+    return cells.where(fails_as(F.col("value"), F.col("target_type"), type_names))
 
 
-def inferred_types(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Per column: ``non_blank`` values and the first candidate type every one of them
-    parses as (a decimal also needs at most 2 decimals), else String."""
+def inferred_types(cells: DataFrame) -> DataFrame:
+    """Per table and column: ``non_blank`` values, and for each candidate type the count
+    of values that rule it out (``bad0`` ...); see :func:`choose_type`."""
     v = F.col("value")
     aggs = [F.count_if(~is_blank(v)).alias("non_blank")]
     for j, ty in enumerate(CANDIDATE_TYPES):
@@ -80,24 +85,26 @@ def inferred_types(df: DataFrame, cols: list[str]) -> DataFrame:
         if ty.startswith("Decimal"):
             bad = bad | (~is_blank(v) & ~has_at_most_decimals(v, 2))
         aggs.append(F.count_if(bad).alias(f"bad{j}"))
-    per_col = every_column(df, cols, long_form(df, cols).groupBy("column_name").agg(*aggs),
-                           ["non_blank"] + [f"bad{j}" for j in range(len(CANDIDATE_TYPES))])
+    return cells.groupBy(*KEYS).agg(*aggs)
+
+
+def choose_type() -> Column:
+    """The first candidate type no value rules out, else String (also with no values)."""
     choice = F.lit("String")
     for j in reversed(range(len(CANDIDATE_TYPES))):
         choice = F.when(F.col(f"bad{j}") == 0, F.lit(CANDIDATE_TYPES[j])).otherwise(choice)
-    choice = F.when(F.col("non_blank") == 0, F.lit("String")).otherwise(choice)
-    return per_col.select("column_name", "non_blank", choice.alias("inferred_type"))
+    return F.when(F.col("non_blank") == 0, F.lit("String")).otherwise(choice)
 
 
 def _blank_text(v: Column) -> Column:
     return v.isNotNull() & v.rlike(r"^\s*$")
 
 
-def column_profile(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Per column: rows, NULLs, blanks (empty after trimming white space), distinct
-    non-blank values (exact text) and least and greatest length in code points."""
+def column_stats(cells: DataFrame) -> DataFrame:
+    """Per table and column: rows, NULLs, blanks (empty after trimming white space),
+    distinct non-blank values (exact text) and least and greatest length in code points."""
     v = F.col("value")
-    per_col = long_form(df, cols).groupBy("column_name").agg(
+    return cells.groupBy(*KEYS).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(v.isNull()).alias("nulls"),
         F.count_if(_blank_text(v)).alias("blanks"),
@@ -105,16 +112,13 @@ def column_profile(df: DataFrame, cols: list[str]) -> DataFrame:
         F.min(F.length(v)).alias("min_len"),
         F.max(F.length(v)).alias("max_len"),
     )
-    return every_column(df, cols, per_col, ["rows", "nulls", "blanks", "distinct_values"])
 
 
-def approx_distinct(df: DataFrame, cols: list[str], rsd: float = 0.01) -> DataFrame:
-    """Per column: exact ``rows`` and an estimate of distinct non-blank values
+def approx_distinct(cells: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Per table and column: exact ``rows`` and an estimate of distinct non-blank values
     (HyperLogLog++; ``rsd`` is the relative standard deviation)."""
     v = F.col("value")
-    per_col = long_form(df, cols).groupBy("column_name").agg(
+    return cells.groupBy(*KEYS).agg(
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct(F.when(~_blank_text(v), v), rsd).cast("double").alias("approx_distinct"),
     )
-    out = every_column(df, cols, per_col, ["rows"])
-    return out.withColumn("approx_distinct", F.coalesce("approx_distinct", F.lit(0.0)))

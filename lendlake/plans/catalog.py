@@ -191,17 +191,15 @@ def suggest_field_mappings(spark: SparkSession, root: str, min_name_score: float
     its best candidate; the suggestion stays empty when no candidate's name is at least
     ``min_name_score`` alike, since the type alone says little.
     """
-    from ..operators import profile as P
+    from .profiles import column_types
 
     tables = read_tables(spark, root, tuple(TARGET_OF))
     mappings = read_table(spark, root, "field_mappings")
     defs = M.target_definitions(read_table(spark, root, "cleansed_definitions"))
     plan = plan_for(spark, root, TARGET_OF)
     used = plan.where(F.col("source_column").isNotNull()).select("raw_table", F.col("source_column").alias("column_name"))
-    types = reduce_union([
-        P.inferred_types(df, [c for c in df.columns if c != "source_file"]).select(
-            F.lit(t).alias("raw_table"), "column_name", "inferred_type")
-        for t, df in tables.items()])
+    types = column_types(spark, tables).select(F.col("table_name").alias("raw_table"), "column_name",
+                                               "inferred_type")
     open_cols = types.join(used, ["raw_table", "column_name"], "left_anti")
     targets_of = spark.createDataFrame(list(TARGET_OF.items()), "raw_table string, target_table string")
     cands = (open_cols.join(targets_of, "raw_table")
@@ -226,10 +224,3 @@ def suggest_field_mappings(spark: SparkSession, root: str, min_name_score: float
                        F.col("b.score").alias("score"),
                        F.round("b.name_score", 4).alias("name_score"), F.col("b.type_match").alias("type_match"),
                        F.col("b.inferred_type").alias("inferred_type"), F.col("b.target_type").alias("target_type"))
-
-
-def reduce_union(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out

@@ -41,25 +41,25 @@ def typed_columns(spark: SparkSession, root: str) -> dict[str, list[tuple[str, s
     return out
 
 
+def _typed_cells(spark: SparkSession, root: str, keep=()):
+    typed = typed_columns(spark, root)
+    tables = {t: read_table(spark, root, t) for t, cols in typed.items() if cols}
+    columns = {t: [c for c, _ in typed[t]] for t in tables}
+    types = {t: dict(typed[t]) for t in tables}
+    names = {ty for t in types.values() for ty in t.values()}
+    return P.cells_of(tables, columns, types, keep), names
+
+
 def cast_safety_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per raw column with a typed target: non-blank values and how many fail the cast."""
-    parts = []
-    for table, typed in typed_columns(spark, root).items():
-        prof = P.cast_profile(read_table(spark, root, table), typed)
-        if prof is not None:
-            parts.append(prof.select(F.lit(table).alias("table_name"), "column_name", "target_type",
-                                     "non_blank", "failing", "safe"))
-    return reduce(DataFrame.unionByName, parts)
+    cells, names = _typed_cells(spark, root)
+    return P.cast_profile(cells, names).select("table_name", "column_name", "target_type", "non_blank",
+                                               "failing", "safe")
 
 
 def quarantine_rows(spark: SparkSession, root: str) -> DataFrame:
-    parts = []
-    for table, typed in typed_columns(spark, root).items():
-        if typed:
-            bad = P.failing_values(read_table(spark, root, table), typed)
-            parts.append(bad.select(F.lit(table).alias("table_name"), "source_file", "column_name", "value",
-                                    "target_type"))
-    return reduce(DataFrame.unionByName, parts)
+    cells, names = _typed_cells(spark, root, keep=["source_file"])
+    return P.failing_values(cells, names).select("table_name", "source_file", "column_name", "value", "target_type")
 
 
 def raw_cast_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -69,32 +69,39 @@ def raw_cast_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return target.overwrite(quarantine_rows(spark, root)).read()
 
 
+def _raw_cells(spark: SparkSession, root: str, with_source_file: bool):
+    tables = read_tables(spark, root, RAW_TABLES)
+    columns = {t: (df.columns if with_source_file else text_columns(df)) for t, df in tables.items()}
+    return tables, columns, P.cells_of(tables, columns)
+
+
+def column_types(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+    """Proposed type per table and column (``source_file`` left out), in one aggregation."""
+    columns = {t: text_columns(df) for t, df in tables.items()}
+    per_col = P.every_column(spark, columns, P.inferred_types(P.cells_of(tables, columns)),
+                             ["non_blank"] + [f"bad{j}" for j in range(len(P.CANDIDATE_TYPES))])
+    return per_col.select("table_name", "column_name", "non_blank", P.choose_type().alias("inferred_type"))
+
+
 def infer_column_types(spark: SparkSession, root: str) -> DataFrame:
     """A proposed target type for every raw text column, from its values."""
-    parts = []
-    for table, df in read_tables(spark, root, RAW_TABLES).items():
-        parts.append(P.inferred_types(df, text_columns(df)).select(
-            F.lit(table).alias("table_name"), "column_name", "non_blank", "inferred_type"))
-    return reduce(DataFrame.unionByName, parts)
+    return column_types(spark, read_tables(spark, root, RAW_TABLES))
 
 
 def column_profile(spark: SparkSession, root: str) -> DataFrame:
     """Rows, NULLs, blanks, distinct values and value lengths of every raw column."""
-    parts = []
-    for table, df in read_tables(spark, root, RAW_TABLES).items():
-        parts.append(P.column_profile(df, df.columns).select(
-            F.lit(table).alias("table_name"), "column_name", "rows", "nulls", "blanks", "distinct_values",
-            F.col("min_len").cast("int").alias("min_len"), F.col("max_len").cast("int").alias("max_len")))
-    return reduce(DataFrame.unionByName, parts)
+    _, columns, cells = _raw_cells(spark, root, True)
+    out = P.every_column(spark, columns, P.column_stats(cells), ["rows", "nulls", "blanks", "distinct_values"])
+    return out.select("table_name", "column_name", "rows", "nulls", "blanks", "distinct_values",
+                      F.col("min_len").cast("int").alias("min_len"), F.col("max_len").cast("int").alias("max_len"))
 
 
 def approx_column_distinct(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated distinct non-blank values of every raw column (one pass per table)."""
-    parts = []
-    for table, df in read_tables(spark, root, RAW_TABLES).items():
-        parts.append(P.approx_distinct(df, df.columns).select(
-            F.lit(table).alias("table_name"), "column_name", "rows", "approx_distinct"))
-    return reduce(DataFrame.unionByName, parts)
+    """Estimated distinct non-blank values of every raw column, in one pass."""
+    _, columns, cells = _raw_cells(spark, root, True)
+    out = P.every_column(spark, columns, P.approx_distinct(cells), ["rows"])
+    return out.select("table_name", "column_name", "rows",
+                      F.coalesce("approx_distinct", F.lit(0.0)).alias("approx_distinct"))
 
 
 def approx_distinct_loans(spark: SparkSession, root: str) -> DataFrame:
@@ -195,3 +202,70 @@ _K = _d.int32("loan_id")
 
 APPROX_DISTINCT_LOANS_EXACT_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, CAST(count(DISTINCT {_K}) AS DOUBLE) AS approx_loans FROM {t}" for t in LOAN_TABLES)
+
+# The landed raw tables' columns (source_file last), for stating the profiles in SQL.
+RAW_COLUMNS = {
+    "loan_master_data": ["loan_id", "loan_type", "loan_amount", "remaining_balance", "interest_rate",
+                         "origination_date", "maturity_date", "payment_frequency", "loan_status", "source_file"],
+    "borrowers_data": ["borrower_id", "co_borrower_id", "loan_id", "first_name", "last_name", "ssn", "dob", "email",
+                       "phone_number", "address", "income", "credit_score", "source_file"],
+    "co_borrowers_data": ["co_borrower_id", "loan_id", "first_name", "last_name", "relationship_to_borrower",
+                          "source_file"],
+    "collateral_details": ["loan_id", "collateral_type", "collateral_value", "vin_or_property_id", "source_file"],
+    "delinquency_status": ["loan_id", "delinquency_status", "last_reported_date", "source_file"],
+    "payment_history": ["loan_id", "payment_date", "payment_amount", "source_file"],
+    "loan_documents": ["loan_id", "document_type", "document_link", "source_file"],
+    "partner_loan_tape": ["LoanNumber", "ProductCode", "OrigAmt", "CurrBal", "NoteRate", "OpenDt", "MatDt",
+                          "PayFreq", "StatusCd", "ServicerNote", "source_file"],
+}
+
+
+def _q(c: str) -> str:
+    return f'"{c}"'
+
+
+def _blank_ws(c: str) -> str:
+    return f"({_q(c)} IS NOT NULL AND regexp_matches({_q(c)}, '^\\s*$'))"
+
+
+COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS rows,
+               count(*) FILTER (WHERE {_q(c)} IS NULL) AS nulls, count(*) FILTER (WHERE {_blank_ws(c)}) AS blanks,
+               count(DISTINCT CASE WHEN NOT {_blank_ws(c)} THEN {_q(c)} END) AS distinct_values,
+               CAST(min(length({_q(c)})) AS INTEGER) AS min_len, CAST(max(length({_q(c)})) AS INTEGER) AS max_len
+        FROM {t}""" for t, cols in RAW_COLUMNS.items() for c in cols)
+
+
+def _inferred_sql(t: str, c: str) -> str:
+    x = _q(c)
+    nb = f"NOT {_d.blank(x)}"
+    bad = {ty: f"count(*) FILTER (WHERE {nb} AND {_d.cast(x, ty)} IS NULL)" for ty in P.CANDIDATE_TYPES}
+    dec_extra = f"count(*) FILTER (WHERE {nb} AND NOT regexp_full_match(trim({x}), '[+-]?[0-9]+([.][0-9]{{1,2}})?'))"
+    checks = [f"WHEN {bad['Int32']} = 0 THEN 'Int32'",
+              f"WHEN {bad['Decimal(18, 2)']} = 0 AND {dec_extra} = 0 THEN 'Decimal(18, 2)'",
+              f"WHEN {bad['Float64']} = 0 THEN 'Float64'", f"WHEN {bad['Date']} = 0 THEN 'Date'",
+              f"WHEN {bad['UUID']} = 0 THEN 'UUID'"]
+    return (f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {nb}) AS non_blank, "
+            f"CASE WHEN count(*) FILTER (WHERE {nb}) = 0 THEN 'String' {' '.join(checks)} ELSE 'String' END "
+            f"AS inferred_type FROM {t}")
+
+
+INFER_COLUMN_TYPES_SQL = " UNION ALL ".join(
+    _inferred_sql(t, c) for t, cols in RAW_COLUMNS.items() for c in cols if c != "source_file")
+
+
+def _join_keys_sql() -> str:
+    loan = {t: cols for t, cols in RAW_COLUMNS.items() if t in LOAN_TABLES}
+    parts = []
+    for a, b in combinations(sorted(loan), 2):
+        for c in sorted(set(loan[a]) & set(loan[b]) - {"source_file"}):
+            va = f"(SELECT DISTINCT trim({_q(c)}) AS v FROM {a} WHERE NOT {_d.blank(_q(c))})"
+            vb = f"(SELECT DISTINCT trim({_q(c)}) AS v FROM {b} WHERE NOT {_d.blank(_q(c))})"
+            parts.append(f"SELECT '{a}' AS table_a, '{b}' AS table_b, '{c}' AS column_name, "
+                         f"(SELECT count(*) FROM {va}) AS distinct_a, (SELECT count(*) FROM {vb}) AS distinct_b, "
+                         f"(SELECT count(*) FROM {va} x JOIN {vb} y ON x.v = y.v) AS overlap")
+    return ("SELECT *, row_number() OVER (PARTITION BY table_a, table_b ORDER BY overlap DESC, column_name) AS rank "
+            f"FROM ({' UNION ALL '.join(parts)})")
+
+
+INFER_JOIN_KEYS_SQL = _join_keys_sql()

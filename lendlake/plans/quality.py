@@ -83,7 +83,7 @@ def orphan_child_rows(spark: SparkSession, root: str) -> DataFrame:
     raw = read_tables(spark, root)
     child = tagged_keys(raw, CHILD_TABLES).where(F.col("k").isNotNull())
     per_key = child.groupBy("table_name", "k").agg(F.count(F.lit(1)).alias("rows"))
-    master = raw["loan_master_data"].select(loan_key("loan_id").alias("k")).where(F.col("k").isNotNull())
+    master = raw["loan_master_data"].select(loan_key("loan_id").alias("k")).where(F.col("k").isNotNull()).distinct()
     return per_key.join(master, "k", "left_anti").select(
         "table_name", F.col("k").alias("loan_id"), "rows")
 
@@ -93,7 +93,7 @@ def dangling_co_borrowers(spark: SparkSession, root: str) -> DataFrame:
     b = read_table(spark, root, "borrowers_data").select(
         "borrower_id", "loan_id", parse_uuid("co_borrower_id").alias("co_borrower_id"))
     co = read_table(spark, root, "co_borrowers_data").select(
-        parse_uuid("co_borrower_id").alias("co_borrower_id"))
+        parse_uuid("co_borrower_id").alias("co_borrower_id")).distinct()
     return b.where(F.col("co_borrower_id").isNotNull()).join(co, "co_borrower_id", "left_anti").select(
         "borrower_id", "loan_id", "co_borrower_id")
 
@@ -101,7 +101,7 @@ def dangling_co_borrowers(spark: SparkSession, root: str) -> DataFrame:
 def loans_without_borrower(spark: SparkSession, root: str) -> DataFrame:
     """Loans of the master file that no borrower row refers to."""
     lm = read_table(spark, root, "loan_master_data").select(loan_key("loan_id").alias("loan_id"))
-    b = read_table(spark, root, "borrowers_data").select(loan_key("loan_id").alias("loan_id"))
+    b = read_table(spark, root, "borrowers_data").select(loan_key("loan_id").alias("loan_id")).distinct()
     return lm.where(F.col("loan_id").isNotNull()).distinct().join(b, "loan_id", "left_anti")
 
 

@@ -390,3 +390,18 @@ WHERE NOT EXISTS (SELECT 1 FROM {_after('payment_history')} b WHERE b.loan_id IS
 UNION ALL
 SELECT loan_id, payment_date, payment_amount, source_file FROM {_after('payment_history')} b
 """
+
+_INC_VS_FULL = [
+    ("borrowers_cleansed", BORROWERS_INCREMENTAL_SQL, models.borrowers_sql()),
+    ("collateral_cleansed", COLLATERAL_INCREMENTAL_SQL, models.collateral_sql()),
+    ("delinquency_cleansed", DELINQUENCY_INCREMENTAL_SQL, models.delinquency_sql()),
+    ("documents_cleansed", DOCUMENTS_INCREMENTAL_SQL, models.documents_sql()),
+    ("loan_master_cleansed", LOAN_MASTER_INCREMENTAL_SQL, models.loan_master_sql()),
+    ("payments_cleansed", PAYMENTS_INCREMENTAL_SQL, models.payments_sql()),
+]
+
+INCREMENTAL_VS_REBUILD_SQL = " UNION ALL ".join(
+    f"""SELECT '{name}' AS model,
+               (SELECT count(*) FROM (({full}) EXCEPT ALL ({inc}))) AS missing_rows,
+               (SELECT count(*) FROM (({inc}) EXCEPT ALL ({full}))) AS extra_rows"""
+    for name, inc, full in _INC_VS_FULL)

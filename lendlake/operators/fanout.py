@@ -66,17 +66,24 @@ def multiply_inner(driving: DataFrame, multipliers: DataFrame) -> DataFrame:
     return repeat_rows(joined, "_n").select(*driving.columns)
 
 
-def multiply_left(driving: DataFrame, multipliers: DataFrame) -> DataFrame:
-    """Every row repeated by its key's multiplier, or kept once when the key has none.
+# NULL keys never match; they are given surrogate join keys outside the 32-bit key range,
+# spread over this many values, so they neither pile into one shuffle partition nor need
+# a second scan of the driving table.
+NULL_KEY_SPREAD = 4096
 
-    Rows with a NULL key never match, so they bypass the join instead of all hashing to one
-    shuffle partition.
-    """
-    keyed = driving.where(F.col("loan_id").isNotNull()).join(multipliers, "loan_id", "left")
-    keyed = keyed.withColumn("_n", F.coalesce(F.col("_n"), F.lit(1).cast("bigint")))
-    unkeyed = driving.where(F.col("loan_id").isNull()).withColumn("_n", F.lit(1).cast("bigint"))
-    both = keyed.select(*driving.columns, "_n").unionByName(unkeyed)
-    return repeat_rows(both, "_n").select(*driving.columns)
+
+def spread_null_keys(df: DataFrame, key: str = "loan_id") -> F.Column:
+    """A BIGINT join key: the key itself, or for a NULL key a value no key can take."""
+    spread = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(NULL_KEY_SPREAD))
+    return F.when(F.col(key).isNull(), F.lit(-(1 << 40)) - spread).otherwise(F.col(key).cast("bigint"))
+
+
+def multiply_left(driving: DataFrame, multipliers: DataFrame) -> DataFrame:
+    """Every row repeated by its key's multiplier, or kept once when the key has none."""
+    left = driving.withColumn("_jk", spread_null_keys(driving))
+    right = multipliers.select(F.col("loan_id").cast("bigint").alias("_jk"), "_n")
+    joined = left.join(right, "_jk", "left").withColumn("_n", F.coalesce(F.col("_n"), F.lit(1).cast("bigint")))
+    return repeat_rows(joined, "_n").select(*driving.columns)
 
 
 def multipliers(counts: DataFrame, expr: Column) -> DataFrame:

@@ -220,16 +220,16 @@ def borrowers(raw: dict[str, DataFrame]) -> DataFrame:
     co-borrower rows repeats once per match. Unmatched rows keep a NULL relationship."""
     b = typed(raw["borrowers_data"], "borrowers_data_cleansed").drop("relationship_to_borrower")
     co = raw["co_borrowers_data"].select(
-        parse_uuid("co_borrower_id").alias("co_borrower_id"),
+        parse_uuid("co_borrower_id").alias("_jk"),
         F.col("relationship_to_borrower"),
-    ).where(F.col("co_borrower_id").isNotNull())
+    ).where(F.col("_jk").isNotNull())
     out_cols = [n for n, _ in MODEL_SCHEMAS["borrowers_data_cleansed"]]
-    # Most borrowers name no co-borrower: keep those rows out of the join so their NULL key
-    # does not pile up in one shuffle partition.
-    named = b.where(F.col("co_borrower_id").isNotNull()).join(co, "co_borrower_id", "left")
-    unnamed = b.where(F.col("co_borrower_id").isNull()).withColumn(
-        "relationship_to_borrower", F.lit(None).cast("string"))
-    return named.select(*out_cols).unionByName(unnamed.select(*out_cols))
+    # Most borrowers name no co-borrower. Their NULL id gets a surrogate join key that no id
+    # can equal ('~' never starts a UUID), spread over many values so those rows do not pile
+    # into one shuffle partition.
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in b.columns]), F.lit(4096)).cast("string")
+    jk = F.coalesce(F.col("co_borrower_id"), F.concat(F.lit("~"), spread))
+    return b.withColumn("_jk", jk).join(co, "_jk", "left").select(*out_cols)
 
 
 def build(raw: dict[str, DataFrame], target: str, collateral_model: DataFrame | None = None) -> DataFrame:

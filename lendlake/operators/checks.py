@@ -36,15 +36,17 @@ def test_summary(df: DataFrame, col: str) -> DataFrame:
     )
 
 
-def summary_rows(name: str, summary: DataFrame, col: str) -> DataFrame:
-    """A :func:`test_summary` row as two ``(model, test, column_name, failures, passed)`` rows."""
+def summary_rows(summary: DataFrame, col: str) -> DataFrame:
+    """Rows ``(model, null_rows, repeated_values)`` as two ``(model, test, column_name,
+    failures, passed)`` rows each."""
     stacked = summary.select(
+        "model",
         F.explode(F.array(
             F.struct(F.lit("not_null").alias("test"), F.col("null_rows").alias("failures")),
             F.struct(F.lit("unique").alias("test"), F.col("repeated_values").alias("failures")),
         )).alias("t"))
     return stacked.select(
-        F.lit(name).alias("model"),
+        "model",
         F.col("t.test").alias("test"),
         F.lit(col).alias("column_name"),
         F.col("t.failures").alias("failures"),

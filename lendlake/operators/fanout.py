@@ -30,15 +30,18 @@ def typed_keys(df: DataFrame, key: str = "loan_id") -> DataFrame:
     return df.select(loan_key(key).alias("k"))
 
 
-def key_counts(keys: dict[str, DataFrame]) -> DataFrame:
-    """One row per non-NULL key ``k`` with one count column per named source.
+def key_counts(keys: dict[str, DataFrame], keep_null: bool = False) -> DataFrame:
+    """One row per non-NULL key ``k`` with one count column per named source (plus one row
+    for the NULL key when ``keep_null``).
 
     Each source is a DataFrame holding a typed key column ``k`` (see :func:`typed_keys`).
     A key missing from a source counts 0 there.
     """
     names = list(keys)
     parts = [df.select("k", F.lit(i).cast("tinyint").alias("src")) for i, df in enumerate(keys.values())]
-    union = reduce(DataFrame.unionByName, parts).where(F.col("k").isNotNull())
+    union = reduce(DataFrame.unionByName, parts)
+    if not keep_null:
+        union = union.where(F.col("k").isNotNull())
     return union.groupBy("k").agg(*[F.count_if(F.col("src") == i).alias(n) for i, n in enumerate(names)])
 
 

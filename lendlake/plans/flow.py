@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import checks
 from ..operators import mappings as M
@@ -71,9 +72,9 @@ def run(spark: SparkSession, bucket: str, warehouse: str, field_mappings: DataFr
         written[t] = TableFolder(spark, f"{wh}/{t}").overwrite(models.build(raw, t, collateral))
         counts.append((t, written[t].read().count()))
 
-    tests = reduce(DataFrame.unionByName, [
-        checks.summary_rows(MODEL_NAMES[t], checks.test_summary(folder.read(), "loan_id"), "loan_id")
+    tests = checks.summary_rows(reduce(DataFrame.unionByName, [
+        checks.test_summary(folder.read(), "loan_id").select(F.lit(MODEL_NAMES[t]).alias("model"), "*")
         for t, folder in written.items()
-    ])
+    ]), "loan_id")
     tables = spark.createDataFrame(counts, "table_name string, rows bigint")
     return FlowResult(tables, tests)

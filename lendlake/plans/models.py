@@ -110,44 +110,65 @@ def collateral_multiplier(m: F.Column, b: F.Column, c: F.Column) -> F.Column:
     return F.when(m == 0, F.lit(1)).when(b == 0, m).otherwise(m * b * at_least_one(c))
 
 
-def plan(raw: dict[str, DataFrame], target: str, collateral_model: DataFrame | None = None):
-    """How a count-based model is formed: ``(driving, multipliers, how)``.
+# Tags of the per-key count columns, one per loan table.
+TAGS = {"m": "loan_master_data", "b": "borrowers_data", "c": "co_borrowers_data", "l": "collateral_details",
+        "d": "delinquency_status", "p": "payment_history", "o": "loan_documents"}
+
+# The count column of each count-based model's driving table.
+DRIVING_TAG = {"payment_history_cleansed": "p", "delinquency_status_cleansed": "d",
+               "loan_documents_cleansed": "o", "collateral_details_cleansed": "l", "loan_master_data_cleansed": "m"}
+
+# Which other tables' counts each model's multiplier needs.
+NEEDS = {
+    "payment_history_cleansed": "mbcld",
+    "delinquency_status_cleansed": "mbcl",
+    "loan_documents_cleansed": "bcldm",
+    "collateral_details_cleansed": "mbc",
+    "loan_master_data_cleansed": "bcdpolm",
+}
 
-    ``driving`` is the typed driving table, ``multipliers`` holds ``(loan_id, _n)`` per key and
-    ``how`` is ``'inner'`` (keys without a multiplier drop out) or ``'left'`` (they stay once).
-    """
-    driving = typed(raw[MODEL_SOURCES[target]], target)
-    one = at_least_one
+
+def multiplier(target: str, g: F.Column | None = None) -> tuple[F.Column, str]:
+    """A count-based model's per-key multiplier over :data:`TAGS` count columns, and how
+    keys without one behave ('inner': dropped, 'left': kept once). ``g`` overrides the
+    loan master's count of collateral-model rows."""
+    one, c = at_least_one, F.col
     if target == "payment_history_cleansed":
-        c = _counts(raw, {"m": "loan_master_data", "b": "borrowers_data", "c": "co_borrowers_data",
-                          "l": "collateral_details", "d": "delinquency_status"})
-        return driving, multipliers(c, F.col("m") * F.col("b") * one("c") * one("l") * one("d")), "inner"
+        return c("m") * c("b") * one("c") * one("l") * one("d"), "inner"
     if target == "delinquency_status_cleansed":
-        c = _counts(raw, {"m": "loan_master_data", "b": "borrowers_data", "c": "co_borrowers_data",
-                          "l": "collateral_details"})
-        return driving, multipliers(c, F.col("m") * F.col("b") * one("c") * one("l")), "inner"
+        return c("m") * c("b") * one("c") * one("l"), "inner"
     if target == "loan_documents_cleansed":
-        c = _counts(raw, {"b": "borrowers_data", "c": "co_borrowers_data", "l": "collateral_details",
-                          "d": "delinquency_status", "m": "loan_master_data"})
-        return driving, multipliers(c, one("b") * one("c") * one("l") * one("d") * one("m")), "left"
+        return one("b") * one("c") * one("l") * one("d") * one("m"), "left"
     if target == "collateral_details_cleansed":
-        c = _counts(raw, {"m": "loan_master_data", "b": "borrowers_data", "c": "co_borrowers_data"})
-        return driving, multipliers(c, collateral_multiplier(F.col("m"), F.col("b"), F.col("c"))), "left"
+        return collateral_multiplier(c("m"), c("b"), c("c")), "left"
     if target == "loan_master_data_cleansed":
-        tags = {"b": "borrowers_data", "c": "co_borrowers_data", "d": "delinquency_status",
-                "p": "payment_history", "o": "loan_documents"}
-        if collateral_model is not None:
-            c = _counts(raw, tags, {"g": collateral_model.select(F.col("loan_id").alias("k"))})
-            g = F.col("g")
-        else:
+        if g is None:
             # Rows per loan in the collateral model, from the collateral chain rule.
-            c = _counts(raw, {**tags, "l": "collateral_details", "m": "loan_master_data"})
-            g = F.col("l") * collateral_multiplier(F.col("m"), F.col("b"), F.col("c"))
-        n = one("b") * one("c") * one(g) * one("d") * one("p") * one("o")
-        return driving, multipliers(c, n), "left"
+            g = c("l") * collateral_multiplier(c("m"), c("b"), c("c"))
+        return one("b") * one("c") * one(g) * one("d") * one("p") * one("o"), "left"
     raise ValueError(f"{target} is not a count-based model")
 
 
+def plan(raw: dict[str, DataFrame], target: str, collateral_model: DataFrame | None = None):
+    """How a count-based model is formed: ``(driving, multipliers, how)``.
+
+    ``driving`` is the typed driving table, ``multipliers`` holds ``(loan_id, _n)`` per key and
+    ``how`` is ``'inner'`` (keys without a multiplier drop out) or ``'left'`` (they stay once).
+    ``collateral_model``, when given, is the written collateral model whose rows per loan
+    the loan master model counts.
+    """
+    driving = typed(raw[MODEL_SOURCES[target]], target)
+    tags = {t: TAGS[t] for t in NEEDS[target]}
+    if target == "loan_master_data_cleansed" and collateral_model is not None:
+        tags = {t: v for t, v in tags.items() if t not in "lm"}
+        counts = _counts(raw, tags, {"g": collateral_model.select(F.col("loan_id").alias("k"))})
+        n, how = multiplier(target, F.col("g"))
+    else:
+        counts = _counts(raw, tags)
+        n, how = multiplier(target)
+    return driving, multipliers(counts, n), how
+
+
 def _formed(raw, target, collateral_model=None) -> DataFrame:
     driving, mult, how = plan(raw, target, collateral_model)
     return multiply_inner(driving, mult) if how == "inner" else multiply_left(driving, mult)
@@ -200,19 +221,36 @@ def loan_master(raw: dict[str, DataFrame], collateral_model: DataFrame | None =
     return _formed(raw, "loan_master_data_cleansed", collateral_model)
 
 
-def rows_per_key(raw: dict[str, DataFrame], target: str) -> DataFrame:
-    """Per typed key of a count-based model: ``driving_rows`` and the ``output_rows`` the
-    model makes from them, without materialising the repeated rows. A NULL key is one
-    group (it is kept once per row by left-joined models and dropped by inner ones)."""
-    driving, mult, how = plan(raw, target)
-    per_key = driving.groupBy("loan_id").agg(F.count(F.lit(1)).alias("driving_rows"))
-    keyed = per_key.where(F.col("loan_id").isNotNull()).join(mult, "loan_id", "left")
-    default = F.lit(0 if how == "inner" else 1).cast("bigint")
-    out = keyed.select("loan_id", "driving_rows",
-                       (F.col("driving_rows") * F.coalesce(F.col("_n"), default)).alias("output_rows"))
-    nulls = per_key.where(F.col("loan_id").isNull()).select(
-        "loan_id", "driving_rows", (F.col("driving_rows") * default).alias("output_rows"))
-    return out.unionByName(nulls)
+def all_key_counts(raw: dict[str, DataFrame]) -> DataFrame:
+    """Rows per typed key in each loan table (:data:`TAGS` columns), NULL key included, from
+    one aggregation over the union of the seven tables' keys."""
+    return key_counts({tag: typed_keys(raw[t]) for tag, t in TAGS.items()}, keep_null=True)
+
+
+def _per_key_fields(target: str):
+    n, how = multiplier(target)
+    driving = F.col(DRIVING_TAG[target])
+    # A NULL key never matches: inner-joined models drop its rows, left-joined ones keep them once.
+    times = F.when(F.col("k").isNull(), F.lit(0 if how == "inner" else 1)).otherwise(n)
+    return driving, (driving * times).cast("bigint")
+
+
+def rows_per_key(raw: dict[str, DataFrame], targets: dict[str, str]) -> DataFrame:
+    """Per count-based model and typed key: ``driving_rows`` and the ``output_rows`` the
+    model makes from them, without materialising the repeated rows; ``targets`` maps the
+    ``model`` name to report to its target.
+
+    All models come from ONE aggregation of the seven tables' keys (:func:`all_key_counts`):
+    each per-key row is expanded into one row per model. A NULL key is one group (kept
+    once per row by left-joined models, dropped by inner ones).
+    """
+    counts = all_key_counts(raw)
+    cells = []
+    for name, target in targets.items():
+        driving, output = _per_key_fields(target)
+        cells.append(F.struct(F.lit(name).alias("model"), driving.alias("driving_rows"), output.alias("output_rows")))
+    return counts.select(F.col("k").alias("loan_id"), F.explode(F.array(*cells)).alias("x")).select(
+        "x.model", "loan_id", "x.driving_rows", "x.output_rows").where(F.col("driving_rows") > 0)
 
 
 def borrowers(raw: dict[str, DataFrame]) -> DataFrame:

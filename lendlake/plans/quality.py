@@ -53,29 +53,26 @@ def check_not_null(spark: SparkSession, root: str) -> DataFrame:
     return checks.not_null(models.borrowers(read_tables(spark, root)), "loan_id")
 
 
-def model_test_summary(raw: dict[str, DataFrame], target: str) -> DataFrame:
-    """Not-null and unique failures on a model's ``loan_id``.
+def model_data_tests(spark: SparkSession, root: str) -> DataFrame:
+    """Not-null and unique tests on ``loan_id`` of the six models (first runs).
 
-    For the count-based models they follow from the rows each key produces, so the
-    repeated rows are never materialised.
+    For the five count-based models the failures follow from the rows each key produces
+    (one aggregation of the tables' keys serves all five), so repeated rows are never
+    materialised; the borrowers model is tested on its rows.
     """
-    if target == "borrowers_data_cleansed":
-        return checks.test_summary(models.borrowers(raw), "loan_id")
-    per_key = models.rows_per_key(raw, target)
-    return per_key.agg(
+    raw = read_tables(spark, root)
+    counted = {name: t for name, t in MODEL_QUERIES.items() if t != "borrowers_data_cleansed"}
+    per_key = models.rows_per_key(raw, counted)
+    summary = per_key.groupBy("model").agg(
         F.coalesce(F.sum(F.when(F.col("loan_id").isNull(), F.col("output_rows"))), F.lit(0))
         .cast("bigint").alias("null_rows"),
         F.count_if(F.col("loan_id").isNotNull() & (F.col("output_rows") > 1)).cast("bigint")
-        .alias("repeated_values"),
-    )
-
-
-def model_data_tests(spark: SparkSession, root: str) -> DataFrame:
-    """Not-null and unique tests on ``loan_id`` of the six models (first runs)."""
-    raw = read_tables(spark, root)
-    parts = [checks.summary_rows(name, model_test_summary(raw, target), "loan_id")
-             for name, target in MODEL_QUERIES.items()]
-    return reduce(DataFrame.unionByName, parts)
+        .alias("repeated_values"))
+    names = spark.createDataFrame([(n,) for n in counted], "model string")
+    summary = names.join(summary, "model", "left").fillna(0, ["null_rows", "repeated_values"])
+    borrowers = checks.test_summary(models.borrowers(raw), "loan_id").select(
+        F.lit("borrowers_cleansed").alias("model"), "null_rows", "repeated_values")
+    return checks.summary_rows(summary.unionByName(borrowers), "loan_id")
 
 
 def orphan_child_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -193,12 +190,7 @@ FANOUT_MODELS = {
 def model_fanout_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per model and loan: driving rows and the rows the model's joins make of them."""
     raw = read_tables(spark, root)
-    parts = [
-        models.rows_per_key(raw, target).where(F.col("loan_id").isNotNull())
-        .select(F.lit(name).alias("model"), "loan_id", "driving_rows", "output_rows")
-        for name, target in FANOUT_MODELS.items()
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    return models.rows_per_key(raw, FANOUT_MODELS).where(F.col("loan_id").isNotNull())
 
 
 # ---------------------------------------------------------------------------

@@ -27,9 +27,12 @@ _WRITE = re.compile(r"^(base|append)-(\d{6})$")
 class TableFolder:
     """A Parquet table kept as a sequence of committed writes under ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, merge_schema: bool = False):
+        """``merge_schema``: writes may differ in columns (raw landing tables, where a later
+        file template adds one); readers then merge the writes' schemas by name."""
         self.spark = spark
         self.path = path.rstrip("/")
+        self.merge_schema = merge_schema
 
     def _writes(self, committed: bool = True) -> list[tuple[int, str]]:
         found = []
@@ -53,8 +56,10 @@ class TableFolder:
         folders = self.current_folders()
         if not folders:
             raise FileNotFoundError(f"no committed table at {self.path}")
-        # Writes may differ in columns (a later file template adds one): merge them by name.
-        return self.spark.read.option("mergeSchema", "true").parquet(*folders)
+        reader = self.spark.read
+        if self.merge_schema and len(folders) > 1:
+            reader = reader.option("mergeSchema", "true")
+        return reader.parquet(*folders)
 
     def _next(self, kind: str) -> str:
         # Numbers of abandoned (uncommitted) writes are never reused.

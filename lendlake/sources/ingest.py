@@ -149,7 +149,7 @@ def load_log(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def read_raw(spark: SparkSession, warehouse: str, family: str) -> DataFrame:
     """A family's raw table: committed records only, every value text ('' when absent)."""
-    table = TableFolder(spark, f"{warehouse.rstrip('/')}/{family}")
+    table = TableFolder(spark, f"{warehouse.rstrip('/')}/{family}", merge_schema=True)
     if not table.exists():
         raise FileNotFoundError(f"no raw table {family} in {warehouse}")
     committed = load_log(spark, warehouse).where(F.col("table_name") == family).select(LOAD_ID).distinct()
@@ -194,7 +194,7 @@ def load_folder(
     for family, by_header in sorted(groups.items()):
         frames = [read_group(spark, root, keys, header, multi_line) for header, keys in by_header.items()]
         records = _union_text(frames).withColumn(LOAD_ID, F.lit(load_id))
-        table = TableFolder(spark, f"{wh}/{family}")
+        table = TableFolder(spark, f"{wh}/{family}", merge_schema=True)
         table.append(records)
         written = spark.read.parquet(table.current_folders()[-1])
         counts = written.groupBy(F.col("source_file").alias("file_key")).agg(F.count(F.lit(1)).alias("rows"))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.casts import cast_text, loan_key, parse_uuid
+from ..functions.casts import cast_text, parse_uuid
 from ..operators.fanout import (
     at_least_one,
     key_counts,

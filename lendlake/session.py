@@ -19,6 +19,32 @@ RECOMMENDED_CONF = {
 }
 
 
+# Starting points for a large cluster (about 100 TB of landed files). Adaptive execution
+# starts from many shuffle partitions and coalesces them to the advisory size, so
+# partitions stay near 256 MB whatever a job's volume; scans split files the same way.
+# Skewed join partitions (the pooled remittance loan) are split once they exceed 5x the
+# median and 512 MB. Broadcasts happen only for sides measured under 64 MB at run time.
+CLUSTER_CONF = {
+    **RECOMMENDED_CONF,
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
+
+def apply_conf(spark: SparkSession, conf: dict[str, str] = CLUSTER_CONF) -> SparkSession:
+    """Set runtime SQL settings on an existing session (static ones are left alone)."""
+    for k, v in conf.items():
+        if spark.conf.isModifiable(k):
+            spark.conf.set(k, v)
+    return spark
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf: str) -> SparkSession:
     """A session with the recommended settings, for local runs and tests."""
     builder = SparkSession.builder.master(master).appName("lendlake")

@@ -23,6 +23,8 @@ from ..operators.fanout import (
     multiply_left,
     typed_keys,
 )
+from ..operators.materialize import TableFolder
+from ..session import fresh_dir
 from ..sources.tables import read_tables
 from . import duck as _d
 
@@ -281,9 +283,16 @@ def build(raw: dict[str, DataFrame], target: str, collateral_model: DataFrame |
 # Jobs over the raw tables stored under a folder.
 
 
+def write_model(spark: SparkSession, df: DataFrame, target: str) -> DataFrame:
+    """Write a model's rows as its target table (a new table under the shared work folder)
+    and return the written table."""
+    return TableFolder(spark, fresh_dir(spark, target)).overwrite(df).read()
+
+
 def payments_cleansed(spark: SparkSession, root: str) -> DataFrame:
-    """Typed payments of known loans and borrowers, with the model's join multiplication."""
-    return payments(read_tables(spark, root))
+    """Typed payments of known loans and borrowers, with the model's join multiplication,
+    written as payment_history_cleansed."""
+    return write_model(spark, payments(read_tables(spark, root)), "payment_history_cleansed")
 
 
 def payments_known_loans(spark: SparkSession, root: str) -> DataFrame:
@@ -292,8 +301,9 @@ def payments_known_loans(spark: SparkSession, root: str) -> DataFrame:
 
 
 def delinquency_cleansed(spark: SparkSession, root: str) -> DataFrame:
-    """Typed delinquency reports of known loans and borrowers, with join multiplication."""
-    return delinquency(read_tables(spark, root))
+    """Typed delinquency reports of known loans and borrowers, with join multiplication,
+    written as delinquency_status_cleansed."""
+    return write_model(spark, delinquency(read_tables(spark, root)), "delinquency_status_cleansed")
 
 
 def delinquency_known_loans(spark: SparkSession, root: str) -> DataFrame:
@@ -302,23 +312,30 @@ def delinquency_known_loans(spark: SparkSession, root: str) -> DataFrame:
 
 
 def documents_cleansed(spark: SparkSession, root: str) -> DataFrame:
-    """Typed loan documents with the model's left-join multiplication."""
-    return documents(read_tables(spark, root))
+    """Typed loan documents with the model's left-join multiplication, written as
+    loan_documents_cleansed."""
+    return write_model(spark, documents(read_tables(spark, root)), "loan_documents_cleansed")
 
 
 def collateral_cleansed(spark: SparkSession, root: str) -> DataFrame:
-    """Typed collateral through the model's loan, borrower and co-borrower chain."""
-    return collateral(read_tables(spark, root))
+    """Typed collateral through the model's loan, borrower and co-borrower chain, written
+    as collateral_details_cleansed."""
+    return write_model(spark, collateral(read_tables(spark, root)), "collateral_details_cleansed")
 
 
 def loan_master_cleansed(spark: SparkSession, root: str) -> DataFrame:
-    """Typed loan master rows joined as the model does, collateral model included."""
-    return loan_master(read_tables(spark, root))
+    """Typed loan master rows joined as the model does: collateral_details_cleansed is
+    written first and its rows per loan are counted, then loan_master_data_cleansed is
+    written."""
+    raw = read_tables(spark, root)
+    written_collateral = write_model(spark, collateral(raw), "collateral_details_cleansed")
+    return write_model(spark, loan_master(raw, written_collateral), "loan_master_data_cleansed")
 
 
 def borrowers_cleansed(spark: SparkSession, root: str) -> DataFrame:
-    """Typed borrowers with their co-borrower's relationship."""
-    return borrowers(read_tables(spark, root))
+    """Typed borrowers with their co-borrower's relationship, written as
+    borrowers_data_cleansed."""
+    return write_model(spark, borrowers(read_tables(spark, root)), "borrowers_data_cleansed")
 
 
 # ---------------------------------------------------------------------------

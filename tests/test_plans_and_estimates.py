@@ -21,16 +21,20 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", [models.payments_cleansed, models.loan_master_cleansed, models.borrowers_cleansed,
-                                 quality.model_fanout_counts, quality.key_spelling_variants,
-                                 profiles.column_profile, profiles.infer_join_keys, reports.loan_master_latest])
+def _model(build):
+    return lambda spark, root: build(read_tables(spark, root, RAW_TABLES))
+
+
+@pytest.mark.parametrize("job", [_model(models.payments), _model(models.loan_master), _model(models.borrowers),
+                                 _model(models.documents), quality.model_fanout_counts, quality.key_spelling_variants,
+                                 profiles.column_profile, profiles.infer_join_keys, reports.payment_reversals])
 def test_plans_stay_in_the_jvm_without_pair_joins(spark, small, job):
     plan = _plan(job(spark, small))
     assert not [f for f in FORBIDDEN if f in plan], plan
 
 
 def test_scans_read_only_needed_columns(spark, small):
-    plan = _plan(models.payments_cleansed(spark, small))
+    plan = _plan(models.payments(read_tables(spark, small, RAW_TABLES)))
     # The borrower scan feeds only match counts: it reads loan_id and nothing else.
     assert "ReadSchema: struct<loan_id:string>" in plan
 

@@ -20,7 +20,7 @@ def duck_rows(root: str, sql: str) -> list[tuple]:
 
 def _norm(v):
     if isinstance(v, float):
-        return round(v, 6)
+        return round(v, 9)
     if isinstance(v, Decimal):
         return Decimal(v).normalize()
     if isinstance(v, dt.datetime):
@@ -32,12 +32,38 @@ def bag(rows) -> Counter:
     return Counter(tuple(_norm(v) for v in r) for r in rows)
 
 
+def _close(a: tuple, b: tuple) -> bool:
+    """Rows equal up to a relative 1e-9 in floating-point fields (summation order)."""
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if abs(x - y) > 1e-9 * max(1.0, abs(x), abs(y)):
+                return False
+        elif x != y:
+            return False
+    return True
+
+
+def _pair_close(missing: Counter, extra: Counter) -> None:
+    """Remove rows of ``missing`` and ``extra`` that match up to float rounding."""
+    for m in list(missing):
+        for e in list(extra):
+            while missing[m] > 0 and extra[e] > 0 and _close(m, e):
+                missing[m] -= 1
+                extra[e] -= 1
+    missing += Counter()
+    extra += Counter()
+
+
 def assert_same_bag(spark_df, root: str, sql: str, columns=None):
     cols = columns or spark_df.columns
     got = bag(tuple(r) for r in spark_df.select(*cols).collect())
     want = bag(duck_rows(root, sql))
     missing = want - got
     extra = got - want
+    if missing and extra and len(missing) * len(extra) <= 1_000_000:
+        _pair_close(missing, extra)
     assert not missing and not extra, (
         f"{sum(missing.values())} missing, {sum(extra.values())} extra; "
         f"e.g. missing {list(missing)[:3]} extra {list(extra)[:3]}"

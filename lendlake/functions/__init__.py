@@ -1,0 +1 @@
+"""Column expressions: text-to-type parsers and naming rules for landed objects."""

@@ -1,0 +1 @@
+"""Reusable DataFrame operators over loan tables."""

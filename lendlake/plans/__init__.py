@@ -1,0 +1 @@
+"""Jobs: one function per model, report or check, taking ``(spark, root)``."""

@@ -1,0 +1 @@
+"""Reading landed tables and CSV objects, and the load log."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs for files and records that keep arriving."""

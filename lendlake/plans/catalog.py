@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators import mappings as M
 from ..operators.materialize import TableFolder
-from ..session import fresh_dir
+from ..session import checkpoint_root, fresh_dir
 from ..sources.tables import CONTROL_TABLES, RAW_TABLES, read_table, read_tables, table_path
 from . import duck as _d
 
@@ -34,9 +34,11 @@ def register_tables(spark: SparkSession, root: str, database: str = DEFAULT_DATA
                     names=RAW_TABLES + CONTROL_TABLES) -> str:
     """Register the Parquet tables under ``root`` as external tables of ``database``.
 
-    Re-registering replaces only the catalog entries; the data files are never touched.
+    Re-registering replaces only the catalog entries; the data files are never touched. A
+    new database's own folder is placed under the shared work folder.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    location = f"{checkpoint_root(spark)}/catalog/{database}.db"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
     for name in names:
         spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
         spark.sql(f"CREATE TABLE `{database}`.`{name}` USING parquet LOCATION '{table_path(root, name)}'")

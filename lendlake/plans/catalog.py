@@ -166,63 +166,77 @@ def _conform_sql() -> str:
 CONFORM_PARTNER_LOANS_SQL = _conform_sql()
 
 
-def _normalized(c):
-    """Lower-case letters and digits of a column name ('OrigAmt' -> 'origamt')."""
-    return F.regexp_replace(F.lower(c), "[^a-z0-9]", "")
+def _tokens(c):
+    """Lower-case name parts: 'OrigAmt' -> [orig, amt], 'loan_amount' -> [loan, amount]."""
+    spaced = F.regexp_replace(c, "([a-z0-9])([A-Z])", "$1_$2")
+    return F.filter(F.split(F.lower(spaced), "[^a-z0-9]+"), lambda t: t != F.lit(""))
 
 
-def _trigrams(c):
-    s = F.concat(F.lit("^"), _normalized(c), F.lit("$"))
-    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.greatest(F.length(s) - 2, F.lit(1))),
-                                        lambda i: F.substring(s, i, 3)))
+def _abbreviates(r, t):
+    """True when token ``r`` abbreviates token ``t``: same first letter and its letters in
+    order ('amt' -> 'amount', 'dt' -> 'date', 'orig' -> 'origination')."""
+    return F.regexp_like(t, F.concat(F.lit("^"), F.regexp_replace(r, "(.)", "$1.*")))
 
 
-def _similarity(a, b):
-    ta, tb = _trigrams(a), _trigrams(b)
-    return F.size(F.array_intersect(ta, tb)) / F.size(F.array_union(ta, tb))
+def _name_score(raw_name, target_name):
+    """The share of the raw name's parts that abbreviate some part of the target name."""
+    rt, tt = _tokens(raw_name), _tokens(target_name)
+    hits = F.size(F.filter(rt, lambda r: F.exists(tt, lambda t: _abbreviates(r, t))))
+    return F.when(F.size(rt) > 0, hits / F.size(rt)).otherwise(F.lit(0.0))
 
 
-def suggest_field_mappings(spark: SparkSession, root: str, min_name_score: float = 0.2) -> DataFrame:
+def suggest(spark: SparkSession, tables: dict[str, DataFrame], mappings: DataFrame, definitions: DataFrame,
+            min_name_score: float = 0.5) -> DataFrame:
     """A suggested target column for each raw column that no usable stored mapping or
     same-named target covers.
 
-    Candidates are the columns of the raw table's target definition. A candidate scores
-    by name likeness (character trigrams) to the target name and to the sources already
-    mapped to it in other tables (what the stored mappings teach), plus a bonus when
-    the raw values' inferred type equals the target type. One row per raw column with
-    its best candidate; the suggestion stays empty when no candidate's name is at least
-    ``min_name_score`` alike, since the type alone says little.
+    Candidates are the target columns of the raw table's definition that no other column
+    fills yet. A candidate scores by how many parts of the raw name abbreviate parts of
+    the target name, or of a source already mapped to that target elsewhere (what the
+    stored mappings teach), plus a bonus when the raw values' inferred type equals the
+    target type. The best candidate is suggested when its name score reaches
+    ``min_name_score`` or when it is the table's only open target.
     """
     from .profiles import column_types
 
-    tables = read_tables(spark, root, tuple(TARGET_OF))
-    mappings = read_table(spark, root, "field_mappings")
-    defs = M.target_definitions(read_table(spark, root, "cleansed_definitions"))
-    plan = plan_for(spark, root, TARGET_OF)
-    used = plan.where(F.col("source_column").isNotNull()).select("raw_table", F.col("source_column").alias("column_name"))
+    pairs = {t: TARGET_OF[t] for t in tables}
+    plan = M.mapping_plan(spark, mappings, definitions, tables, pairs)
+    used = plan.where(F.col("source_column").isNotNull()).select(
+        "raw_table", F.col("source_column").alias("column_name"))
+    filled = plan.where(F.col("source_column").isNotNull()).select("raw_table", "target_column")
     types = column_types(spark, tables).select(F.col("table_name").alias("raw_table"), "column_name",
                                                "inferred_type")
     open_cols = types.join(used, ["raw_table", "column_name"], "left_anti")
-    targets_of = spark.createDataFrame(list(TARGET_OF.items()), "raw_table string, target_table string")
-    cands = (open_cols.join(targets_of, "raw_table")
-             .join(defs.select(F.col("table_name").alias("target_table"), F.col("column_name").alias("target_column"),
-                               F.col("column_type").alias("target_type")), "target_table"))
+    targets = (spark.createDataFrame(list(pairs.items()), "raw_table string, target_table string")
+               .join(M.target_definitions(definitions).select(
+                   F.col("table_name").alias("target_table"), F.col("column_name").alias("target_column"),
+                   F.col("column_type").alias("target_type")), "target_table")
+               .join(filled, ["raw_table", "target_column"], "left_anti"))
+    open_targets = targets.groupBy("raw_table").agg(F.count(F.lit(1)).alias("open_targets"))
     aliases = mappings.where(F.col("source_column").isNotNull()).groupBy(
         F.trim("target_column").alias("target_column")).agg(F.collect_set("source_column").alias("aliases"))
-    scored = cands.join(aliases, "target_column", "left").withColumn(
-        "name_score", F.greatest(
-            _similarity(F.col("column_name"), F.col("target_column")),
-            F.coalesce(F.array_max(F.transform(F.coalesce("aliases", F.array().cast("array<string>")),
-                                               lambda a: _similarity(F.col("column_name"), a))), F.lit(0.0))))
-    scored = scored.withColumn("type_match", F.col("inferred_type") == F.trim("target_type")).withColumn(
-        "score", F.round(F.col("name_score") + F.when(F.col("type_match"), 0.25).otherwise(0.0), 4))
+    scored = (open_cols.join(targets, "raw_table").join(open_targets, "raw_table")
+              .join(aliases, "target_column", "left")
+              .withColumn("name_score", F.greatest(
+                  _name_score(F.col("column_name"), F.col("target_column")),
+                  F.coalesce(F.array_max(F.transform(F.coalesce("aliases", F.array().cast("array<string>")),
+                                                     lambda a: _name_score(F.col("column_name"), a))),
+                             F.lit(0.0))))
+              .withColumn("type_match", F.col("inferred_type") == F.trim("target_type"))
+              .withColumn("score", F.round(F.col("name_score") + F.when(F.col("type_match"), 0.25).otherwise(0.0), 4)))
     best = scored.groupBy("raw_table", "column_name").agg(
         F.max(F.struct("score", "name_score", F.col("target_column"), "target_table", "target_type",
-                       "inferred_type", "type_match")).alias("b"))
-    confident = F.col("b.name_score") >= min_name_score
+                       "inferred_type", "type_match", "open_targets")).alias("b"))
+    confident = (F.col("b.name_score") >= min_name_score) | (F.col("b.open_targets") == 1)
     return best.select(F.col("raw_table").alias("table_name"), "column_name",
                        F.col("b.target_table").alias("target_table"),
                        F.when(confident, F.col("b.target_column")).alias("suggested_target"),
-                       F.col("b.score").alias("score"),
-                       F.round("b.name_score", 4).alias("name_score"), F.col("b.type_match").alias("type_match"),
-                       F.col("b.inferred_type").alias("inferred_type"), F.col("b.target_type").alias("target_type"))
+                       F.col("b.score").alias("score"), F.round("b.name_score", 4).alias("name_score"),
+                       F.col("b.type_match").alias("type_match"), F.col("b.inferred_type").alias("inferred_type"),
+                       F.col("b.target_type").alias("target_type"))
+
+
+def suggest_field_mappings(spark: SparkSession, root: str) -> DataFrame:
+    """Suggested targets for the raw columns that the stored mappings leave uncovered."""
+    return suggest(spark, read_tables(spark, root, tuple(TARGET_OF)), read_table(spark, root, "field_mappings"),
+                   read_table(spark, root, "cleansed_definitions"))

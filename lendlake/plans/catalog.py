@@ -195,7 +195,8 @@ def suggest(spark: SparkSession, tables: dict[str, DataFrame], mappings: DataFra
     the target name, or of a source already mapped to that target elsewhere (what the
     stored mappings teach), plus a bonus when the raw values' inferred type equals the
     target type. The best candidate is suggested when its name score reaches
-    ``min_name_score`` or when it is the table's only open target.
+    ``min_name_score`` or when it is the table's only open target. Every uncovered column
+    is listed, with no suggestion when nothing fits.
     """
     from .profiles import column_types
 
@@ -215,7 +216,8 @@ def suggest(spark: SparkSession, tables: dict[str, DataFrame], mappings: DataFra
     open_targets = targets.groupBy("raw_table").agg(F.count(F.lit(1)).alias("open_targets"))
     aliases = mappings.where(F.col("source_column").isNotNull()).groupBy(
         F.trim("target_column").alias("target_column")).agg(F.collect_set("source_column").alias("aliases"))
-    scored = (open_cols.join(targets, "raw_table").join(open_targets, "raw_table")
+    # Uncovered columns without any open target stay in the result, unsuggested.
+    scored = (open_cols.join(targets, "raw_table", "left").join(open_targets, "raw_table", "left")
               .join(aliases, "target_column", "left")
               .withColumn("name_score", F.greatest(
                   _name_score(F.col("column_name"), F.col("target_column")),

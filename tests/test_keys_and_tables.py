@@ -65,3 +65,18 @@ def test_table_folder_writes_are_committed_units(spark):
     assert sorted(tuple(r) for r in t.read().collect()) == [(1, "z"), (2, "b")]
     t.overwrite(t.read().where("k = 2"))
     assert [tuple(r) for r in t.read().collect()] == [(2, "b")]
+
+
+def test_table_then_filtered_view_with_data_tests(spark):
+    """A model built from literal rows (1 and NULL) is written as a table; a second model
+    reads it, keeps id = 1 and is published as a view; the data tests then behave as
+    expected on both."""
+    from lendlake.operators.materialize import publish_view
+
+    first = spark.createDataFrame([(1,)], "id int").unionByName(spark.createDataFrame([(None,)], "id int"))
+    table = TableFolder(spark, fresh_dir(spark, "first_model")).overwrite(first)
+    second = publish_view(table.read().where("id = 1"), "second_model_view")
+    assert checks.unique(table.read(), "id").count() == 0
+    assert checks.not_null(table.read(), "id").count() == 1
+    assert spark.table("second_model_view").count() == 1
+    assert checks.unique(second, "id").count() == 0 and checks.not_null(second, "id").count() == 0

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..session import fresh_dir
 
 RUN_BYTES = 1 << 20
+FEW_GROUPS = 10_000
 # Lower-case ASCII letters, digits and every byte of non-ASCII letters belong to words.
 WORD_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 LETTER_BYTES = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
@@ -106,8 +107,12 @@ def bounded_sample(df: DataFrame, group: str, key: Column, rows: int) -> DataFra
     """About ``rows`` rows of each group at most, chosen by a hash of ``key``.
 
     One aggregation counts the groups; each then keeps the share of its hash range that
-    gives the wanted number, so no group is gathered anywhere.
+    gives the wanted number, so no group is gathered anywhere. The shares are broadcast while
+    there are at most ``FEW_GROUPS`` of them, so that the rows stay where they are.
     """
     shares = df.groupBy(group).agg((F.lit(float(rows)) / F.count("*")).alias("_share"))
-    part = (F.xxhash64(key) % 1_000_000 + 1_000_000) % 1_000_000 / 1_000_000
+    few = shares.limit(FEW_GROUPS + 1).collect()
+    if len(few) <= FEW_GROUPS:
+        shares = F.broadcast(df.sparkSession.createDataFrame(few, shares.schema))
+    part = F.pmod(F.xxhash64(key), F.lit(1_000_000)) / 1_000_000
     return df.join(shares, group).where(part < F.col("_share")).drop("_share")

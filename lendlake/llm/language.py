@@ -32,7 +32,7 @@ class LanguageModel:
     languages: list[str]  # one for each centroid
     centroids: np.ndarray  # centroids x BINS, rows of length 1
     idf: np.ndarray
-    floor: np.ndarray  # smallest cosine each centroid accepts
+    floor: np.ndarray  # smallest cosine met in learning each centroid's language
 
 
 def trigram_counts(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
@@ -123,17 +123,18 @@ def fit(labelled: DataFrame, text: str, language: str, *, texts_per_language: in
         return pd.DataFrame({"lang": group["lang"].iloc[0], "centroid": [c.astype(np.float32).tobytes() for c in found], "floor": floor})
 
     found = sample.groupBy("lang").applyInPandas(centroids, "lang string, centroid binary, floor double").orderBy("lang", "centroid").collect()
+    floor = {r.lang: min(f.floor for f in found if f.lang == r.lang) for r in found}
     return LanguageModel([r.lang for r in found], np.stack([np.frombuffer(r.centroid, np.float32) for r in found]), idf,
-                         np.array([r.floor for r in found]))
+                         np.array([floor[r.lang] for r in found]))
 
 
-def identify(docs: DataFrame, model: LanguageModel, id_col: str, text: str, *, slack: float = 0.5) -> DataFrame:
+def identify(docs: DataFrame, model: LanguageModel, id_col: str, text: str, *, slack: float = 0.2) -> DataFrame:
     """Language, cosine and rejection of every whole text; other columns are kept.
 
     Adds ``lang_pred``, ``score`` (cosine, 0 to 1) and ``rejected``, replacing columns of
     these names. A NULL text, or one without any letter, is ``und`` with score 0 and rejected.
     Any other text gets its nearest language, and is rejected when its cosine is below
-    ``slack`` times the smallest cosine met in learning (short texts are not rejected). Of
+    ``slack`` times the smallest that the language had in learning (short texts never are). Of
     equally near languages the first by name wins. ``id_col`` may be NULL or repeated.
     """
     schema = "lang_pred string, score double, rejected boolean"

@@ -50,13 +50,21 @@ def at_least_one(c: Column | str) -> Column:
     return F.greatest(F.lit(1).cast("bigint"), F.coalesce(col, F.lit(0).cast("bigint")))
 
 
+# Copies of one row held in memory at once.
+COPIES = 10_000
+
+
 def repeat_rows(df: DataFrame, times: str) -> DataFrame:
-    """Each row repeated ``times`` times (0 drops it); the count column is removed."""
-    n = F.col(times)
+    """Each row repeated ``times`` times (0 drops it); the count column is removed.
+
+    Copies are made in chunks, so memory does not grow with the count.
+    """
+    n, done = F.col(times), F.col("_chunk") * COPIES
     return (
         df.where(n > 0)
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), n.cast("int"))))
-        .drop("_copy", times)
+        .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.expr(f"(`{times}` - 1) div {COPIES}"))))
+        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), F.least(F.lit(COPIES), n - done).cast("int"))))
+        .drop("_copy", "_chunk", times)
     )
 
 

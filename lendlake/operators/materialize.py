@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..sources import fs
 from . import keys as key_ops
 
-_WRITE = re.compile(r"^(base|append)-(\d{6})$")
+_WRITE = re.compile(r"^(base|append)-(\d{6,})$")
 
 
 class TableFolder:

@@ -30,18 +30,27 @@ TARGET_OF = {
 }
 
 
+# Marks the catalog entries that this job made and may replace.
+OWN_TABLE = "lendlake.registered"
+
+
 def register_tables(spark: SparkSession, root: str, database: str = DEFAULT_DATABASE,
                     names=RAW_TABLES + CONTROL_TABLES) -> str:
     """Register the Parquet tables under ``root`` as external tables of ``database``.
 
-    Re-registering replaces only the catalog entries; the data files are never touched. A
-    new database's own folder is placed under the shared work folder.
+    Registering again replaces the entries made here before. A table of the same name that
+    someone else made is left alone and stops the job. A new database's own folder is placed
+    under the shared work folder.
     """
     location = f"{checkpoint_root(spark)}/catalog/{database}.db"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
     for name in names:
-        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
-        spark.sql(f"CREATE TABLE `{database}`.`{name}` USING parquet LOCATION '{table_path(root, name)}'")
+        table = f"`{database}`.`{name}`"
+        if spark.catalog.tableExists(table):
+            if not spark.sql(f"SHOW TBLPROPERTIES {table}").where(f"key = '{OWN_TABLE}'").count():
+                raise ValueError(f"{table} exists and was not registered by this job")
+            spark.sql(f"DROP TABLE {table}")
+        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{table_path(root, name)}' TBLPROPERTIES ('{OWN_TABLE}' = 'true')")
     return database
 
 
@@ -63,9 +72,9 @@ def distinct_columns(definitions: DataFrame) -> DataFrame:
     return definitions.where(F.col("table_name") != "field_mappings").select("column_name").distinct()
 
 
-def table_definitions_job(spark: SparkSession, root: str) -> DataFrame:
-    """Columns and types of the landed tables, registered in one database."""
-    return table_definitions(spark, register_tables(spark, root))
+def table_definitions_job(spark: SparkSession, root: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Columns and types of the landed tables, registered in ``database``."""
+    return table_definitions(spark, register_tables(spark, root, database))
 
 
 def distinct_columns_job(spark: SparkSession, root: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """The whole lender flow in one run, in dependency order.
 
-1. load every landed CSV object into the raw tables;
+1. load every landed CSV object that is not loaded yet into the raw tables;
 2. conform the partner tape through the stored field mappings;
 3. build the six models on the freshly loaded raw tables (collateral before loan master,
    which counts the written collateral table's rows);
-4. run the not-null and unique data tests on the written models.
+4. run the not-null and unique data tests on the written models and store their results.
 
 Each step writes its tables before the next starts, so a failing step stops the run and
 leaves the tables of earlier steps intact.
@@ -53,7 +53,7 @@ def run(spark: SparkSession, bucket: str, warehouse: str, field_mappings: DataFr
         definitions: DataFrame) -> FlowResult:
     wh = warehouse.rstrip("/")
     raw_wh = f"{wh}/raw"
-    ingest.load_folder(spark, bucket, raw_wh)
+    ingest.load_folder(spark, bucket, raw_wh, skip_loaded=True)
     families = sorted({r["table_name"] for r in ingest.load_log(spark, raw_wh).select("table_name").distinct().collect()})
     raw = {f: ingest.read_raw(spark, raw_wh, f) for f in families}
     counts = [(f, raw[f].count()) for f in families]
@@ -76,5 +76,6 @@ def run(spark: SparkSession, bucket: str, warehouse: str, field_mappings: DataFr
         checks.test_summary(folder.read(), "loan_id").select(F.lit(MODEL_NAMES[t]).alias("model"), "*")
         for t, folder in written.items()
     ]), "loan_id")
+    tests = TableFolder(spark, f"{wh}/data_tests").overwrite(tests).read()
     tables = spark.createDataFrame(counts, "table_name string, rows bigint")
     return FlowResult(tables, tests)

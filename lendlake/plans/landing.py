@@ -78,8 +78,10 @@ def file_fingerprints(df: DataFrame) -> DataFrame:
     """
     cols = text_columns(df)
     per_row = df.groupBy(*cols, "source_file").agg(F.count(F.lit(1)).alias("n"))
-    h1 = F.hash(*cols).cast("bigint")
-    h2 = F.pmod(F.xxhash64(*cols), F.lit(2147483647)).cast("bigint")
+    # Spark's hashes pass over NULLs, so which values are NULL is hashed as well.
+    told = [*cols, *(F.col(f"`{c}`").isNull() for c in cols)]
+    h1 = F.hash(*told).cast("bigint")
+    h2 = F.pmod(F.xxhash64(*told), F.lit(2147483647)).cast("bigint")
     return per_row.groupBy("source_file").agg(
         F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),
         F.sum(h1 * F.col("n")).alias("h1"), F.sum(h2 * F.col("n")).alias("h2"))

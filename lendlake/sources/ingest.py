@@ -18,10 +18,14 @@ by executors and never pass through the driver.
 
 from __future__ import annotations
 
+import csv
+import re
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,6 +35,7 @@ from ..operators.materialize import TableFolder
 from . import fs
 
 LOG_TABLE = "_load_log"
+DAMAGED_TABLE = "_damaged_files"
 LOAD_ID = "_load_id"
 
 # Reader settings for lender CSV: header line, doubled quotes inside quoted fields, and
@@ -69,7 +74,7 @@ def check_header(header: str | None, key: str) -> list[str]:
     """The column names of a header line; blank or repeated names are rejected."""
     if header is None:
         raise ValueError(f"{key}: no header line")
-    names = header.split(",")
+    names = next(csv.reader([header]), [])
     blank = [i + 1 for i, n in enumerate(names) if n.strip() == ""]
     if blank:
         raise ValueError(f"{key}: blank column name at position(s) {blank}")
@@ -89,13 +94,18 @@ def read_headers(spark: SparkSession, paths: list[str], threads: int = 16) -> li
         return list(pool.map(lambda p: fs.first_line(spark, p), paths))
 
 
+def literal_path(key: str) -> str:
+    """A key with the characters escaped that Spark would read as a file pattern."""
+    return re.sub(r"([\\\[\]{}*?])", r"\\\1", key)
+
+
 def read_group(spark: SparkSession, root: str, keys: list[str], header: str, multi_line: bool = True) -> DataFrame:
     """Records of files that share one header, as text bound by header name, plus
     ``source_file``. Empty fields read as ''."""
     names = check_header(header, keys[0])
     schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
     base = qualified(spark, root)
-    paths = [f"{root.rstrip('/')}/{k}" for k in keys]
+    paths = [f"{root.rstrip('/')}/{literal_path(k)}" for k in keys]
     df = (
         spark.read.options(**CSV_OPTIONS).option("multiLine", str(multi_line).lower())
         .schema(schema).csv(paths)
@@ -158,6 +168,15 @@ def read_raw(spark: SparkSession, warehouse: str, family: str) -> DataFrame:
     return rows.select(*[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in cols], "source_file")
 
 
+def fault(spark: SparkSession, root: str, key: str, header: str | None, multi_line: bool = True) -> str | None:
+    """Why a file cannot be read in full, or None if it can."""
+    try:
+        read_group(spark, root, [key], header, multi_line).write.format("noop").mode("overwrite").save()
+    except (PySparkException, Py4JError, ValueError) as e:
+        return str(e).splitlines()[0][:500]
+    return None
+
+
 def load_folder(
     spark: SparkSession,
     root: str,
@@ -173,7 +192,8 @@ def load_folder(
     resumed and a repeated run changes nothing. ``only`` limits the run to the objects
     whose ``file_key`` it lists; ``objects`` replaces the listing with given objects
     (``file_key, path, size_bytes``), as a stream of arriving files provides them.
-    Returns the log entries of this run.
+    A damaged file is named in the ``_damaged_files`` table with the reason and stays
+    unlogged, so a later run loads it once it is whole. Returns the log entries of this run.
     """
     wh = warehouse.rstrip("/")
     if objects is None:
@@ -190,21 +210,36 @@ def load_folder(
     if not rows:
         return empty.drop(LOAD_ID)
     groups = plan_groups(spark, rows)
-    logged = []
+    log = TableFolder(spark, f"{wh}/{LOG_TABLE}")
     for family, by_header in sorted(groups.items()):
-        frames = [read_group(spark, root, keys, header, multi_line) for header, keys in by_header.items()]
-        records = _union_text(frames).withColumn(LOAD_ID, F.lit(load_id))
         table = TableFolder(spark, f"{wh}/{family}", merge_schema=True)
-        table.append(records)
+
+        def append(groups: dict[str, list[str]]) -> None:
+            frames = [read_group(spark, root, keys, header, multi_line) for header, keys in groups.items()]
+            table.append(_union_text(frames).withColumn(LOAD_ID, F.lit(load_id)))
+
+        try:
+            append(by_header)
+        except (PySparkException, Py4JError, ValueError):
+            # Find the damaged files, leave them out and load the others.
+            faults = {k: fault(spark, root, k, h, multi_line) for h, ks in by_header.items() for k in ks}
+            bad = [(family, k, f) for k, f in faults.items() if f]
+            if not bad:
+                raise
+            TableFolder(spark, f"{wh}/{DAMAGED_TABLE}").append(
+                spark.createDataFrame([(*b, load_id) for b in bad], f"table_name string, file_key string, reason string, {LOAD_ID} string"))
+            by_header = {h: sound for h, ks in by_header.items() if (sound := [k for k in ks if not faults[k]])}
+            if not by_header:
+                continue
+            append(by_header)
         written = spark.read.parquet(table.current_folders()[-1])
         counts = written.groupBy(F.col("source_file").alias("file_key")).agg(F.count(F.lit(1)).alias("rows"))
         files = spark.createDataFrame([(family, k) for ks in by_header.values() for k in ks],
                                       "table_name string, file_key string")
-        logged.append(files.join(counts, "file_key", "left")
-                      .select("table_name", "file_key", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-                              F.lit(load_id).alias(LOAD_ID)))
-    entries = reduce(DataFrame.unionByName, logged)
-    TableFolder(spark, f"{wh}/{LOG_TABLE}").append(entries)
+        # Logged family by family, so a later failure does not make a resumed load read these again.
+        log.append(files.join(counts, "file_key", "left")
+                   .select("table_name", "file_key", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+                           F.lit(load_id).alias(LOAD_ID)))
     return load_log(spark, wh).where(F.col(LOAD_ID) == load_id).drop(LOAD_ID)
 
 

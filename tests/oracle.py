@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections import Counter
+from collections import Counter, defaultdict
 from decimal import Decimal
 from pathlib import Path
 
@@ -46,12 +46,18 @@ def _close(a: tuple, b: tuple) -> bool:
 
 
 def _pair_close(missing: Counter, extra: Counter) -> None:
-    """Remove rows of ``missing`` and ``extra`` that match up to float rounding."""
-    for m in list(missing):
-        for e in list(extra):
-            while missing[m] > 0 and extra[e] > 0 and _close(m, e):
-                missing[m] -= 1
-                extra[e] -= 1
+    """Remove rows of ``missing`` and ``extra`` that match up to float rounding: rows equal in
+    all other fields are paired in order of their floats."""
+    by_rest = defaultdict(list)
+    for row in extra.elements():
+        by_rest[tuple("float" if isinstance(v, float) else v for v in row)].append(row)
+    for rows in by_rest.values():
+        rows.sort(key=lambda r: [v for v in r if isinstance(v, float)], reverse=True)
+    for row in sorted(missing.elements(), key=lambda r: [v for v in r if isinstance(v, float)]):
+        rows = by_rest[tuple("float" if isinstance(v, float) else v for v in row)]
+        if rows and _close(row, rows[-1]):
+            extra[rows.pop()] -= 1
+            missing[row] -= 1
     missing += Counter()
     extra += Counter()
 
@@ -62,8 +68,7 @@ def assert_same_bag(spark_df, root: str, sql: str, columns=None):
     want = bag(duck_rows(root, sql))
     missing = want - got
     extra = got - want
-    if missing and extra and len(missing) * len(extra) <= 1_000_000:
-        _pair_close(missing, extra)
+    _pair_close(missing, extra)
     assert not missing and not extra, (
         f"{sum(missing.values())} missing, {sum(extra.values())} extra; "
         f"e.g. missing {list(missing)[:3]} extra {list(extra)[:3]}"

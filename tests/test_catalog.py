@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from lendlake.plans import catalog
 
 
@@ -25,3 +27,11 @@ def test_definitions_skip_views_and_mapping_store(spark, small):
 def test_empty_database_has_no_definitions(spark):
     spark.sql("CREATE DATABASE IF NOT EXISTS empty_catalog_test")
     assert catalog.table_definitions(spark, "empty_catalog_test").count() == 0
+
+
+def test_tables_of_others_are_never_dropped(spark, small):
+    spark.sql("CREATE DATABASE IF NOT EXISTS taken_catalog_test")
+    spark.range(3).write.mode("overwrite").saveAsTable("taken_catalog_test.loan_master_data")
+    with pytest.raises(ValueError, match="not registered"):
+        catalog.table_definitions_job(spark, small, database="taken_catalog_test")
+    assert spark.table("taken_catalog_test.loan_master_data").count() == 3

@@ -88,3 +88,35 @@ def test_unify_aligns_by_name(spark):
     u = ingest.unify({"a": a, "b": b})
     assert u.columns == ["extra", "id", "name", "ingestion_timestamp"]
     assert sorted(tuple(r)[:3] for r in u.collect()) == [("", "1", "n"), ("x", "2", "m")]
+
+
+def test_keys_with_pattern_characters_and_quoted_headers(spark, tmp_path):
+    root, wh = str(tmp_path / "b"), str(tmp_path / "w")
+    # Made-up files whose names hold characters that file patterns use.
+    for key in ["p.1 [2].csv", "p.{a}.csv", "p.*.csv", "p.1.csv"]:
+        _write(root, key, '"loan_id","a, b"\n1,x\n')
+    assert sorted((r.file_key, r.rows) for r in ingest.load_folder(spark, root, wh).collect()) == [
+        ("p.*.csv", 1), ("p.1 [2].csv", 1), ("p.1.csv", 1), ("p.{a}.csv", 1)]
+    assert ingest.read_raw(spark, wh, "p").columns == ["loan_id", "a, b", "source_file"]
+
+
+def test_damaged_file_waits_until_it_is_whole(spark, tmp_path):
+    root, wh = str(tmp_path / "b"), str(tmp_path / "w")
+    # Deliberately damaged for the test: one row is cut short.
+    _write(root, "a.1.csv", "x,y\n1,2\n")
+    _write(root, "z.1.csv", "x,y\n1,2\n")
+    _write(root, "z.2.csv", "x,y\n1\n")
+    assert {r.file_key for r in ingest.load_folder(spark, root, wh).collect()} == {"a.1.csv", "z.1.csv"}
+    damaged = TableFolder(spark, f"{wh}/{ingest.DAMAGED_TABLE}").read().collect()
+    assert [r.file_key for r in damaged] == ["z.2.csv"] and damaged[0].reason
+    _write(root, "z.2.csv", "x,y\n3,4\n")
+    assert [r.file_key for r in ingest.load_folder(spark, root, wh, skip_loaded=True).collect()] == ["z.2.csv"]
+    assert ingest.read_raw(spark, wh, "z").count() == 2
+
+
+def test_a_table_outlives_its_millionth_write(spark, tmp_path):
+    table = TableFolder(spark, str(tmp_path / "t"))
+    spark.range(1).write.parquet(f"{table.path}/base-999999")
+    table.append(spark.range(5))
+    table.append(spark.range(5))
+    assert table.read().count() == 11

@@ -80,3 +80,10 @@ def test_table_then_filtered_view_with_data_tests(spark):
     assert checks.not_null(table.read(), "id").count() == 1
     assert spark.table("second_model_view").count() == 1
     assert checks.unique(second, "id").count() == 0 and checks.not_null(second, "id").count() == 0
+
+
+def test_rows_repeat_beyond_one_chunk(spark):
+    from lendlake.operators import fanout
+
+    df = spark.createDataFrame([(1, 25_001), (2, 0), (3, 1), (4, 10_000)], "k int, n bigint")
+    assert {r.k: r["count"] for r in fanout.repeat_rows(df, "n").groupBy("k").count().collect()} == {1: 25_001, 3: 1, 4: 10_000}

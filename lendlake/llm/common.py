@@ -103,8 +103,14 @@ def hashed_words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         yield pending_row, np.array([0, sum(map(len, pending))]), np.concatenate(pending)
 
 
+def share(key: Column) -> Column:
+    """A number from 0 up to 1 by a hash of ``key``, fine enough to draw a few rows of any table."""
+    return F.shiftrightunsigned(F.xxhash64(key), 11) / F.lit(2.0 ** 53)
+
+
 def bounded_sample(df: DataFrame, group: str, key: Column, rows: int) -> DataFrame:
-    """About ``rows`` rows of each group at most, chosen by a hash of ``key``.
+    """About ``rows`` rows of each group, chosen by a hash of ``key``. Rows with equal keys come
+    all or not at all, so where keys repeat the caller has to make the sample distinct.
 
     One aggregation counts the groups; each then keeps the share of its hash range that
     gives the wanted number, so no group is gathered anywhere. The shares are broadcast while
@@ -114,5 +120,4 @@ def bounded_sample(df: DataFrame, group: str, key: Column, rows: int) -> DataFra
     few = shares.limit(FEW_GROUPS + 1).collect()
     if len(few) <= FEW_GROUPS:
         shares = F.broadcast(df.sparkSession.createDataFrame(few, shares.schema))
-    part = F.pmod(F.xxhash64(key), F.lit(1_000_000)) / 1_000_000
-    return df.join(shares, group).where(part < F.col("_share")).drop("_share")
+    return df.join(shares, group).where(share(key) < F.col("_share")).drop("_share")

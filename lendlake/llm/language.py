@@ -83,7 +83,8 @@ def _cluster(vectors: np.ndarray, k: int, steps: int = 10) -> tuple[np.ndarray,
 
 def fit(labelled: DataFrame, text: str, language: str, *, texts_per_language: int = 800,
         centroids_per_language: int = 4) -> LanguageModel:
-    """Learn from a sample of about ``texts_per_language`` texts of each language.
+    """Learn from a sample of at most about ``texts_per_language`` texts of each language, copies
+    counted once.
 
     Rows without text or language are left out; an empty table gives a model that knows no
     language. Texts are counted on the executors; the driver holds only the centroids.
@@ -100,7 +101,7 @@ def fit(labelled: DataFrame, text: str, language: str, *, texts_per_language: in
                 })
 
     sample = stored(bounded_sample(rows, "lang", F.col("text"), texts_per_language).select("text", "lang")
-                    .mapInArrow(count, "lang string, counts binary"), "language-sample")
+                    .mapInArrow(count, "lang string, counts binary").distinct(), "language-sample")
 
     def seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, n = np.zeros(BINS), 0

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .common import held_out, hashed_words, mix
+from .common import held_out, hashed_words, mix, share
 
 BITS = 20
 
@@ -67,7 +67,7 @@ class Ftrl:
 
 def fit(labelled: DataFrame, text: str, label: str, *, texts: int = 12_000, alpha: float = 2.0, beta: float = 1.0,
         l1: float = 3.0, l2: float = 0.0) -> ToxicityModel:
-    """Learn from about ``texts`` rows, drawn by a hash of the text.
+    """Learn from at most about ``texts`` texts, drawn by their hash; copies count once.
 
     One task reads the sample once, in hash order, and keeps only the model's state, so
     memory does not depend on the texts. Rows without text or label are left out; with no
@@ -76,8 +76,7 @@ def fit(labelled: DataFrame, text: str, label: str, *, texts: int = 12_000, alph
     rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).where("text is not null and label in (0, 1)")
     total = rows.count()
     order = F.xxhash64("text")
-    part = (order % 1_000_000 + 1_000_000) % 1_000_000
-    sample = rows.where(part < F.lit(1_000_000 * texts / max(total, 1)))
+    sample = rows.where(share(F.col("text")) < F.lit(texts / max(total, 1))).distinct()
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = Ftrl(alpha, beta, l1, l2)

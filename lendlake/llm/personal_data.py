@@ -22,7 +22,6 @@ BASE_KINDS = KINDS[:4]
 # The look-behinds and possessive repeats only stop the engine from trying again inside a run
 # that has already failed, which would take quadratic time on long runs.
 DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
-LOCAL_END = re.compile(r"[A-Za-z0-9._%+-]*+\Z")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")

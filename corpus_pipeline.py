@@ -22,18 +22,28 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Adds ``_row``, which tells rows apart whose id is NULL or repeated, and sorts by id with
+    the NULL ones last."""
+    return docs.withColumn("_row", F.struct(
+        F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"),
+        F.xxhash64(F.coalesce("text", F.lit(""))).alias("content")))
+
+
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-copies: the one with the smallest id. Of rows that
-    repeat an id one stays; a row without an id cannot be told from others and goes."""
-    grouped = near_copies.group(docs, "doc_id", "text")
-    kept = grouped.where(F.col("id").eqNullSafe(F.col("component"))).select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """One document of each group of near-copies: the one with the smallest id. Rows with a
+    repeated id or none are documents of their own, so different texts among them all stay."""
+    keyed = with_row_key(docs)
+    grouped = near_copies.group(keyed, "_row", "text")
+    kept = grouped.where(F.col("id") == F.col("component")).select(F.col("id").alias("_row")).distinct()
+    return keyed.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    held = contamination.find(docs, "doc_id", "text", read_table(spark, sf_dir, "benchmark"), "item_id", "text")
-    return docs.join(held.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    keyed = with_row_key(docs)
+    held = contamination.find(keyed, "_row", "text", read_table(spark, sf_dir, "benchmark"), "item_id", "text")
+    return keyed.join(held.select("_row").distinct(), "_row", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

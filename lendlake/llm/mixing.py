@@ -17,6 +17,7 @@ from .common import stored
 
 BLOCKS = 256
 MOST_COPIES = 3
+PARTITION_BYTES = 128 << 20
 
 
 def words(text: Column) -> Column:
@@ -80,22 +81,31 @@ def deal(quota: DataFrame, levels: int, seed: int) -> DataFrame:
 
 
 def plan(docs: DataFrame, id_col: str, text: str, source: str, *, levels: int = 4, seed: int = 7) -> tuple[DataFrame, DataFrame]:
-    """Every document's ``id``, ``source``, ``size`` in words and ``block``, and the blocks'
-    quotas and shards. A NULL text has size 0; sources of size 0 are taken once."""
-    sized = stored(docs.select(F.col(id_col).alias("id"), F.col(source).alias("source"), words(F.col(text)).alias("size"), block(F.col(id_col), seed).alias("block")), "sizes")
+    """Every document's ``id``, ``source``, ``size`` in words, ``bytes`` and ``block``, and the
+    blocks' quotas and shards. A NULL text has size 0; sources of size 0 are taken once."""
+    sized = stored(docs.select(F.col(id_col).alias("id"), F.col(source).alias("source"), words(F.col(text)).alias("size"),
+                               F.octet_length(text).cast("long").alias("bytes"), block(F.col(id_col), seed).alias("block")), "sizes")
     blocks = sized.groupBy("source", "block").agg(F.sum("size").alias("words"))
     return sized, stored(deal(quotas(blocks, seed), levels, seed), "quotas")
 
 
-def mix(docs: DataFrame, id_col: str, text: str, source: str, *, levels: int = 4, seed: int = 7) -> DataFrame:
+def mix(docs: DataFrame, id_col: str, text: str, source: str, *, levels: int = 4, seed: int = 7,
+        partition_bytes: int = PARTITION_BYTES) -> DataFrame:
     """The mixed corpus: each document as often as its block is drawn, with its output
-    ``shard``, one partition per shard and shuffled inside it."""
-    _, quota = plan(docs, id_col, text, source, levels=levels, seed=seed)
+    ``shard``, and shuffled inside it.
+
+    A shard is dealt at random to as many partitions as keep each near ``partition_bytes``, so
+    tasks stay as small for a large corpus as for a small one. No partition mixes shards.
+    """
+    sized, quota = plan(docs, id_col, text, source, levels=levels, seed=seed)
+    total = sized.agg(F.sum("bytes")).first()[0] or 0
+    parts = max(1, -(-total // (partition_bytes << levels)))
     quota = quota.select(F.col("source").alias("_source"), F.col("block").alias("_block"), "shards")
     kept = [c for c in docs.columns if c != "shard"]
     drawn = docs.withColumn("_own", block(F.col(id_col), seed)).join(quota, F.col(source).eqNullSafe(F.col("_source")) & (F.col("_own") == F.col("_block")))
     drawn = drawn.select(*kept, F.posexplode("shards").alias("_copy", "shard"))
-    return drawn.repartition(2 ** levels, "shard").sortWithinPartitions("shard", F.xxhash64(F.lit(seed), id_col, "_copy")).drop("_copy")
+    part = F.col("shard") * parts + F.pmod(F.xxhash64(F.lit(seed + 1), id_col, "_copy"), F.lit(parts))
+    return drawn.repartitionById(parts << levels, part.cast("int")).sortWithinPartitions(F.xxhash64(F.lit(seed), id_col, "_copy")).drop("_copy")
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:

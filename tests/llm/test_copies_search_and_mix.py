@@ -141,6 +141,32 @@ def test_mix_meets_targets_and_agrees_on_reruns(spark):
     assert mixing.mix(docs.limit(0), "doc_id", "text", "source").count() == 0
 
 
+def test_large_shards_take_several_partitions(spark):
+    docs = spark.createDataFrame([(i, f"text {i}", "a") for i in range(500)], "doc_id long, text string, source string")
+    mixed = mixing.mix(docs, "doc_id", "text", "source", levels=1, partition_bytes=800).withColumn("part", F.spark_partition_id())
+    shards = defaultdict(set)
+    for r in mixed.collect():
+        shards[r.part].add(r.shard)
+    assert len(shards) == mixed.rdd.getNumPartitions() == 6 and all(len(s) == 1 for s in shards.values())
+
+
+def test_pipeline_keeps_rows_without_an_id_of_their_own(spark, tmp_path):
+    import corpus_pipeline
+
+    # Made-up texts: a benchmark item, a near-copy of one text, and ids that are NULL or repeated.
+    item = " ".join(f"item{i}" for i in range(60)) + "."
+    text = {k: " ".join(f"{k}{i}" for i in range(200)) for k in "abcd"}
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(5, text["a"]), (5, text["b"]), (5, text["b"]), (None, text["c"]), (None, text["a"]), (None, text["d"]),
+                                  (7, text["c"]), (None, item), (5, item + " " + text["d"])], "doc_id long, text string")
+    one = corpus_pipeline.keep_one_near_copy(spark, docs, str(tmp_path))
+    names = {v: k for k, v in text.items()} | {item: "item", item + " " + text["d"]: "item d"}
+    assert Counter((r.doc_id, names[r.text]) for r in one.collect()) == Counter(
+        [(5, "a"), (5, "b"), (7, "c"), (None, "d"), (None, "item"), (5, "item d")])
+    clean = corpus_pipeline.drop_contaminated(spark, one, str(tmp_path))
+    assert Counter((r.doc_id, names[r.text]) for r in clean.collect()) == Counter([(5, "a"), (5, "b"), (7, "c"), (None, "d")])
+
+
 def test_pipeline_runs_on_whole_and_empty_tables(spark, small, tmp_path):
     import corpus_pipeline
 

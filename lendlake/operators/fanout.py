@@ -54,16 +54,21 @@ def at_least_one(c: Column | str) -> Column:
 COPIES = 10_000
 
 
-def repeat_rows(df: DataFrame, times: str) -> DataFrame:
+def repeat_rows(df: DataFrame, times: str, spread: bool = False) -> DataFrame:
     """Each row repeated ``times`` times (0 drops it); the count column is removed.
 
-    Copies are made in chunks, so memory does not grow with the count.
+    Copies are made in chunks, so memory does not grow with the count. With ``spread`` the
+    chunks are dealt to all tasks first: right for few rows with many copies each, while a
+    table with many rows and few copies is better left in place.
     """
     n, done = F.col(times), F.col("_chunk") * COPIES
+    chunks = df.where(n > 0).withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.expr(f"(`{times}` - 1) div {COPIES}"))))
+    if spread:
+        # A stated number, as adaptive execution would merge partitions that are still small here.
+        chunks = chunks.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return (
-        df.where(n > 0)
-        .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.expr(f"(`{times}` - 1) div {COPIES}"))))
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), F.least(F.lit(COPIES), n - done).cast("int"))))
+        chunks.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), F.least(F.lit(COPIES), n - done).cast("int"))))
         .drop("_copy", "_chunk", times)
     )
 
@@ -89,12 +94,15 @@ def spread_null_keys(df: DataFrame, key: str = "loan_id") -> F.Column:
     return F.when(F.col(key).isNull(), F.lit(-(1 << 40)) - spread).otherwise(F.col(key).cast("bigint"))
 
 
-def multiply_left(driving: DataFrame, multipliers: DataFrame) -> DataFrame:
-    """Every row repeated by its key's multiplier, or kept once when the key has none."""
+def multiply_left(driving: DataFrame, multipliers: DataFrame, spread: bool = False) -> DataFrame:
+    """Every row repeated by its key's multiplier, or kept once when the key has none.
+
+    ``spread``: see :func:`repeat_rows`.
+    """
     left = driving.withColumn("_jk", spread_null_keys(driving))
     right = multipliers.select(F.col("loan_id").cast("bigint").alias("_jk"), "_n")
     joined = left.join(right, "_jk", "left").withColumn("_n", F.coalesce(F.col("_n"), F.lit(1).cast("bigint")))
-    return repeat_rows(joined, "_n").select(*driving.columns)
+    return repeat_rows(joined, "_n", spread).select(*driving.columns)
 
 
 def multipliers(counts: DataFrame, expr: Column) -> DataFrame:

@@ -10,12 +10,12 @@ themselves are cast by executors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from ..functions.casts import cast_text
+from ..functions.casts import INT_PATTERN, cast_text, trimmed
 from .materialize import TableFolder
 
 MAPPING_SCHEMA = "id string, source_column string, target_column string"
@@ -111,6 +111,34 @@ def mapping_plan(spark: SparkSession, mappings: DataFrame, definitions: DataFram
                           source.alias("source_column"), via.alias("via"))
 
 
+def _match_text(keys: list[str]) -> Column:
+    """The key columns as one text to compare by; NULL where one of them is blank."""
+    parts = []
+    for k in keys:
+        t = trimmed(F.col(f"`{k}`"))
+        same = F.when(t.rlike(INT_PATTERN), F.regexp_replace(t, r"^[+]?0*(?=[0-9])", "")).otherwise(F.lower(t))
+        parts += [F.when(t != "", same), F.lit("\n")]
+    return F.concat(*parts)
+
+
+def join_raw(first: DataFrame, *others: tuple[DataFrame, list[str]]) -> DataFrame:
+    """One raw table from several, to conform to a target whose columns lie in more than one.
+
+    Each of ``others`` comes with the columns it shares with ``first`` and is joined on. Whole
+    numbers match by value ('007' and '7'), other keys whatever their case and outer spaces;
+    blank keys match nothing. Rows of ``first`` without a match stay, those with several
+    repeat. Of columns with the same name, the earliest table's is kept.
+    """
+    out = first
+    for other, keys in others:
+        # Blank keys, which may be most of them, are spread over many values that match nothing.
+        blank = F.concat(F.lit("\n"), F.pmod(F.xxhash64(*(F.col(f"`{c}`") for c in first.columns)), F.lit(4096)).cast("string"))
+        added = [F.col(f"`{c}`") for c in other.columns if c not in out.columns]
+        right = other.select(_match_text(keys).alias("_match"), *added).where("_match is not null")
+        out = out.withColumn("_match", F.coalesce(_match_text(keys), blank)).join(right, "_match", "left").drop("_match")
+    return out
+
+
 def conform(raw: DataFrame, plan_rows: list, definitions: list) -> DataFrame:
     """Rename and cast a raw table to its target by a resolved plan.
 

@@ -2,11 +2,13 @@
 
 1. load every landed CSV object that is not loaded yet into the raw tables;
 2. conform the partner tape through the stored field mappings;
-3. build the six models on the freshly loaded raw tables (collateral before loan master,
-   which counts the written collateral table's rows);
+3. run the six models on the raw tables (collateral before loan master, which counts the
+   written collateral table's rows): built where the target is new, else brought up to date
+   by each model's own rule;
 4. run the not-null and unique data tests on the written models and store their results.
 
-Each step writes its tables before the next starts, so a failing step stops the run and
+Targets keep their names under the warehouse folder, so the flow can run on a schedule: it
+loads only new files, and a run without any changes no table's rows. Each step writes its tables before the next starts, so a failing step stops the run and
 leaves the tables of earlier steps intact.
 """
 
@@ -22,16 +24,7 @@ from ..operators import checks
 from ..operators import mappings as M
 from ..operators.materialize import TableFolder
 from ..sources import ingest
-from . import models
-
-FLOW_ORDER = (
-    "borrowers_data_cleansed",
-    "collateral_details_cleansed",
-    "delinquency_status_cleansed",
-    "loan_documents_cleansed",
-    "loan_master_data_cleansed",
-    "payment_history_cleansed",
-)
+from .incremental import MODEL_ORDER, run_model
 
 MODEL_NAMES = {
     "borrowers_data_cleansed": "borrowers_cleansed",
@@ -67,9 +60,9 @@ def run(spark: SparkSession, bucket: str, warehouse: str, field_mappings: DataFr
     counts.append(("partner_loans_conformed", conformed.read().count()))
 
     written = {}
-    for t in FLOW_ORDER:
+    for t in MODEL_ORDER:
         collateral = written["collateral_details_cleansed"].read() if t == "loan_master_data_cleansed" else None
-        written[t] = TableFolder(spark, f"{wh}/{t}").overwrite(models.build(raw, t, collateral))
+        written[t] = run_model(spark, TableFolder(spark, f"{wh}/{t}"), raw, t, collateral)
         counts.append((t, written[t].read().count()))
 
     tests = checks.summary_rows(reduce(DataFrame.unionByName, [

@@ -17,6 +17,10 @@ from ..sources import ingest
 from ..sources.tables import RAW_TABLES, read_table, read_tables, text_columns
 
 
+# File names sent to every task at most.
+FEW_FILES = 100_000
+
+
 def manifest(listing: DataFrame, prefix: str = "") -> DataFrame:
     """Objects under ``prefix`` (case-sensitive) that a load would consider: non-empty and
     with no path segment starting with '_' or '.'. Non-CSV objects are listed too."""
@@ -71,41 +75,47 @@ def raw_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def file_fingerprints(df: DataFrame) -> DataFrame:
-    """Per ``source_file``: row count, distinct rows and two order-free content hashes.
+    """Per ``source_file``: row count and two order-free content hashes.
 
     Files with equal content have equal fingerprints; equal fingerprints are then checked
     row by row, so a hash collision can never merge different files.
     """
     cols = text_columns(df)
-    per_row = df.groupBy(*cols, "source_file").agg(F.count(F.lit(1)).alias("n"))
     # Spark's hashes pass over NULLs, so which values are NULL is hashed as well.
     told = [*cols, *(F.col(f"`{c}`").isNull() for c in cols)]
     h1 = F.hash(*told).cast("bigint")
     h2 = F.pmod(F.xxhash64(*told), F.lit(2147483647)).cast("bigint")
-    return per_row.groupBy("source_file").agg(
-        F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),
-        F.sum(h1 * F.col("n")).alias("h1"), F.sum(h2 * F.col("n")).alias("h2"))
+    return df.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"), F.sum(h1).alias("h1"), F.sum(h2).alias("h2"))
 
 
 def redelivered(df: DataFrame, landing: DataFrame) -> DataFrame:
-    """Files whose bag of records equals an earlier file's, with that original file."""
+    """Files whose bag of records equals an earlier file's, with that original file.
+
+    Only the rows of files with a twin by fingerprint are compared, and while those files are
+    few, no other row is shuffled.
+    """
     cols = text_columns(df)
     fp = file_fingerprints(df).join(
         landing.select(F.col("file_key").alias("source_file"), "modified_at"), "source_file", "left")
-    fp_key = ["rows", "distinct_rows", "h1", "h2"]
+    fp_key = ["rows", "h1", "h2"]
     w = Window.partitionBy(*fp_key).orderBy(F.col("modified_at").asc_nulls_last(), F.col("source_file"))
     # Candidate groups hold files of equal fingerprint; they are few and small.
     grouped = fp.withColumn("original_key", F.first("source_file").over(w)).where(
-        F.col("source_file") != F.col("original_key"))
+        F.col("source_file") != F.col("original_key")).select("source_file", "original_key", "rows")
+    spark = df.sparkSession
+    grouped = TableFolder(spark, fresh_dir(spark, "same-fingerprint")).overwrite(grouped).read()
+    compared = grouped.select("source_file").union(grouped.select("original_key")).distinct()
+    if grouped.count() <= FEW_FILES:
+        compared = F.broadcast(compared)
     # Exact check: every distinct row of the copy occurs equally often in the original.
-    per_row = df.groupBy(*cols, "source_file").agg(F.count(F.lit(1)).alias("n"))
-    copy_rows = per_row.join(grouped.select("source_file", "original_key", "distinct_rows"), "source_file")
+    per_row = df.join(compared, "source_file", "left_semi").groupBy(*cols, "source_file").agg(F.count(F.lit(1)).alias("n"))
+    copy_rows = per_row.join(grouped.select("source_file", "original_key"), "source_file")
     orig_rows = per_row.select(*[F.col(f"`{c}`").alias(f"o_{c}") for c in cols],
                                F.col("source_file").alias("original_key"), F.col("n").alias("o_n"))
     cond = [copy_rows["original_key"] == orig_rows["original_key"], copy_rows["n"] == orig_rows["o_n"]]
     cond += [copy_rows[f"`{c}`"].eqNullSafe(orig_rows[f"o_{c}"]) for c in cols]
-    matched = copy_rows.join(orig_rows, cond, "inner").groupBy(
-        copy_rows["source_file"], copy_rows["distinct_rows"]).agg(F.count(F.lit(1)).alias("matched"))
+    matched = copy_rows.join(orig_rows, cond, "left").groupBy(copy_rows["source_file"]).agg(
+        F.count(F.lit(1)).alias("distinct_rows"), F.count("o_n").alias("matched"))
     same = matched.where(F.col("matched") == F.col("distinct_rows")).select("source_file")
     return grouped.join(same, "source_file", "left_semi").select(
         F.col("source_file").alias("file_key"), "original_key", "rows")

@@ -173,7 +173,10 @@ def plan(raw: dict[str, DataFrame], target: str, collateral_model: DataFrame | N
 
 def _formed(raw, target, collateral_model=None) -> DataFrame:
     driving, mult, how = plan(raw, target, collateral_model)
-    return multiply_inner(driving, mult) if how == "inner" else multiply_left(driving, mult)
+    if how == "inner":
+        return multiply_inner(driving, mult)
+    # A loan has few master rows, but each is repeated as often as the loan has payments.
+    return multiply_left(driving, mult, spread=target == "loan_master_data_cleansed")
 
 
 def payments(raw: dict[str, DataFrame], fan_out: bool = True) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 
 from lendlake.plans import flow, models
+from lendlake.plans.incremental import MODEL_ORDER
+from lendlake.operators.materialize import TableFolder
 from lendlake.sources import ingest
 from lendlake.sources.tables import read_table
 
@@ -43,9 +45,19 @@ def test_flow_counts_match_models(spark, small, tmp_path):
            ["loan_master_data", "borrowers_data", "co_borrowers_data", "collateral_details", "delinquency_status",
             "payment_history", "loan_documents", "partner_loan_tape"]}
     assert counts["payment_history"] == 3 and counts["partner_loans_conformed"] == 1
-    for target in flow.FLOW_ORDER:
+    for target in MODEL_ORDER:
         assert counts[target] == models.build(raw, target).count(), target
     # Payments of loan 7: 2 master rows x 1 borrower x 1 co-borrower x 1 asset x 1 report, twice.
     assert counts["payment_history_cleansed"] == 4
     tests = {(r.model, r.test): r.failures for r in result.tests.collect()}
     assert tests[("payments_cleansed", "unique")] == 1 and tests[("delinquency_cleansed", "not_null")] == 0
+
+    # A scheduled run without new files leaves every table's rows as they are.
+    state = lambda: {t: sorted(map(str, TableFolder(spark, f"{wh}/{t}").read().collect())) for t in MODEL_ORDER}
+    before = state()
+    again = flow.run(spark, bucket, wh, read_table(spark, small, "field_mappings"), read_table(spark, small, "cleansed_definitions"))
+    assert {r.table_name: r.rows for r in again.tables.collect()} == counts and state() == before
+    with open(os.path.join(bucket, "payment_history.2.csv"), "w", encoding="utf-8") as f:
+        f.write("loan_id,payment_date,payment_amount\n7,2025-02-28,11.00\n")
+    later = flow.run(spark, bucket, wh, read_table(spark, small, "field_mappings"), read_table(spark, small, "cleansed_definitions"))
+    assert {r.table_name: r.rows for r in later.tables.collect()}["payment_history_cleansed"] == 6

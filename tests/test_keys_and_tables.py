@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from lendlake.operators import checks
 from lendlake.operators import keys as K
 from lendlake.operators.materialize import TableFolder
@@ -87,3 +89,5 @@ def test_rows_repeat_beyond_one_chunk(spark):
 
     df = spark.createDataFrame([(1, 25_001), (2, 0), (3, 1), (4, 10_000)], "k int, n bigint")
     assert {r.k: r["count"] for r in fanout.repeat_rows(df, "n").groupBy("k").count().collect()} == {1: 25_001, 3: 1, 4: 10_000}
+    tasks = fanout.repeat_rows(df.where("k = 1"), "n", spread=True).groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 1 and sum(r["count"] for r in tasks) == 25_001

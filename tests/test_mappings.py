@@ -79,3 +79,16 @@ def test_schema_mapping_json(spark):
     assert row.pair_count == 3 and sorted(p["source"] for p in parsed) == ["A", "A", "B"]
     assert (row.raw_table, row.internal_table) == ("raw", "clean")
     assert [p for p in parsed if p["source"] == "B"] == [{"source": "B", "target": None}]
+
+
+def test_conform_from_two_raw_tables(spark, small):
+    # Made-up borrowers: one with a co-borrower whose id differs in case, one without any.
+    uid = "aaaaaaaa-0000-4000-8000-00000000000"
+    b = spark.createDataFrame([(uid + "1", uid + "9", "007", "Ann", "f1"), (uid + "2", "", "8", "Bo", "f1")],
+                              "borrower_id string, co_borrower_id string, loan_id string, first_name string, source_file string")
+    co = spark.createDataFrame([(uid.upper() + "9", "7", "Cy", "Spouse"), ("", "8", "Di", "Friend")],
+                               "co_borrower_id string, loan_id string, first_name string, relationship_to_borrower string")
+    raw = M.join_raw(b, (co, ["co_borrower_id", "loan_id"]))
+    defs = [("t_clean", 1, "loan_id", "Int32"), ("t_clean", 2, "first_name", "String"), ("t_clean", 3, "relationship_to_borrower", "String")]
+    _, out = _conform(spark, raw, [("first_name", "first_name")], defs)
+    assert sorted(tuple(r) for r in out.collect()) == [(7, "Ann", "Spouse"), (8, "Bo", None)]

@@ -7,32 +7,47 @@ seeing the previous state until a new one is complete, and a failed or interrupt
 leaves nothing behind that readers would pick up. Earlier folders are kept; the current
 state is the newest base plus the appends after it.
 
-Merging by key (``replace``) reads the current state, removes rows whose key the batch
-has, adds the batch and writes the result as a new base. The batch is written first, so
-it is computed once and its lineage is cut before the merge reads it twice.
+A table with a ``key`` is dealt to buckets by a hash of it. A merge then reads and writes
+only the buckets that hold a key of the batch; for each of them, its new folder takes the
+place of all earlier ones. Without a key, a merge writes the whole table as a new base.
+
+Merging by key (``replace``) removes rows whose key the batch has and adds the batch. The
+batch is written first, so it is computed once and its lineage is cut before the merge
+reads it twice.
 """
 
 from __future__ import annotations
 
+import json
 import re
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..sources import fs
 from . import keys as key_ops
 
-_WRITE = re.compile(r"^(base|append)-(\d{6,})$")
+_WRITE = re.compile(r"^(base|append|merge)-(\d{6,})$")
+_BUCKET = "_bucket"
 
 
 class TableFolder:
     """A Parquet table kept as a sequence of committed writes under ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str, merge_schema: bool = False):
+    def __init__(self, spark: SparkSession, path: str, merge_schema: bool = False, key: str | None = None, buckets: int = 16):
         """``merge_schema``: writes may differ in columns (raw landing tables, where a later
-        file template adds one); readers then merge the writes' schemas by name."""
+        file template adds one); readers then merge the writes' schemas by name.
+
+        ``key`` and ``buckets`` say how ``overwrite`` lays a table out. The layout is stored
+        with the table, so later appends, merges and readers follow it without being told.
+        Choose ``buckets`` so that one holds a few gigabytes."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.merge_schema = merge_schema
+        self.key = key
+        self.buckets = buckets
 
     def _writes(self, committed: bool = True) -> list[tuple[int, str]]:
         found = []
@@ -52,10 +67,36 @@ class TableFolder:
     def exists(self) -> bool:
         return bool(self.current_folders())
 
+    def _layout(self) -> dict | None:
+        """Key, number of buckets and schema of a bucketed table."""
+        folders = self.current_folders()
+        if not folders or not fs.exists(self.spark, f"{folders[0]}.layout"):
+            return None
+        return json.loads(fs.first_line(self.spark, f"{folders[0]}.layout"))
+
+    def bucket_folders(self) -> dict[int, list[str]]:
+        """The folders with the current rows of each bucket that has any."""
+        held: dict[int, list[str]] = {}
+        for folder in self.current_folders():
+            merged = folder.rpartition("/")[2].startswith("merge-")
+            for name, _ in fs.list_dir(self.spark, folder):
+                if name.startswith(f"{_BUCKET}="):
+                    b = int(name.partition("=")[2])
+                    held[b] = ([] if merged else held.get(b, [])) + [f"{folder}/{name}"]
+        return held
+
+    def _read_buckets(self, layout: dict, wanted: Iterable[int] | None = None) -> DataFrame:
+        held = self.bucket_folders()
+        paths = [p for b in (held if wanted is None else wanted) for p in held.get(b, [])]
+        schema = T.StructType.fromJson(layout["schema"])
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
     def read(self) -> DataFrame:
         folders = self.current_folders()
         if not folders:
             raise FileNotFoundError(f"no committed table at {self.path}")
+        if layout := self._layout():
+            return self._read_buckets(layout)
         reader = self.spark.read
         if self.merge_schema and len(folders) > 1:
             reader = reader.option("mergeSchema", "true")
@@ -67,28 +108,65 @@ class TableFolder:
         n = (writes[-1][0] + 1) if writes else 1
         return f"{self.path}/{kind}-{n:06d}"
 
+    def _write(self, df: DataFrame, folder: str, layout: dict | None) -> None:
+        if layout is None:
+            df.write.mode("errorifexists").parquet(folder)
+            return
+        own = df.select(*(F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in T.StructType.fromJson(layout["schema"])))
+        # Rebalancing gathers a bucket's rows into few files and still splits a large bucket.
+        dealt = own.withColumn(_BUCKET, _bucket(layout)).hint("rebalance", _BUCKET)
+        dealt.write.mode("errorifexists").partitionBy(_BUCKET).parquet(folder)
+
     def overwrite(self, df: DataFrame) -> "TableFolder":
         """Replace the table's contents with ``df`` (which may read the table itself)."""
-        df.write.mode("errorifexists").parquet(self._next("base"))
+        folder, layout = self._next("base"), None
+        if self.key is not None:
+            layout = {"key": self.key, "buckets": self.buckets, "schema": df.schema.jsonValue()}
+            fs.write_text(self.spark, f"{folder}.layout", json.dumps(layout))
+        self._write(df, folder, layout)
         return self
 
     def append(self, df: DataFrame) -> "TableFolder":
         """Add the rows of ``df``; the first write creates the table."""
         if not self.exists():
             return self.overwrite(df)
-        df.write.mode("errorifexists").parquet(self._next("append"))
+        self._write(df, self._next("append"), self._layout())
+        return self
+
+    def merge(self, batch: DataFrame, change: Callable[[DataFrame], DataFrame]) -> "TableFolder":
+        """Write what ``change`` makes of the table's rows, given those of all buckets that hold
+        a key of ``batch``.
+
+        ``change`` must leave rows of other keys as they are, and at least one row for every key
+        of ``batch``. An empty batch changes nothing.
+        """
+        layout = self._layout()
+        if layout is None:
+            return self.overwrite(change(self.read()))
+        touched = [r[0] for r in batch.select(_bucket(layout)).distinct().collect()]
+        if touched:
+            self._write(change(self._read_buckets(layout, touched)), self._next("merge"), layout)
         return self
 
     def replace(self, batch: DataFrame, keys: list[str] | str, staging: str) -> "TableFolder":
         """Remove rows whose key the batch has, then insert every batch row.
 
-        ``staging`` is a new folder for the batch, so it is computed once.
+        ``staging`` is a new folder for the batch, so it is computed once. A bucketed table's
+        own key has to be one of ``keys``.
         """
         batch.write.mode("errorifexists").parquet(staging)
-        staged = self.spark.read.parquet(staging)
+        staged = self.spark.read.schema(batch.schema).parquet(staging)
         if not self.exists():
             return self.overwrite(staged)
-        return self.overwrite(key_ops.replace_by_key(self.read(), staged, keys))
+        layout = self._layout()
+        if layout and layout["key"] not in ([keys] if isinstance(keys, str) else keys):
+            raise ValueError(f"{self.path} is bucketed by {layout['key']}, which is not among the keys {keys}")
+        return self.merge(staged, lambda current: key_ops.replace_by_key(current, staged, keys))
+
+
+def _bucket(layout: dict) -> Column:
+    """A row's bucket. Keys are hashed as text, so that an int finds an equal bigint."""
+    return F.pmod(F.xxhash64(F.col(layout["key"]).cast("string")), F.lit(layout["buckets"])).cast("int")
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

@@ -8,8 +8,9 @@
 4. run the not-null and unique data tests on the written models and store their results.
 
 Targets keep their names under the warehouse folder, so the flow can run on a schedule: it
-loads only new files, and a run without any changes no table's rows. Each step writes its tables before the next starts, so a failing step stops the run and
-leaves the tables of earlier steps intact.
+loads only new files, and a run without any changes no table's rows. Each step writes its
+tables before the next starts, so a failing step stops the run and leaves the tables of
+earlier steps intact.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from ..operators import checks
 from ..operators import mappings as M
 from ..operators.materialize import TableFolder
 from ..sources import ingest
-from .incremental import MODEL_ORDER, run_model
+from .incremental import MODEL_ORDER, model_target, run_model
 
 MODEL_NAMES = {
     "borrowers_data_cleansed": "borrowers_cleansed",
@@ -62,7 +63,7 @@ def run(spark: SparkSession, bucket: str, warehouse: str, field_mappings: DataFr
     written = {}
     for t in MODEL_ORDER:
         collateral = written["collateral_details_cleansed"].read() if t == "loan_master_data_cleansed" else None
-        written[t] = run_model(spark, TableFolder(spark, f"{wh}/{t}"), raw, t, collateral)
+        written[t] = run_model(spark, model_target(spark, f"{wh}/{t}", t), raw, t, collateral)
         counts.append((t, written[t].read().count()))
 
     tests = checks.summary_rows(reduce(DataFrame.unionByName, [

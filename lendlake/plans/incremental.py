@@ -95,6 +95,12 @@ def landing_days(spark: SparkSession, landing: DataFrame, raw: dict[str, DataFra
     return [r["d"] for r in days]
 
 
+def model_target(spark: SparkSession, path: str, model: str) -> TableFolder:
+    """A model's target table; one whose rows are replaced by key is bucketed by loan."""
+    replaces = STRATEGIES[model][0] in ("replace", "refresh_existing")
+    return TableFolder(spark, path, key="loan_id" if replaces else None)
+
+
 def run_model(
     spark: SparkSession,
     target: TableFolder,
@@ -131,7 +137,7 @@ def two_runs(spark: SparkSession, root: str, model: str, T: dt.datetime | None =
     T = T or split_time(landing)
     before = rows_from(raw, files_landed(landing, before=T))
     work = fresh_dir(spark, model)
-    target = TableFolder(spark, f"{work}/{model}")
+    target = model_target(spark, f"{work}/{model}", model)
     if model == "loan_master_data_cleansed":
         collateral = TableFolder(spark, f"{work}/collateral_details_cleansed")
         run_model(spark, collateral, before, "collateral_details_cleansed")
@@ -229,7 +235,7 @@ def replace_by_key(spark: SparkSession, root: str, T: dt.datetime | None = None)
     landing = read_table(spark, root, "landing_files")
     T = T or split_time(landing)
     early, batch = _split(df, landing, T)
-    target = TableFolder(spark, fresh_dir(spark, "payment_history_merged"))
+    target = TableFolder(spark, fresh_dir(spark, "payment_history_merged"), key="loan_id")
     target.overwrite(early)
     target.replace(batch, ["loan_id"], f"{target.path}-staging")
     return target.read()
@@ -243,7 +249,7 @@ def replay(spark: SparkSession, root: str, models_to_run=MODEL_ORDER) -> dict[st
     """Run the given models once per landing day, in order, over the files landed by then."""
     raw, landing = _inputs(spark, root)
     work = fresh_dir(spark, "replay")
-    targets = {m: TableFolder(spark, f"{work}/{m}") for m in models_to_run}
+    targets = {m: model_target(spark, f"{work}/{m}", m) for m in models_to_run}
     for day in landing_days(spark, landing, raw):
         upto = rows_landed_on_or_before(spark, raw, landing, day)
         for m in models_to_run:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from lendlake.operators import checks
@@ -69,6 +70,30 @@ def test_table_folder_writes_are_committed_units(spark):
     assert [tuple(r) for r in t.read().collect()] == [(2, "b")]
 
 
+def test_merge_writes_only_buckets_of_the_batch(spark):
+    path = fresh_dir(spark, "bucketed")
+    t = TableFolder(spark, path, key="k", buckets=8)
+    t.overwrite(spark.createDataFrame([], "k int, v string"))
+    assert t.read().collect() == [] and t.read().columns == ["k", "v"]
+    t.append(spark.createDataFrame([(i, "old") for i in range(50)] + [(None, "old")], "k int, v string"))
+    before = t.bucket_folders()
+    # Opened without saying how it is laid out, as by another job; keys of another width meet.
+    again = TableFolder(spark, path)
+    again.replace(spark.createDataFrame([(7, "new"), (7, "new")], "k bigint, v string"), ["k"], f"{path}-a")
+    after = t.bucket_folders()
+    assert sum(before[b] != after[b] for b in before) == 1
+    again.append(spark.createDataFrame([(7, "later")], "k int, v string"))
+    want = [(i, "old") for i in range(50) if i != 7] + [(None, "old"), (7, "new"), (7, "new"), (7, "later")]
+    assert sorted(map(tuple, t.read().collect()), key=str) == sorted(want, key=str)
+    t.replace(spark.createDataFrame([(None, "new")], "k int, v string"), ["k"], f"{path}-b")
+    assert [r.v for r in t.read().where("k is null").collect()] == ["new"]
+    held = t.bucket_folders()
+    t.replace(spark.createDataFrame([], "k int, v string"), ["k"], f"{path}-c")
+    assert t.bucket_folders() == held
+    with pytest.raises(ValueError):
+        t.replace(spark.createDataFrame([(1, "old")], "k int, v string"), ["v"], f"{path}-d")
+
+
 def test_table_then_filtered_view_with_data_tests(spark):
     """A model built from literal rows (1 and NULL) is written as a table; a second model
     reads it, keeps id = 1 and is published as a view; the data tests then behave as

@@ -3,7 +3,7 @@
 Texts become TF-IDF vectors of hashed letter trigrams, scaled to length 1. For every
 language, spherical k-means finds a few centroids, so a language may hold unlike kinds of
 text. A text gets the language of the centroid with the largest cosine, and is rejected
-where even that centroid lies further away than the texts it was learnt from ever did.
+where even that centroid lies much further away than from the texts of its language.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ BINS = 4096
 UNKNOWN = "und"
 # Texts with fewer trigrams than this say too little to be rejected by their distance.
 LEAST_GRAMS = 40
+# The share of learning texts, such as lists and codes, whose distance says nothing about a language.
+ODD = 0.01
 
 
 @dataclass(frozen=True)
@@ -32,7 +34,7 @@ class LanguageModel:
     languages: list[str]  # one for each centroid
     centroids: np.ndarray  # centroids x BINS, rows of length 1
     idf: np.ndarray
-    floor: np.ndarray  # smallest cosine met in learning each centroid's language
+    floor: np.ndarray  # cosine that all but the oddest texts of each centroid's language reach
 
 
 def trigram_counts(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
@@ -64,7 +66,7 @@ def unit(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
 
 
 def _cluster(vectors: np.ndarray, k: int, steps: int = 10) -> tuple[np.ndarray, np.ndarray]:
-    """Centroids by spherical k-means, begun at texts far apart; smallest cosine of each."""
+    """Centroids by spherical k-means, begun at texts far apart; cosine of each text to its nearest."""
     chosen = [0]
     nearest = vectors @ vectors[0]
     while len(chosen) < min(k, len(vectors)):
@@ -75,10 +77,7 @@ def _cluster(vectors: np.ndarray, k: int, steps: int = 10) -> tuple[np.ndarray,
         owner = np.argmax(vectors @ centroids.T, axis=1)
         sums = np.stack([vectors[owner == c].sum(axis=0) if (owner == c).any() else centroids[c] for c in range(len(centroids))])
         centroids = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12)
-    cosines = vectors @ centroids.T
-    owner = np.argmax(cosines, axis=1)
-    best = cosines.max(axis=1)
-    return centroids, np.array([best[owner == c].min() if (owner == c).any() else 1.0 for c in range(len(centroids))])
+    return centroids, (vectors @ centroids.T).max(axis=1)
 
 
 def fit(labelled: DataFrame, text: str, language: str, *, texts_per_language: int = 800,
@@ -119,23 +118,24 @@ def fit(labelled: DataFrame, text: str, language: str, *, texts_per_language: in
 
     def centroids(group: pd.DataFrame) -> pd.DataFrame:
         ordered = group["counts"].sort_values()
-        vectors = unit(np.stack([np.frombuffer(c, np.uint16) for c in ordered]).astype(np.float32), idf)
-        found, floor = _cluster(vectors, centroids_per_language)
-        return pd.DataFrame({"lang": group["lang"].iloc[0], "centroid": [c.astype(np.float32).tobytes() for c in found], "floor": floor})
+        counts = np.stack([np.frombuffer(c, np.uint16) for c in ordered]).astype(np.float32)
+        found, cosines = _cluster(unit(counts, idf), centroids_per_language)
+        long = counts.sum(axis=1) >= LEAST_GRAMS
+        return pd.DataFrame({"lang": group["lang"].iloc[0], "centroid": [c.astype(np.float32).tobytes() for c in found],
+                             "floor": float(np.quantile(cosines[long if long.any() else slice(None)], ODD))})
 
     found = sample.groupBy("lang").applyInPandas(centroids, "lang string, centroid binary, floor double").orderBy("lang", "centroid").collect()
-    floor = {r.lang: min(f.floor for f in found if f.lang == r.lang) for r in found}
     return LanguageModel([r.lang for r in found], np.stack([np.frombuffer(r.centroid, np.float32) for r in found]), idf,
-                         np.array([floor[r.lang] for r in found]))
+                         np.array([r.floor for r in found]))
 
 
-def identify(docs: DataFrame, model: LanguageModel, id_col: str, text: str, *, slack: float = 0.2) -> DataFrame:
+def identify(docs: DataFrame, model: LanguageModel, id_col: str, text: str, *, slack: float = 0.5) -> DataFrame:
     """Language, cosine and rejection of every whole text; other columns are kept.
 
     Adds ``lang_pred``, ``score`` (cosine, 0 to 1) and ``rejected``, replacing columns of
     these names. A NULL text, or one without any letter, is ``und`` with score 0 and rejected.
     Any other text gets its nearest language, and is rejected when its cosine is below
-    ``slack`` times the smallest that the language had in learning (short texts never are). Of
+    ``slack`` times what nearly all longer texts of the language had in learning (short texts never are). Of
     equally near languages the first by name wins. ``id_col`` may be NULL or repeated.
     """
     schema = "lang_pred string, score double, rejected boolean"

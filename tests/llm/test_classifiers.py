@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 from lendlake.llm import language, toxicity
-from lendlake.llm.common import hashed_words
+from lendlake.llm.common import hashed_words, held_out
 
 # Made-up texts: words drawn from a few common ones.
 WORDS = {
@@ -42,6 +42,14 @@ def test_language_of_documents_left_out_of_learning(spark, small):
     assert sum(r.lang == r.lang_pred for r in got) >= 0.95 * len(got)
 
 
+def test_texts_of_an_unknown_language_are_rejected(spark, small):
+    docs = spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "text", "lang")
+    model = language.learn_from_documents(docs.where("lang != 'en'"))
+    got = language.identify(docs.where(held_out(docs.doc_id)), model, "doc_id", "text").collect()
+    unknown = [r.rejected for r in got if r.lang == "en"]
+    assert sum(unknown) > 0.8 * len(unknown) and not any(r.rejected for r in got if r.lang != "en")
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string, toxic int")
     model = language.fit(empty, "text", "lang")

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +26,15 @@ BLOCKS = 64  # groups of indexed parts that share one bound per term
 SHINGLE = 5
 K1, B = 1.2, 0.75
 SHARD_CHARS = 4_000_000
+# Scripts written without spaces between words.
+UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+
+
+def item_words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """``hashed_words``, with every letter of an unspaced script as a word of its own."""
+    if pc.any(pc.match_substring_regex(texts, UNSPACED)).as_py():
+        texts = pc.replace_substring_regex(texts.cast(pa.large_string()), UNSPACED, r" \1 ")
+    return hashed_words(texts)
 
 
 def shingles(words: np.ndarray, width: int) -> np.ndarray:
@@ -44,7 +54,7 @@ def split_answer(text: str) -> tuple[str, str]:
 @dataclass(frozen=True)
 class Index:
     items: list[int]
-    sides: list[list[tuple[int, np.ndarray]]]  # question and answer: run length (5, or all words of a shorter side), runs
+    sides: list[list[tuple[int, np.ndarray]]]  # question and answer, or the whole of an item with a very short side: run length (5, or all words of a shorter item), runs
     part_item: np.ndarray
     terms: np.ndarray  # sorted word hashes
     block_bound: np.ndarray  # largest weight of each term within each block of parts
@@ -54,7 +64,7 @@ class Index:
 
 
 def build(items: list[tuple[int, str]]) -> Index:
-    hashed = lambda texts: [w[a:b] for _, lim, w in hashed_words(pa.array(texts, pa.string())) for a, b in zip(lim, lim[1:])]
+    hashed = lambda texts: [w[a:b] for _, lim, w in item_words(pa.array(texts, pa.string())) for a, b in zip(lim, lim[1:])]
     whole = hashed([t for _, t in items])
     pieces = [(i, w[k: k + PART]) for i, w in enumerate(whole) for k in range(0, len(w), PART)]
     lengths = np.array([len(w) for _, w in pieces])
@@ -69,7 +79,9 @@ def build(items: list[tuple[int, str]]) -> Index:
     starts = np.searchsorted(at[order], np.arange(len(terms) + 1))
     block_bound = np.zeros((len(terms), BLOCKS), np.float32)
     np.maximum.at(block_bound, (at, part * BLOCKS // max(1, len(pieces))), w)
-    split = [[w for w in hashed(list(split_answer(t))) if len(w)] for _, t in items]
+    split = [hashed(list(split_answer(t))) for _, t in items]
+    # A side too short for one run would decide alone, so such an item is compared as one.
+    split = [pair if min(map(len, pair)) >= SHINGLE else [w] for pair, w in zip(split, whole)]
     sides = [[(min(SHINGLE, len(w)), shingles(w, min(SHINGLE, len(w)))) for w in pair] for pair in split]
     return Index([i for i, _ in items], sides,
                  np.array([i for i, _ in pieces], int), terms, block_bound, starts, part[order], w[order])
@@ -118,11 +130,12 @@ def find(docs: DataFrame, id_col: str, text: str, items: DataFrame, item_id: str
     question's and the answer's five-word runs found in the text.
 
     A text holds an item if it has ``overlap`` of all its runs and at least half of those of
-    each side. NULL and empty texts or items never match; ids may be NULL or repeated, other
+    each side. Where a side has fewer than five words, the item counts as a question without
+    an answer. NULL and empty texts or items never match; ids may be NULL or repeated, other
     columns are dropped. Items are indexed in shards of about ``SHARD_CHARS`` characters, so
     what every task holds is bounded; each further shard costs one more pass over the texts.
     """
-    known = items.select(F.col(item_id).cast("long").alias("item"), F.col(item_text).alias("text")).where(F.col(item_text).rlike(r"\w"))
+    known = items.select(F.col(item_id).cast("long").alias("item"), F.col(item_text).alias("text")).where(F.col(item_text).rlike(r"[\p{L}\p{N}]"))
     chars = known.agg(F.sum(F.length("text"))).first()[0] or 0
     shards = -(-chars // SHARD_CHARS)
     id_type = docs.select(id_col).schema[0].dataType.simpleString()
@@ -133,7 +146,7 @@ def find(docs: DataFrame, id_col: str, text: str, items: DataFrame, item_id: str
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 rows, found = [], []
-                for first, limits, words in hashed_words(batch["text"]):
+                for first, limits, words in item_words(batch["text"]):
                     near: dict[int, set[int]] = {}
                     for row, parts in passages(index, limits, words, retrieve_at):
                         near.setdefault(row, set()).update(index.part_item[parts].tolist())

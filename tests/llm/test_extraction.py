@@ -100,3 +100,16 @@ def test_items_are_found_whole_and_others_left_alone(spark):
 @pytest.mark.parametrize("text,parts", [("Q one? Answer.", ("Q one? ", "Answer.")), ("Only one.", ("Only one.", "")), ("", ("", ""))])
 def test_answer_is_the_last_sentence(text, parts):
     assert contamination.split_answer(text) == parts
+
+
+def test_items_in_any_script_and_with_short_last_sentences_are_found(spark):
+    # Made-up items; the first text of each pair holds the item, the other only its beginning.
+    items = ["Сколько весит полный кувшин воды после дождливого утра в горах", "Πόσο ζυγίζει μια γεμάτη κανάτα νερό μετά από ένα βροχερό πρωινό",
+             "كم يزن إبريق مليء بالماء بعد صباح ممطر في الجبال البعيدة", "下雨的早晨之后装满水的水壶有多重？请用公斤回答。",
+             " ".join(f"word{i}" for i in range(40)) + "? About two."]
+    around = [("до ", " после"), ("πριν ", " μετά"), ("قبل ", " بعد"), ("他问道", "然后走了"), ("before ", " after")]
+    held = [a + t.removesuffix(" About two.") + b for t, (a, b) in zip(items, around)]
+    texts = [*enumerate(held), *((10 + i, t[: len(t) // 2]) for i, t in enumerate(held))]
+    got = contamination.find(spark.createDataFrame(texts, "doc_id long, text string"), "doc_id", "text",
+                             spark.createDataFrame([*enumerate(items)], "item_id long, text string"), "item_id", "text").collect()
+    assert sorted((r.doc_id, r.item) for r in got) == [(i, i) for i in range(5)]

@@ -1,15 +1,18 @@
 """License notices in texts, by conditional compression against known wordings.
 
-Blocks around words that notices use are compressed alone and with each template as the
+Paragraphs around words that notices use are compressed alone and with each template as the
 dictionary. The template that shrinks a block the most is its likeliest source; comparing the
-two word by word then confirms it and tells how they differ.
+two word by word then confirms it and tells how they differ. What lies before and after a
+confirmed notice is searched again, until nothing more is found.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from itertools import accumulate
 
 import pyarrow as pa
 import zstandard
@@ -37,8 +40,11 @@ TEMPLATES = {
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
 }
-TRIGGER = re.compile(r"licen[cs]ed?\b|permission|redistribut|public domain|free software", re.IGNORECASE)
+TRIGGER = re.compile(r"licen[cs]ed?\b|permission|redistribut|public\W{1,20}domain|free\W{1,20}software", re.IGNORECASE)
 WORD = re.compile(r"\w+(?:[.-]\w+)*")
+# A line without any word ends a paragraph; a single line break, with the marks of a comment, does not.
+PARAGRAPH = re.compile(r"\n[^\w\n]*(?=\n)")
+LINE = re.compile(r"\s*\n[\s#*/;%>|-]*")
 MATCH = "license string, start long, end long, gain double, coverage double, missing array<string>, extra array<string>"
 
 
@@ -55,9 +61,32 @@ class Matcher:
                 pack = zstandard.ZstdCompressor(level=3, dict_data=raw, write_content_size=False, write_dict_id=False)
                 self.known.append((license, WORD.findall(wording.lower()), pack))
 
+    def compare(self, wording: list[str], words: list[str], coverage: float) -> dict | None:
+        """The first place where enough of the wording stands close together: its words and differences."""
+        own, width = set(wording), len(wording) + max(2, len(wording) // 4)
+        met = [0, *accumulate(w in own for w in words)]
+        for at in range(len(words)):
+            if words[at] not in own or met[min(at + width, len(words))] - met[at] < coverage * len(wording):
+                continue
+            found = None
+            for _ in range(2):  # the second time from the first word met, so that no end is cut off
+                parts = [p for p in SequenceMatcher(None, wording, words[at: at + width], autojunk=False).get_matching_blocks() if p.size]
+                share = sum(p.size for p in parts) / len(wording)
+                if share < coverage or found and share <= found["coverage"]:
+                    break
+                first, last = at + parts[0].b, at + parts[-1].b + parts[-1].size
+                known = {i for p in parts for i in range(p.a, p.a + p.size)}
+                used = {at + i for p in parts for i in range(p.b, p.b + p.size)}
+                found = {"first": first, "last": last, "coverage": share, "missing": [w for i, w in enumerate(wording) if i not in known],
+                         "extra": [words[i] for i in range(first, last) if i not in used]}
+                at = first
+            if found:
+                return found
+        return None
+
     def best(self, block: str, coverage: float) -> dict | None:
         """The confirmed template whose dictionary saves the most bytes (ties: most words met)."""
-        data = block.lower().encode()
+        data = LINE.sub(" ", block).lower().encode()
         alone = self.size(data)
         ranked = sorted(((alone - len(pack.compress(data)), license, words) for license, words, pack in self.known), key=lambda r: -r[0])
         found, words = None, list(WORD.finditer(block))
@@ -65,29 +94,38 @@ class Matcher:
         for gain, license, wording in ranked:
             if gain <= 0 or found and gain < found["gain"] * alone:
                 break
-            parts = [p for p in SequenceMatcher(None, wording, lowered, autojunk=False).get_matching_blocks() if p.size]
-            share = sum(p.size for p in parts) / len(wording)
-            if share < coverage or found and share <= found["coverage"]:
-                continue
-            first, last = parts[0].b, parts[-1].b + parts[-1].size
-            met = {i for p in parts for i in range(p.a, p.a + p.size)}
-            used = {i for p in parts for i in range(p.b, p.b + p.size)}
-            found = {"license": license, "start": words[first].start(), "end": words[last - 1].end(), "gain": gain / alone, "coverage": share,
-                     "missing": [w for i, w in enumerate(wording) if i not in met], "extra": [lowered[i] for i in range(first, last) if i not in used]}
+            match = self.compare(wording, lowered, coverage)
+            if match and (not found or match["coverage"] > found["coverage"]):
+                start, end = words[match.pop("first")].start(), words[match.pop("last") - 1].end()
+                found = {"license": license, "start": start, "end": end, "gain": gain / alone, **match}
         return found
 
-
-def blocks(text: str, reach: int = 600) -> Iterator[tuple[int, str]]:
-    """Lines holding a trigger word, each with its place; of a very long line, the part up to
-    ``reach`` characters around every trigger."""
-    done = 0
+    def notices(self, text: str, coverage: float) -> list[dict]:
+        """All notices of a text, by place."""
+        found, done = [], 0
+        for start, end in blocks(text):
+            rest = [(max(start, done), end)]
+            while rest:
+                start, end = rest.pop()
+                if TRIGGER.search(text, start, end) and (m := self.best(text[start:end], coverage)):
+                    m |= {"start": m["start"] + start, "end": m["end"] + start}
+                    rest += [(start, m["start"]), (m["end"], end)]
+                    found.append(m)
+                    done = max(done, m["end"])
+        return sorted(found, key=lambda m: m["start"])
+
+
+def blocks(text: str, reach: int = 600) -> Iterator[tuple[int, int]]:
+    """Places of the paragraphs that hold a trigger word; of a very long one, overlapping parts
+    that hold at least ``reach`` characters on both sides of every trigger."""
+    done, breaks = 0, []
     for hit in TRIGGER.finditer(text):
         if hit.start() < done:
             continue
-        start, end = text.rfind("\n", 0, hit.start()) + 1, text.find("\n", hit.end())
-        start, end = max(start, done, hit.start() - reach), min(len(text) if end < 0 else end, hit.end() + reach)
-        yield start, text[start:end]
-        done = end
+        breaks = breaks or [0, *(m.end() for m in PARAGRAPH.finditer(text)), len(text)]
+        after = min(bisect_right(breaks, hit.start()), len(breaks) - 1)
+        done = min(breaks[after], hit.end() + reach)
+        yield max(breaks[after - 1], hit.start() - reach), min(breaks[after], done + reach)
 
 
 def find(docs: DataFrame, id_col: str, text: str, *, templates: dict[str, list[str]] = TEMPLATES, coverage: float = 0.85) -> DataFrame:
@@ -106,10 +144,9 @@ def find(docs: DataFrame, id_col: str, text: str, *, templates: dict[str, list[s
         for batch in batches:
             rows, found = [], []
             for i, t in enumerate(batch.column(1)):
-                for at, block in blocks(t.as_py() or ""):
-                    if m := matcher.best(block, coverage):
-                        rows.append(i)
-                        found.append(m | {"start": m["start"] + at, "end": m["end"] + at})
+                for m in matcher.notices(t.as_py() or "", coverage):
+                    rows.append(i)
+                    found.append(m)
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows, pa.int64())), *pa.array(found, kind).flatten()],
                                              names=["id", *(f.name for f in kind)])
 

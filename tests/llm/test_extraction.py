@@ -6,6 +6,7 @@ import base64
 import hashlib
 import io
 import re
+import textwrap
 
 import pytest
 from hypothesis import given, settings
@@ -59,6 +60,18 @@ def test_license_notices_are_confirmed_word_by_word(spark):
     assert 6 not in got or got[6].missing == ["2.0"]
 
 
+def test_wrapped_and_neighbouring_license_notices_are_all_found():
+    matcher = licenses.Matcher(licenses.TEMPLATES)
+    named = lambda text: [(m["license"], m["start"]) for m in matcher.notices(text, 0.85)]
+    for license, wording in [(k, w) for k, v in licenses.TEMPLATES.items() for w in v]:
+        for mark in ("", " * ", "# "):
+            text = "Some prose.\n\n" + textwrap.fill(wording, 72, initial_indent=mark, subsequent_indent=mark) + f"\n{mark.rstrip()}\nMore prose."
+            assert named(text) == [(license, 13 + len(mark))], text
+    two = "Licensed under the MIT License. Licensed under the Apache License, Version 2.0."
+    assert named(two) == [("MIT", 0), ("Apache-2.0", 32)]
+    assert [n for n, _ in named("a b " * 5000 + (two + " word" * 100 + " ") * 9)] == ["MIT", "Apache-2.0"] * 9
+
+
 def test_archive_round_trip_with_revisits(spark, tmp_path):
     big = "ü<p>" * 700_000
     rows = [(1, "http://a", "same"), (5, None, "same"), (3, "http://b", "same"), (2, "http://c", None), (4, "http://d", ""), (7, "http://e", big), (8, "http://f", "a\r\n\r\nb")]

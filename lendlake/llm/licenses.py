@@ -41,13 +41,23 @@ TEMPLATES = {
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
 }
 TRIGGER = re.compile(r"licen[cs]ed?\b|permission|redistribut|public\W{1,20}domain|free\W{1,20}software", re.IGNORECASE)
-WORD = re.compile(r"\w+(?:[.-]\w+)*")
+WORD = re.compile(r"\w+(?:\.\w+)*")
 # A line without any word ends a paragraph; a single line break, with the marks of a comment, does not.
 PARAGRAPH = re.compile(r"\n[^\w\n]*(?=\n)")
 LINE = re.compile(r"\s*\n[\s#*/;%>|-]*")
+# Words that tell licenses apart: names, their variants, and versions. Where one of them is missing
+# or added, the text names another license.
+DECIDING = re.compile(r"\d+(\.\d+)*|mit|apache|gnu|[al]?gpl|general|public|lesser|library|affero|mozilla|eclipse|bsd|isc|boost|artistic|academic|zlib"
+                      r"|cc|by|sa|nc|nd|attribution|sharealike|noncommercial|noderiv\w*")
+VERSION = re.compile(r"v?(\d+(?:\.\d+)*?)(?:\.0)*")
 MATCH = "license string, start long, end long, gain double, coverage double, missing array<string>, extra array<string>"
 
 
+def compared(word: str) -> str:
+    """A word in lower case, and a version without its trailing zeros: 3.0 and v3 are 3."""
+    return m[1] if (m := VERSION.fullmatch(word.lower())) else word.lower()
+
+
 class Matcher:
     """Compares blocks with every template wording."""
 
@@ -59,10 +69,11 @@ class Matcher:
             for wording in wordings:
                 raw = zstandard.ZstdCompressionDict(wording.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
                 pack = zstandard.ZstdCompressor(level=3, dict_data=raw, write_content_size=False, write_dict_id=False)
-                self.known.append((license, WORD.findall(wording.lower()), pack))
+                self.known.append((license, [compared(w) for w in WORD.findall(wording)], pack))
 
     def compare(self, wording: list[str], words: list[str], coverage: float) -> dict | None:
-        """The first place where enough of the wording stands close together: its words and differences."""
+        """The first place where enough of the wording stands close together, and nothing names
+        another license: its words and differences."""
         own, width = set(wording), len(wording) + max(2, len(wording) // 4)
         met = [0, *accumulate(w in own for w in words)]
         for at in range(len(words)):
@@ -80,7 +91,7 @@ class Matcher:
                 found = {"first": first, "last": last, "coverage": share, "missing": [w for i, w in enumerate(wording) if i not in known],
                          "extra": [words[i] for i in range(first, last) if i not in used]}
                 at = first
-            if found:
+            if found and not any(DECIDING.fullmatch(w) for w in found["missing"] + found["extra"]):
                 return found
         return None
 
@@ -90,7 +101,7 @@ class Matcher:
         alone = self.size(data)
         ranked = sorted(((alone - len(pack.compress(data)), license, words) for license, words, pack in self.known), key=lambda r: -r[0])
         found, words = None, list(WORD.finditer(block))
-        lowered = [w[0].lower() for w in words]
+        lowered = [compared(w[0]) for w in words]
         for gain, license, wording in ranked:
             if gain <= 0 or found and gain < found["gain"] * alone:
                 break

@@ -72,6 +72,17 @@ def test_wrapped_and_neighbouring_license_notices_are_all_found():
     assert [n for n, _ in named("a b " * 5000 + (two + " word" * 100 + " ") * 9)] == ["MIT", "Apache-2.0"] * 9
 
 
+def test_names_and_versions_of_other_licenses_are_told_apart():
+    matcher = licenses.Matcher(licenses.TEMPLATES)
+    named = lambda text: [m["license"] for m in matcher.notices(text, 0.85)]
+    gpl, long = licenses.TEMPLATES["GPL-3.0"]
+    others = ["Licensed under the Mozilla Public License, Version 2.0.", gpl.replace("version 3", "version 2"), gpl.replace("GNU", "GNU Lesser"),
+              long.replace("version 3", "version 2"), long.replace("GNU", "GNU Affero"), "Licensed under CC BY-NC-SA 4.0.", "Licensed under the Apache License, Version 1.1."]
+    assert [named(t) for t in others] == [[]] * len(others)
+    assert named("\n\n".join([*others, gpl.replace("version 3", "version 3.0")])) == ["GPL-3.0"]
+    assert named(gpl.replace("version 3", "v3")) == ["GPL-3.0"]
+
+
 def test_archive_round_trip_with_revisits(spark, tmp_path):
     big = "ü<p>" * 700_000
     rows = [(1, "http://a", "same"), (5, None, "same"), (3, "http://b", "same"), (2, "http://c", None), (4, "http://d", ""), (7, "http://e", big), (8, "http://f", "a\r\n\r\nb")]

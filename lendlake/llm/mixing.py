@@ -24,8 +24,9 @@ def words(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def block(id_col: Column, seed: int) -> Column:
-    return F.pmod(F.xxhash64(F.lit(seed), id_col), F.lit(BLOCKS)).cast("int")
+def block(id_col: Column, text: Column, seed: int) -> Column:
+    """The text counts too, so that rows without an id do not share one block."""
+    return F.pmod(F.xxhash64(F.lit(seed), id_col, text), F.lit(BLOCKS)).cast("int")
 
 
 def targets(sizes: DataFrame) -> DataFrame:
@@ -52,18 +53,22 @@ def quotas(blocks: DataFrame, seed: int) -> DataFrame:
     """``source``, ``block``, ``source_size``, ``target`` and ``copies`` of every block.
 
     ``blocks`` has ``source``, ``block`` and ``words``. The part of a target that is no whole
-    multiple of the source is filled in permuted order with every block that still fits.
+    multiple of the source is filled in permuted order with every block that still fits, and
+    then with the smallest one left if that ends closer to the target.
     """
     wanted = targets(blocks.groupBy("source").agg(F.sum("words").alias("source_size")))
     size, target = F.col("source_size"), F.col("target")
     whole = F.when(size > 0, F.floor(target / size)).otherwise(1).cast("int")
     drawn = F.aggregate(
         "order", F.struct((target - whole * size).alias("left"), F.array().cast("array<int>").alias("taken")),
-        lambda s, b: F.when((b["words"] <= s["left"]) & (b["words"] > 0), F.struct((s["left"] - b["words"]).alias("left"), F.array_append(s["taken"], b["block"]).alias("taken"))).otherwise(s),
-        lambda s: s["taken"])
+        lambda s, b: F.when((b["words"] <= s["left"]) & (b["words"] > 0), F.struct((s["left"] - b["words"]).alias("left"), F.array_append(s["taken"], b["block"]).alias("taken"))).otherwise(s))
+    unused = F.filter("order", lambda b: (b["words"] > 0) & ~F.array_contains("drawn.taken", b["block"]))
+    smallest = F.array_min(F.transform(unused, lambda b: F.struct(b["words"], b["block"])))
+    taken = F.when(smallest["words"] < 2 * F.col("drawn.left"), F.array_append("drawn.taken", smallest["block"])).otherwise(F.col("drawn.taken"))
     listed = blocks.groupBy("source").agg(F.sort_array(F.collect_list(F.struct(F.xxhash64(F.lit(seed), "source", "block").alias("at"), "block", "words"))).alias("order"))
     listed = listed.withColumnRenamed("source", "_source").join(wanted, F.col("_source").eqNullSafe(F.col("source")))
-    return (listed.select("source", "source_size", "target", whole.alias("whole"), drawn.alias("taken"), "order")
+    return (listed.select("source", "source_size", "target", whole.alias("whole"), drawn.alias("drawn"), "order")
+            .withColumn("taken", taken)
             .select("source", "source_size", "target", "whole", "taken", F.explode("order").alias("b"))
             .select("source", F.col("b.block").alias("block"), "source_size", "target", (F.col("whole") + F.array_contains("taken", F.col("b.block")).cast("int")).alias("copies")))
 
@@ -84,7 +89,7 @@ def plan(docs: DataFrame, id_col: str, text: str, source: str, *, levels: int =
     """Every document's ``id``, ``source``, ``size`` in words, ``bytes`` and ``block``, and the
     blocks' quotas and shards. A NULL text has size 0; sources of size 0 are taken once."""
     sized = stored(docs.select(F.col(id_col).alias("id"), F.col(source).alias("source"), words(F.col(text)).alias("size"),
-                               F.octet_length(text).cast("long").alias("bytes"), block(F.col(id_col), seed).alias("block")), "sizes")
+                               F.octet_length(text).cast("long").alias("bytes"), block(F.col(id_col), F.col(text), seed).alias("block")), "sizes")
     blocks = sized.groupBy("source", "block").agg(F.sum("size").alias("words"))
     return sized, stored(deal(quotas(blocks, seed), levels, seed), "quotas")
 
@@ -102,10 +107,10 @@ def mix(docs: DataFrame, id_col: str, text: str, source: str, *, levels: int = 4
     parts = max(1, -(-total // (partition_bytes << levels)))
     quota = quota.select(F.col("source").alias("_source"), F.col("block").alias("_block"), "shards")
     kept = [c for c in docs.columns if c != "shard"]
-    drawn = docs.withColumn("_own", block(F.col(id_col), seed)).join(quota, F.col(source).eqNullSafe(F.col("_source")) & (F.col("_own") == F.col("_block")))
+    drawn = docs.withColumn("_own", block(F.col(id_col), F.col(text), seed)).join(quota, F.col(source).eqNullSafe(F.col("_source")) & (F.col("_own") == F.col("_block")))
     drawn = drawn.select(*kept, F.posexplode("shards").alias("_copy", "shard"))
-    part = F.col("shard") * parts + F.pmod(F.xxhash64(F.lit(seed + 1), id_col, "_copy"), F.lit(parts))
-    return drawn.repartitionById(parts << levels, part.cast("int")).sortWithinPartitions(F.xxhash64(F.lit(seed), id_col, "_copy")).drop("_copy")
+    part = F.col("shard") * parts + F.pmod(F.xxhash64(F.lit(seed + 1), id_col, text, "_copy"), F.lit(parts))
+    return drawn.repartitionById(parts << levels, part.cast("int")).sortWithinPartitions(F.xxhash64(F.lit(seed), id_col, text, "_copy")).drop("_copy")
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -141,6 +141,16 @@ def test_mix_meets_targets_and_agrees_on_reruns(spark):
     assert mixing.mix(docs.limit(0), "doc_id", "text", "source").count() == 0
 
 
+def test_sources_of_one_document_or_without_ids_stay_in_the_mix(spark):
+    # Targets: 950 words of "a", 1900 of "b", and the 2850 of "c" that the others leave.
+    rows = [(1, "w " * 1000, "a"), *((None, f"w{i} " * 10, "b") for i in range(200)), *((i, "w " * 10, "c") for i in range(10, 280))]
+    mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), "doc_id", "text", "source").collect()
+    taken = Counter()
+    for r in mixed:
+        taken[r.source] += len(r.text.split())
+    assert taken["a"] == 1000 and taken["b"] == pytest.approx(1900, rel=0.02) and taken["c"] == pytest.approx(2850, rel=0.02)
+
+
 def test_large_shards_take_several_partitions(spark):
     docs = spark.createDataFrame([(i, f"text {i}", "a") for i in range(500)], "doc_id long, text string, source string")
     mixed = mixing.mix(docs, "doc_id", "text", "source", levels=1, partition_bytes=800).withColumn("part", F.spark_partition_id())

@@ -86,10 +86,10 @@ def deal(quota: DataFrame, levels: int, seed: int) -> DataFrame:
 
 
 def plan(docs: DataFrame, id_col: str, text: str, source: str, *, levels: int = 4, seed: int = 7) -> tuple[DataFrame, DataFrame]:
-    """Every document's ``id``, ``source``, ``size`` in words, ``bytes`` and ``block``, and the
-    blocks' quotas and shards. A NULL text has size 0; sources of size 0 are taken once."""
+    """Every document's ``id``, ``source``, ``size`` in words, ``bytes``, hashed ``content`` and
+    ``block``, and the blocks' quotas and shards. A NULL text has size 0; sources of size 0 are taken once."""
     sized = stored(docs.select(F.col(id_col).alias("id"), F.col(source).alias("source"), words(F.col(text)).alias("size"),
-                               F.octet_length(text).cast("long").alias("bytes"), block(F.col(id_col), F.col(text), seed).alias("block")), "sizes")
+                               F.octet_length(text).cast("long").alias("bytes"), F.xxhash64(text).alias("content"), block(F.col(id_col), F.col(text), seed).alias("block")), "sizes")
     blocks = sized.groupBy("source", "block").agg(F.sum("size").alias("words"))
     return sized, stored(deal(quotas(blocks, seed), levels, seed), "quotas")
 
@@ -102,7 +102,12 @@ def mix(docs: DataFrame, id_col: str, text: str, source: str, *, levels: int = 4
     A shard is dealt at random to as many partitions as keep each near ``partition_bytes``, so
     tasks stay as small for a large corpus as for a small one. No partition mixes shards.
     """
-    sized, quota = plan(docs, id_col, text, source, levels=levels, seed=seed)
+    return draw(docs, id_col, text, source, *plan(docs, id_col, text, source, levels=levels, seed=seed), levels=levels, seed=seed, partition_bytes=partition_bytes)
+
+
+def draw(docs: DataFrame, id_col: str, text: str, source: str, sized: DataFrame, quota: DataFrame, *, levels: int = 4, seed: int = 7,
+         partition_bytes: int = PARTITION_BYTES) -> DataFrame:
+    """The documents drawn and shuffled as ``plan`` has settled with the same ``levels`` and ``seed``."""
     total = sized.agg(F.sum("bytes")).first()[0] or 0
     parts = max(1, -(-total // (partition_bytes << levels)))
     quota = quota.select(F.col("source").alias("_source"), F.col("block").alias("_block"), "shards")
@@ -114,8 +119,20 @@ def mix(docs: DataFrame, id_col: str, text: str, source: str, *, levels: int = 4
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """How many words a mix of all sources takes of each document."""
-    sized, quota = plan(read_table(spark, root, "documents"), "doc_id", "text", "source")
+    """How many words the mix of all sources holds of each document, counted in the mixed corpus."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "source")
+    return words_taken(docs, *plan(docs, "doc_id", "text", "source"))
+
+
+def words_taken(docs: DataFrame, sized: DataFrame, quota: DataFrame) -> DataFrame:
+    """Draws and writes the mix of ``docs``, then sums its words by document. Rows that agree in
+    id, source and text share their sum evenly."""
+    same = ["doc_id", "source", "content"]
+    mixed = stored(draw(docs, "doc_id", "text", "source", sized, quota), "mixed")
+    held = (mixed.select("doc_id", "source", F.xxhash64("text").alias("content"), words(F.col("text")).alias("size"))
+            .groupBy(*same).agg(F.sum("size").alias("words"), F.count("*").alias("rows")).withColumnsRenamed({c: f"_{c}" for c in same}))
     quota = quota.withColumnsRenamed({"source": "_source", "block": "_block"})
-    return (sized.join(quota, F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block")))
-            .select(F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "shards"))
+    every = (sized.join(quota, F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block"))).drop("_source", "_block")
+             .join(held, F.col("id").eqNullSafe(F.col("_doc_id")) & F.col("source").eqNullSafe(F.col("_source")) & (F.col("content") == F.col("_content")), "left"))
+    taken = F.coalesce((F.col("words") * F.col("copies") / F.col("rows")).cast("long"), F.lit(0).cast("long"))
+    return every.select(F.col("id").alias("doc_id"), "size", "source_size", "target", taken.alias("taken"), "shards")

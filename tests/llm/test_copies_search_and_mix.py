@@ -151,6 +151,22 @@ def test_sources_of_one_document_or_without_ids_stay_in_the_mix(spark):
     assert taken["a"] == 1000 and taken["b"] == pytest.approx(1900, rel=0.02) and taken["c"] == pytest.approx(2850, rel=0.02)
 
 
+def test_words_taken_are_those_of_the_mixed_rows(spark, monkeypatch):
+    rows = [(i % 150 or None, f"w{i % 200} " * (i % 7), "ab"[i % 3 > 0]) for i in range(400)] + [(5, None, None), (6, "one two", "a"), (6, "one two", "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    drawn, draw = [], mixing.draw
+    monkeypatch.setattr(mixing, "draw", lambda *a, **k: drawn.append(draw(*a, **k)) or drawn[-1])
+    got = mixing.words_taken(docs, *mixing.plan(docs, "doc_id", "text", "source")).collect()
+    assert len(got) == len(rows) and len(drawn) == 1
+    taken, mixed = Counter(), Counter()
+    for r in got:
+        taken[r.doc_id] += r.taken
+        assert r.taken == r.size * len(r.shards)
+    for r in drawn[0].collect():
+        mixed[r.doc_id] += len((r.text or "").split())
+    assert taken == mixed
+
+
 def test_large_shards_take_several_partitions(spark):
     docs = spark.createDataFrame([(i, f"text {i}", "a") for i in range(500)], "doc_id long, text string, source string")
     mixed = mixing.mix(docs, "doc_id", "text", "source", levels=1, partition_bytes=800).withColumn("part", F.spark_partition_id())

@@ -50,6 +50,15 @@ def test_checksums_and_context_decide(spark):
     assert [len(r.found) for r in got] == [1, 0, 0, 0] and got[0].found[0].start == 2 and got[0].found[0].end == 21
 
 
+def test_accounts_end_before_the_next_word():
+    # Published example numbers, not real accounts.
+    numbers = ["ES91 2100 0418 4502 0005 1332", "BE68 5390 0754 7034", "AT61 1904 3002 3457 3201", "GB82 WEST 1234 5698 7654 32"]
+    for number in numbers:
+        assert [s[:3] for s in personal_data.spans(f"IBAN {number} BIC CODE")] == [("iban", 5, 5 + len(number))]
+    text = "REF1 " + " ".join(numbers)
+    assert [text[s[1]:s[2]] for s in personal_data.spans(text) if s[0] == "iban"] == numbers
+
+
 def test_license_notices_are_confirmed_word_by_word(spark):
     rows = [(1, "Prose.\nReleased under the MIT License.\nMore prose."), (2, "This work is licensed under CC BY-SA 4.0."), (3, "A driving license is needed."),
             (4, None), (None, ""), (5, "x " * 300_000 + "Licensed under the Apache License, Version 2.0."), (6, "Licensed under the Apache License, Version 1.1.")]

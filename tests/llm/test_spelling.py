@@ -35,8 +35,8 @@ def by_hand(texts, ratio=10):
 def test_groups_equal_a_comparison_of_all_pairs(spark):
     rng = random.Random(3)
     # Made-up words of few letters, so that many share their letters, with misspellings of misspellings.
-    words = ["".join(rng.choice("abcé") for _ in range(rng.randint(6, 9))) for _ in range(500)]
-    texts = [" ".join(rng.choices(words, k=40)) for _ in range(60)]
+    words = ["".join(rng.choice("abé") for _ in range(rng.randint(6, 8))) for _ in range(1500)]
+    texts = [" ".join(rng.choices(words, k=60)) for _ in range(100)]
     texts += ["interests " * 1000 + "intrests " * 90 + "intrsts " * 8 + "interestss " * 100 + "Über-GEFÜHLE gefühle gefÜhle gefÜhle", None, "", "payment;payment,PAYMENT paymemt paymemt", "é" * 5000 + " " + "é" * 5000]
     docs = spark.createDataFrame([(t, 1, "x") for t in texts], "text string, n int, word string").repartition(3)
     got = spelling.group(docs, "text").collect()

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import hashlib
 import heapq
+import json
 import os
 from collections.abc import Iterator
 
@@ -33,7 +34,10 @@ from ..sources.tables import read_table
 from .common import stored
 
 COUNTS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
-RUN_BYTES = 8 << 20  # text encoded together
+RUN = 4 << 20  # characters whose pairs are counted together
+STEP = 1 << 18  # characters aligned at once
+# How the byte-level vocabulary's makers split text before merging bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def pack(*columns: np.ndarray) -> bytes:
@@ -62,18 +66,19 @@ class Tokenizers:
     """Both tokenizers, made from the contents of their files, with the bytes of each id."""
 
     def __init__(self, byte_level: bytes, pieces: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         import sentencepiece
-        from tokenizers import Tokenizer
-
-        self.a = Tokenizer.from_str(byte_level.decode())
-        self.a.encode_special_tokens = True
+        import tiktoken
+
+        # Ids follow the order of merges, so they serve as ranks. Special tokens are no part of
+        # the merges: their strings in a text are plain text.
+        file, alphabet = json.loads(byte_level), byte_alphabet()
+        special = {t["content"] for t in file["added_tokens"]}
+        ranks = {bytes(map(alphabet.__getitem__, t)): i for t, i in file["model"]["vocab"].items() if t not in special}
+        self.a = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.a_bytes = [b""] * (max(ranks.values()) + 1)
+        for token, i in ranks.items():
+            self.a_bytes[i] = token
         self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
-        alphabet = byte_alphabet()
-        named = self.a.get_vocab(with_added_tokens=True)
-        self.a_bytes = [b""] * (max(named.values()) + 1)
-        for token, i in named.items():
-            self.a_bytes[i] = bytes(alphabet[c] for c in token) if all(c in alphabet for c in token) else token.encode()
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i in range(self.b.get_piece_size()) for p in [self.b.id_to_piece(i)]]
         # How an id is written before another one of its side, at the end of its side, and at the end of its group.
@@ -81,12 +86,19 @@ class Tokenizers:
         self.sizes = [np.array([len(t) for t in side], np.int64) for side in (self.a_bytes, self.b_bytes)]
 
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """The ids by both; none where either does not give back the text's bytes."""
-        a, b = self.a.encode(" " + text, add_special_tokens=False).ids, self.b.encode(text)
-        whole = b" " + text.encode()
-        if not text or b"".join(map(self.a_bytes.__getitem__, a)) != whole or b"".join(map(self.b_bytes.__getitem__, b)) != whole:
-            a, b = [], []
-        return np.array(a, np.int64), np.array(b, np.int64)
+        """The ids by both; none for a text whose bytes B alters. A keeps every byte."""
+        b = self.b.encode(text)
+        if not text or b"".join(map(self.b_bytes.__getitem__, b)) != b" " + text.encode():
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return self.a.encode_to_numpy(" " + text, disallowed_special=()).astype(np.int64), np.array(b, np.int64)
+
+
+def align_run(tok: Tokenizers, texts: list[str]) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray]:
+    """:func:`align` of many texts, a few at a time."""
+    limits = list(stretches(texts, STEP))
+    counts, digests, documents, links = zip(*(align(tok, texts[i:j]) for i, j in limits))
+    return (np.concatenate(counts), [d for some in digests for d in some],
+            np.concatenate([d + i for d, (i, _) in zip(documents, limits)]), np.concatenate(links))
 
 
 def align(tok: Tokenizers, texts: list[str]) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray]:
@@ -96,8 +108,9 @@ def align(tok: Tokenizers, texts: list[str]) -> tuple[np.ndarray, list[str], np.
     ids = [np.concatenate(side) for side in coded]
     of = [np.cumsum([0, *map(len, side)]) for side in coded]
     ends = [np.cumsum(size[i]) for size, i in zip(tok.sizes, ids)]
-    cuts = np.union1d(*ends)
-    both = np.intersect1d(*ends, assume_unique=True)
+    merged = np.sort(np.concatenate(ends), kind="stable")
+    again = merged[1:] == merged[:-1]
+    cuts, both = merged[np.r_[True, ~again][: len(merged)]], merged[1:][again]
     # A link ends at each cut. Texts end at cuts of both, so none spans two texts.
     links = [i[np.searchsorted(e, cuts)] for i, e in zip(ids, ends)]
     text_ends = np.r_[0, ends[0]][of[0]]
@@ -123,18 +136,16 @@ def align(tok: Tokenizers, texts: list[str]) -> tuple[np.ndarray, list[str], np.
     return counts, digests, documents, links[1] * len(tok.a_bytes) + links[0]
 
 
-def runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[str]]]:
-    """Neighbouring rows with about ``RUN_BYTES`` of text; a longer text is a run of its own."""
-    for batch in batches:
-        texts = [t or "" for t in batch.column(1).to_pylist()]
-        at, size = 0, 0
-        for i, t in enumerate(texts):
-            if size and size + len(t) > RUN_BYTES:
-                yield batch.column(0)[at:i], texts[at:i]
-                at, size = i, 0
-            size += len(t)
-        if texts:
-            yield batch.column(0)[at:], texts[at:]
+def stretches(texts: list[str], size: int) -> Iterator[tuple[int, int]]:
+    """Limits of neighbouring texts with about ``size`` characters; a longer text stands alone."""
+    at, held = 0, 0
+    for i, t in enumerate(texts):
+        if held and held + len(t) > size:
+            yield at, i
+            at, held = i, 0
+        held += len(t)
+    if texts:
+        yield at, len(texts)
 
 
 def best_counts(runs: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -169,7 +180,7 @@ def best_counts(runs: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     yield from zip(counts, best)
 
 
-def compare(docs: DataFrame, id_col: str, text: str, byte_level: bytes, pieces: bytes, *, radixes: int = 1024) -> DataFrame:
+def compare(docs: DataFrame, id_col: str, text: str, byte_level: bytes, pieces: bytes, *, radixes: int = 256) -> DataFrame:
     """``id_col``, the :data:`COUNTS` and ``groups_sha256`` of every row.
 
     ``byte_level`` and ``pieces`` are the contents of a byte-level BPE's JSON file (A) and of a
@@ -186,9 +197,10 @@ def compare(docs: DataFrame, id_col: str, text: str, byte_level: bytes, pieces:
 
     def spill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tok, run = None, TaskContext.get().partitionId() << 32
-        for ids, texts in runs_of(batches):
+        whole = ((b.column(0), [t or "" for t in b.column(1).to_pylist()]) for b in batches)
+        for ids, texts in ((ids[i:j], texts[i:j]) for ids, texts in whole for i, j in stretches(texts, RUN)):
             tok = tok or Tokenizers(byte_level, pieces)
-            counts, digests, documents, links = align(tok, texts)
+            counts, digests, documents, links = align_run(tok, texts)
             run += 1
             records, times = np.unique(links * len(texts) + documents, return_counts=True)
             pairs, first, pair = np.unique(records // len(texts), return_index=True, return_inverse=True)

@@ -80,3 +80,15 @@ def test_frames_and_empty_tables(spark, files):
     empty = spark.createDataFrame([], "doc_id string, text string")
     assert alignment.compare(empty, "doc_id", "text", *files).count() == 0
     assert alignment.compare(spark.createDataFrame([("x", None)], empty.schema), "doc_id", "text", *files).first().n_links == 0
+
+
+def test_byte_level_ids_equal_those_of_the_vocabulary_s_own_library(files, small):
+    import pandas as pd
+    from tokenizers import Tokenizer
+
+    own, tok = Tokenizer.from_str(files[0].decode()), alignment.Tokenizers(*files)
+    own.encode_special_tokens = True
+    for text in [*TEXTS, "it's  we'll\r\n\x85\u2003x ²½ ٣", *pd.read_parquet(f"{small}/documents.parquet", columns=["text"])["text"][:80]]:
+        if text:
+            assert own.encode(" " + text, add_special_tokens=False).ids == (got := tok.a.encode_to_numpy(" " + text, disallowed_special=()).tolist())
+            assert b"".join(map(tok.a_bytes.__getitem__, got)) == b" " + text.encode()

@@ -16,14 +16,14 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from ..functions.casts import INT_PATTERN, cast_text, trimmed
-from .materialize import TableFolder
+from .materialize import Table
 
 MAPPING_SCHEMA = "id string, source_column string, target_column string"
 PAIRS_JSON_SCHEMA = T.ArrayType(T.StructType([T.StructField("source", T.StringType()),
                                               T.StructField("target", T.StringType())]))
 
 
-def append_mappings(store: TableFolder, pairs: DataFrame) -> TableFolder:
+def append_mappings(store: Table, pairs: DataFrame) -> Table:
     """Store submitted ``(source_column, target_column)`` pairs as they are, each under a
     new random id; the store is created by its first write."""
     rows = pairs.select(F.expr("uuid()").alias("id"), "source_column", "target_column")

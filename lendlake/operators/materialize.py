@@ -1,175 +1,135 @@
-"""Writing model results as views, full tables and incrementally maintained tables.
-
-A table is a folder of numbered write folders. A full write (``overwrite``) starts a new
-base; ``append`` adds a folder after it. Each write is one Spark job whose output becomes
-visible only when the job has committed (its ``_SUCCESS`` marker exists), so readers keep
-seeing the previous state until a new one is complete, and a failed or interrupted write
-leaves nothing behind that readers would pick up. Earlier folders are kept; the current
-state is the newest base plus the appends after it.
-
-A table with a ``key`` is dealt to buckets by a hash of it. A merge then reads and writes
-only the buckets that hold a key of the batch; for each of them, its new folder takes the
-place of all earlier ones. Without a key, a merge writes the whole table as a new base.
-
-Merging by key (``replace``) removes rows whose key the batch has and adds the batch. The
-batch is written first, so it is computed once and its lineage is cut before the merge
-reads it twice.
+"""Models kept as named tables and views of the session's catalog.
+
+A :class:`Table` is an ordinary Parquet table that later jobs and sessions find by name. One
+whose rows are replaced by key is partitioned by a hash of the key: a merge reads the
+partitions that hold a key of its batch, writes their new rows to a staging folder and puts
+these in place of just those partitions, so all others keep their files.
+
+Parquet tables have no transactions: one job at a time may write to a table, and readers
+should start after it.
 """
 
 from __future__ import annotations
 
-import json
-import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ..sources import fs
+from ..session import fresh_dir
 from . import keys as key_ops
 
-_WRITE = re.compile(r"^(base|append|merge)-(\d{6,})$")
-_BUCKET = "_bucket"
+BUCKET = "_bucket"
+KEY, BUCKETS = "lendlake.key", "lendlake.buckets"
+
+
+def quoted(name: str) -> str:
+    """``database.table`` as SQL names; only the first dot separates."""
+    return ".".join(f"`{part}`" for part in name.split(".", 1))
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder under the shared work folder and read back: computed once,
+    and free of the tables it was read from."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-class TableFolder:
-    """A Parquet table kept as a sequence of committed writes under ``path``."""
+@contextmanager
+def _given_partitions_only(spark: SparkSession) -> Iterator[None]:
+    """Overwriting replaces only the partitions that the written rows lie in."""
+    setting = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "dynamic")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
 
-    def __init__(self, spark: SparkSession, path: str, merge_schema: bool = False, key: str | None = None, buckets: int = 16):
-        """``merge_schema``: writes may differ in columns (raw landing tables, where a later
-        file template adds one); readers then merge the writes' schemas by name.
 
-        ``key`` and ``buckets`` say how ``overwrite`` lays a table out. The layout is stored
-        with the table, so later appends, merges and readers follow it without being told.
-        Choose ``buckets`` so that one holds a few gigabytes."""
+class Table:
+    """A named Parquet table, ``database.table``."""
+
+    def __init__(self, spark: SparkSession, name: str, key: str | None = None, buckets: int = 16):
+        """``key`` and ``buckets`` say how the first write lays the table out; later writers read
+        that from the table's properties. Choose ``buckets`` so that one holds a few gigabytes."""
         self.spark = spark
-        self.path = path.rstrip("/")
-        self.merge_schema = merge_schema
+        self.name = quoted(name)
         self.key = key
         self.buckets = buckets
 
-    def _writes(self, committed: bool = True) -> list[tuple[int, str]]:
-        found = []
-        for name, is_dir in fs.list_dir(self.spark, self.path):
-            m = _WRITE.match(name)
-            if is_dir and m and (not committed or fs.exists(self.spark, f"{self.path}/{name}/_SUCCESS")):
-                found.append((int(m.group(2)), name))
-        return sorted(found)
-
-    def current_folders(self) -> list[str]:
-        writes = self._writes()
-        bases = [i for i, (_, name) in enumerate(writes) if name.startswith("base-")]
-        if not bases:
-            return []
-        return [f"{self.path}/{name}" for _, name in writes[bases[-1]:]]
-
     def exists(self) -> bool:
-        return bool(self.current_folders())
-
-    def _layout(self) -> dict | None:
-        """Key, number of buckets and schema of a bucketed table."""
-        folders = self.current_folders()
-        if not folders or not fs.exists(self.spark, f"{folders[0]}.layout"):
-            return None
-        return json.loads(fs.first_line(self.spark, f"{folders[0]}.layout"))
-
-    def bucket_folders(self) -> dict[int, list[str]]:
-        """The folders with the current rows of each bucket that has any."""
-        held: dict[int, list[str]] = {}
-        for folder in self.current_folders():
-            merged = folder.rpartition("/")[2].startswith("merge-")
-            for name, _ in fs.list_dir(self.spark, folder):
-                if name.startswith(f"{_BUCKET}="):
-                    b = int(name.partition("=")[2])
-                    held[b] = ([] if merged else held.get(b, [])) + [f"{folder}/{name}"]
-        return held
-
-    def _read_buckets(self, layout: dict, wanted: Iterable[int] | None = None) -> DataFrame:
-        held = self.bucket_folders()
-        paths = [p for b in (held if wanted is None else wanted) for p in held.get(b, [])]
-        schema = T.StructType.fromJson(layout["schema"])
-        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+        return self.spark.catalog.tableExists(self.name)
 
     def read(self) -> DataFrame:
-        folders = self.current_folders()
-        if not folders:
-            raise FileNotFoundError(f"no committed table at {self.path}")
-        if layout := self._layout():
-            return self._read_buckets(layout)
-        reader = self.spark.read
-        if self.merge_schema and len(folders) > 1:
-            reader = reader.option("mergeSchema", "true")
-        return reader.parquet(*folders)
-
-    def _next(self, kind: str) -> str:
-        # Numbers of abandoned (uncommitted) writes are never reused.
-        writes = self._writes(committed=False)
-        n = (writes[-1][0] + 1) if writes else 1
-        return f"{self.path}/{kind}-{n:06d}"
-
-    def _write(self, df: DataFrame, folder: str, layout: dict | None) -> None:
-        if layout is None:
-            df.write.mode("errorifexists").parquet(folder)
-            return
-        own = df.select(*(F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in T.StructType.fromJson(layout["schema"])))
+        return self.spark.table(self.name).drop(BUCKET)
+
+    def _layout(self) -> tuple[str | None, int]:
+        found = {r["key"]: r["value"] for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()}
+        return found.get(KEY), int(found.get(BUCKETS, 1))
+
+    def overwrite(self, df: DataFrame) -> "Table":
+        """Build the table anew from ``df``, which must not read the table itself."""
+        if self.key is None:
+            df.write.mode("overwrite").format("parquet").saveAsTable(self.name)
+            return self
         # Rebalancing gathers a bucket's rows into few files and still splits a large bucket.
-        dealt = own.withColumn(_BUCKET, _bucket(layout)).hint("rebalance", _BUCKET)
-        dealt.write.mode("errorifexists").partitionBy(_BUCKET).parquet(folder)
-
-    def overwrite(self, df: DataFrame) -> "TableFolder":
-        """Replace the table's contents with ``df`` (which may read the table itself)."""
-        folder, layout = self._next("base"), None
-        if self.key is not None:
-            layout = {"key": self.key, "buckets": self.buckets, "schema": df.schema.jsonValue()}
-            fs.write_text(self.spark, f"{folder}.layout", json.dumps(layout))
-        self._write(df, folder, layout)
+        dealt = df.withColumn(BUCKET, _bucket(self.key, self.buckets)).hint("rebalance", BUCKET)
+        dealt.write.mode("overwrite").format("parquet").partitionBy(BUCKET).saveAsTable(self.name)
+        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{KEY}' = '{self.key}', '{BUCKETS}' = '{self.buckets}')")
         return self
 
-    def append(self, df: DataFrame) -> "TableFolder":
+    def _insert(self, df: DataFrame, overwrite: bool = False) -> None:
+        columns = self.spark.table(self.name).columns
+        df.select(*(F.col(f"`{c}`") for c in columns)).write.insertInto(self.name, overwrite=overwrite)
+
+    def append(self, df: DataFrame) -> "Table":
         """Add the rows of ``df``; the first write creates the table."""
         if not self.exists():
             return self.overwrite(df)
-        self._write(df, self._next("append"), self._layout())
+        key, buckets = self._layout()
+        self._insert(df if key is None else df.withColumn(BUCKET, _bucket(key, buckets)).hint("rebalance", BUCKET))
         return self
 
-    def merge(self, batch: DataFrame, change: Callable[[DataFrame], DataFrame]) -> "TableFolder":
+    def merge(self, batch: DataFrame, change: Callable[[DataFrame], DataFrame]) -> "Table":
         """Write what ``change`` makes of the table's rows, given those of all buckets that hold
-        a key of ``batch``.
-
-        ``change`` must leave rows of other keys as they are, and at least one row for every key
-        of ``batch``. An empty batch changes nothing.
-        """
-        layout = self._layout()
-        if layout is None:
-            return self.overwrite(change(self.read()))
-        touched = [r[0] for r in batch.select(_bucket(layout)).distinct().collect()]
-        if touched:
-            self._write(change(self._read_buckets(layout, touched)), self._next("merge"), layout)
+        a key of ``batch``. ``change`` must leave rows of other keys as they are. An empty batch
+        changes nothing."""
+        key, buckets = self._layout()
+        if key is None:
+            self._insert(staged(change(self.read()), "merged-rows"), overwrite=True)
+            return self
+        touched = {r[0] for r in batch.select(_bucket(key, buckets)).distinct().collect()}
+        if not touched:
+            return self
+        held = self.spark.table(self.name).where(F.col(BUCKET).isin(*touched)).drop(BUCKET)
+        merged = staged(change(held).withColumn(BUCKET, _bucket(key, buckets)).hint("rebalance", BUCKET), "merged-buckets")
+        with _given_partitions_only(merged.sparkSession):
+            self._insert(merged, overwrite=True)
+        for bucket in touched - {r[0] for r in merged.select(BUCKET).distinct().collect()}:
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({BUCKET} = {bucket})")
         return self
 
-    def replace(self, batch: DataFrame, keys: list[str] | str, staging: str) -> "TableFolder":
-        """Remove rows whose key the batch has, then insert every batch row.
-
-        ``staging`` is a new folder for the batch, so it is computed once. A bucketed table's
-        own key has to be one of ``keys``.
-        """
-        batch.write.mode("errorifexists").parquet(staging)
-        staged = self.spark.read.schema(batch.schema).parquet(staging)
+    def replace(self, batch: DataFrame, keys: list[str] | str) -> "Table":
+        """Remove rows whose key the batch has, then insert every batch row. A keyed table's own
+        key has to be one of ``keys``."""
+        batch = staged(batch, "batch")
         if not self.exists():
-            return self.overwrite(staged)
-        layout = self._layout()
-        if layout and layout["key"] not in ([keys] if isinstance(keys, str) else keys):
-            raise ValueError(f"{self.path} is bucketed by {layout['key']}, which is not among the keys {keys}")
-        return self.merge(staged, lambda current: key_ops.replace_by_key(current, staged, keys))
+            return self.overwrite(batch)
+        key = self._layout()[0]
+        if key is not None and key not in ([keys] if isinstance(keys, str) else keys):
+            raise ValueError(f"{self.name} is kept by {key}, which is not among the keys {keys}")
+        return self.merge(batch, lambda current: key_ops.replace_by_key(current, batch, keys))
 
 
-def _bucket(layout: dict) -> Column:
+def _bucket(key: str, buckets: int) -> Column:
     """A row's bucket. Keys are hashed as text, so that an int finds an equal bigint."""
-    return F.pmod(F.xxhash64(F.col(layout["key"]).cast("string")), F.lit(layout["buckets"])).cast("int")
+    return F.pmod(F.xxhash64(F.col(f"`{key}`").cast("string")), F.lit(buckets)).cast("int")
 
 
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Publish a model as a view that later models can read by name."""
-    df.createOrReplaceTempView(name)
-    return df
+def publish_view(spark: SparkSession, name: str, query: str) -> None:
+    """Publish a model stated in SQL as a view that outlasts the session and reads the current
+    rows of its tables each time."""
+    spark.sql(f"CREATE OR REPLACE VIEW {quoted(name)} AS {query}")

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import mappings as M
-from ..operators.materialize import TableFolder
-from ..session import checkpoint_root, fresh_dir
-from ..sources.tables import CONTROL_TABLES, RAW_TABLES, read_table, read_tables, table_path
+from ..operators.materialize import Table
+from ..session import checkpoint_root, database, fresh_database
+from ..sources.tables import CLEANSED, CONTROL_TABLES, RAW_TABLES, read_table, read_tables, table_path
 from . import duck as _d
 
 DEFAULT_DATABASE = "lender_raw"
@@ -85,7 +85,7 @@ def distinct_columns_job(spark: SparkSession, root: str) -> DataFrame:
 def field_mappings_append(spark: SparkSession, root: str) -> DataFrame:
     """A new mapping store after the stored pairs were submitted twice."""
     pairs = read_table(spark, root, "field_mappings").select("source_column", "target_column")
-    store = TableFolder(spark, fresh_dir(spark, "field_mappings"))
+    store = Table(spark, f"{fresh_database(spark, 'mappings')}.field_mappings")
     M.append_mappings(store, pairs)
     M.append_mappings(store, pairs)
     return store.read()
@@ -100,7 +100,7 @@ def schema_mappings_append(spark: SparkSession, root: str) -> DataFrame:
     """Record that the partner tape feeds the loan master target, with its usable pairs."""
     tape = read_table(spark, root, "partner_loan_tape")
     pairs = read_table(spark, root, "field_mappings").where(F.col("source_column").isin(tape.columns))
-    store = TableFolder(spark, fresh_dir(spark, "schema_mappings"))
+    store = Table(spark, f"{fresh_database(spark, 'mappings')}.schema_mappings")
     store.append(M.schema_mapping("partner_loan_tape", "loan_master_data_cleansed", pairs))
     return M.with_pair_count(store.read())
 
@@ -132,7 +132,7 @@ def conform_table(spark: SparkSession, root: str, raw_table: str, target: str) -
 def conform_partner_loans(spark: SparkSession, root: str) -> DataFrame:
     """The partner tape conformed to the typed loan master target, written and read back."""
     conformed = conform_table(spark, root, "partner_loan_tape", "loan_master_data_cleansed")
-    target = TableFolder(spark, fresh_dir(spark, "partner_loans_conformed"))
+    target = Table(spark, f"{database(spark, CLEANSED)}.partner_loans_conformed")
     return target.overwrite(conformed).read()
 
 

@@ -8,15 +8,13 @@ Each model has its own rule for later runs, as a scheduled job would apply it:
   late rows below the mark are never loaded;
 * documents and loan master **append** rows of loans they do not hold yet.
 
-Targets are :class:`~lendlake.operators.materialize.TableFolder` tables written under the
-session's shared work folder. Runs over "the data as of time T" read only the rows of
+Targets are named tables (:class:`~lendlake.operators.materialize.Table`). Runs over "the data as of time T" read only the rows of
 files that landed before T (a semi join of each raw table with the landing listing).
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +22,8 @@ from pyspark.sql import functions as F
 from ..functions.casts import loan_key, utc_date
 from ..functions.naming import is_loadable
 from ..operators import keys as key_ops
-from ..operators.materialize import TableFolder
-from ..session import fresh_dir, session_time_zone
+from ..operators.materialize import Table
+from ..session import fresh_database, session_time_zone
 from ..sources.tables import RAW_TABLES, read_table, read_tables
 from . import models
 
@@ -95,30 +93,29 @@ def landing_days(spark: SparkSession, landing: DataFrame, raw: dict[str, DataFra
     return [r["d"] for r in days]
 
 
-def model_target(spark: SparkSession, path: str, model: str) -> TableFolder:
-    """A model's target table; one whose rows are replaced by key is bucketed by loan."""
+def model_target(spark: SparkSession, database: str, model: str) -> Table:
+    """A model's target table; one whose rows are replaced by key is kept by loan."""
     replaces = STRATEGIES[model][0] in ("replace", "refresh_existing")
-    return TableFolder(spark, path, key="loan_id" if replaces else None)
+    return Table(spark, f"{database}.{model}", key="loan_id" if replaces else None)
 
 
 def run_model(
     spark: SparkSession,
-    target: TableFolder,
+    target: Table,
     raw: dict[str, DataFrame],
     model: str,
     collateral_model: DataFrame | None = None,
-) -> TableFolder:
+) -> Table:
     """One scheduled run of a model: build it on the first run, else apply its rule."""
     batch = models.build(raw, model, collateral_model)
     if not target.exists():
         return target.overwrite(batch)
     rule, keys = STRATEGIES[model]
-    staging = f"{target.path}-staging-{uuid.uuid4().hex[:12]}"
     current = target.read()
     if rule == "replace":
-        return target.replace(batch.where(F.col("loan_id").isNotNull()), keys, staging)
+        return target.replace(batch.where(F.col("loan_id").isNotNull()), keys)
     if rule == "refresh_existing":
-        return target.replace(key_ops.existing_keys(batch, current), keys, staging)
+        return target.replace(key_ops.existing_keys(batch, current), keys)
     if rule == "above_high_water":
         return target.append(key_ops.above_high_water(batch, current))
     if rule == "new_keys":
@@ -136,10 +133,10 @@ def two_runs(spark: SparkSession, root: str, model: str, T: dt.datetime | None =
     raw, landing = _inputs(spark, root)
     T = T or split_time(landing)
     before = rows_from(raw, files_landed(landing, before=T))
-    work = fresh_dir(spark, model)
-    target = model_target(spark, f"{work}/{model}", model)
+    work = fresh_database(spark, "two_runs")
+    target = model_target(spark, work, model)
     if model == "loan_master_data_cleansed":
-        collateral = TableFolder(spark, f"{work}/collateral_details_cleansed")
+        collateral = model_target(spark, work, "collateral_details_cleansed")
         run_model(spark, collateral, before, "collateral_details_cleansed")
         run_model(spark, target, before, model, collateral.read())
         run_model(spark, collateral, raw, "collateral_details_cleansed")
@@ -235,9 +232,9 @@ def replace_by_key(spark: SparkSession, root: str, T: dt.datetime | None = None)
     landing = read_table(spark, root, "landing_files")
     T = T or split_time(landing)
     early, batch = _split(df, landing, T)
-    target = TableFolder(spark, fresh_dir(spark, "payment_history_merged"), key="loan_id")
+    target = Table(spark, f"{fresh_database(spark, 'merged')}.payment_history", key="loan_id")
     target.overwrite(early)
-    target.replace(batch, ["loan_id"], f"{target.path}-staging")
+    target.replace(batch, ["loan_id"])
     return target.read()
 
 
@@ -245,11 +242,11 @@ def replace_by_key(spark: SparkSession, root: str, T: dt.datetime | None = None)
 # Replays over landing days and drift from a rebuild.
 
 
-def replay(spark: SparkSession, root: str, models_to_run=MODEL_ORDER) -> dict[str, TableFolder]:
+def replay(spark: SparkSession, root: str, models_to_run=MODEL_ORDER) -> dict[str, Table]:
     """Run the given models once per landing day, in order, over the files landed by then."""
     raw, landing = _inputs(spark, root)
-    work = fresh_dir(spark, "replay")
-    targets = {m: model_target(spark, f"{work}/{m}", m) for m in models_to_run}
+    work = fresh_database(spark, "replay")
+    targets = {m: model_target(spark, work, m) for m in models_to_run}
     for day in landing_days(spark, landing, raw):
         upto = rows_landed_on_or_before(spark, raw, landing, day)
         for m in models_to_run:

@@ -11,10 +11,10 @@ from pyspark.sql.window import Window
 
 from ..functions.casts import parse_date, utc_date
 from ..functions.naming import family_name, is_listed, is_loadable
-from ..operators.materialize import TableFolder
-from ..session import fresh_dir, session_time_zone
+from ..operators.materialize import Table, staged
+from ..session import database, session_time_zone
 from ..sources import ingest
-from ..sources.tables import RAW_TABLES, read_table, read_tables, text_columns
+from ..sources.tables import CLEANSED, RAW_TABLES, read_table, read_tables, text_columns
 
 
 # File names sent to every task at most.
@@ -102,8 +102,7 @@ def redelivered(df: DataFrame, landing: DataFrame) -> DataFrame:
     # Candidate groups hold files of equal fingerprint; they are few and small.
     grouped = fp.withColumn("original_key", F.first("source_file").over(w)).where(
         F.col("source_file") != F.col("original_key")).select("source_file", "original_key", "rows")
-    spark = df.sparkSession
-    grouped = TableFolder(spark, fresh_dir(spark, "same-fingerprint")).overwrite(grouped).read()
+    grouped = staged(grouped, "same-fingerprint")
     compared = grouped.select("source_file").union(grouped.select("original_key")).distinct()
     if grouped.count() <= FEW_FILES:
         compared = F.broadcast(compared)
@@ -150,9 +149,8 @@ def unified_raw_table(spark: SparkSession, root: str, loaded_at: dt.datetime | N
     """Every record of every raw table in one wide all-text table, written ordered by
     ingestion time and read back."""
     wide = ingest.unify(read_tables(spark, root, RAW_TABLES), loaded_at)
-    target = TableFolder(spark, fresh_dir(spark, "unified_raw_loan_data"))
-    target.overwrite(wide.sortWithinPartitions("ingestion_timestamp"))
-    return target.read()
+    target = Table(spark, f"{database(spark, CLEANSED)}.unified_raw_loan_data")
+    return target.overwrite(wide.sortWithinPartitions("ingestion_timestamp")).read()
 
 
 # ---------------------------------------------------------------------------

@@ -23,9 +23,9 @@ from ..operators.fanout import (
     multiply_left,
     typed_keys,
 )
-from ..operators.materialize import TableFolder
-from ..session import fresh_dir
-from ..sources.tables import read_tables
+from ..operators.materialize import Table
+from ..session import database
+from ..sources.tables import CLEANSED, read_tables
 from . import duck as _d
 
 # Typed targets of the models, in column order, as warehouse type names.
@@ -287,9 +287,8 @@ def build(raw: dict[str, DataFrame], target: str, collateral_model: DataFrame |
 
 
 def write_model(spark: SparkSession, df: DataFrame, target: str) -> DataFrame:
-    """Write a model's rows as its target table (a new table under the shared work folder)
-    and return the written table."""
-    return TableFolder(spark, fresh_dir(spark, target)).overwrite(df).read()
+    """Build the target table of a model anew, in the database of cleansed tables, and return it."""
+    return Table(spark, f"{database(spark, CLEANSED)}.{target}").overwrite(df).read()
 
 
 def payments_cleansed(spark: SparkSession, root: str) -> DataFrame:

@@ -13,9 +13,9 @@ from pyspark.sql.window import Window
 from ..functions.casts import loan_key, parse_decimal
 from ..operators import profile as P
 from ..operators.mappings import target_definitions
-from ..operators.materialize import TableFolder
-from ..session import fresh_dir
-from ..sources.tables import LOAN_TABLES, RAW_TABLES, read_table, read_tables, text_columns
+from ..operators.materialize import Table
+from ..session import database
+from ..sources.tables import CLEANSED, LOAN_TABLES, RAW_TABLES, read_table, read_tables, text_columns
 from . import duck as _d
 
 # Raw tables and the typed target each one fills by column name.
@@ -65,7 +65,7 @@ def quarantine_rows(spark: SparkSession, root: str) -> DataFrame:
 def raw_cast_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Raw values that fail their target type, written to a quarantine table and read back;
     the models give NULL for them instead of failing."""
-    target = TableFolder(spark, fresh_dir(spark, "raw_cast_quarantine"))
+    target = Table(spark, f"{database(spark, CLEANSED)}.raw_cast_quarantine")
     return target.overwrite(quarantine_rows(spark, root)).read()
 
 

@@ -84,3 +84,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared work folder for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def database(spark: SparkSession, name: str) -> str:
+    """The database ``name``, made where the catalog lacks it. A new one keeps its tables under
+    the shared work folder."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{fresh_dir(spark, name)}'")
+    return name
+
+
+def fresh_database(spark: SparkSession, name: str) -> str:
+    """A new database for one run of a job."""
+    return database(spark, f"{name}_{uuid.uuid4().hex[:12]}")

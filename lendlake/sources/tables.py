@@ -18,6 +18,9 @@ LOAN_TABLES = (
 # Every raw text table, the partner tape included.
 RAW_TABLES = LOAN_TABLES + ("partner_loan_tape",)
 
+# The database of typed tables made from the raw ones.
+CLEANSED = "lender_cleansed"
+
 # Bookkeeping tables that hold no lender records.
 CONTROL_TABLES = ("landing_files", "field_mappings", "cleansed_definitions")
 

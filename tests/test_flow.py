@@ -6,7 +6,8 @@ import os
 
 from lendlake.plans import flow, models
 from lendlake.plans.incremental import MODEL_ORDER
-from lendlake.operators.materialize import TableFolder
+from lendlake.operators.materialize import Table
+from lendlake.session import fresh_database
 from lendlake.sources import ingest
 from lendlake.sources.tables import read_table
 
@@ -37,11 +38,11 @@ def test_flow_counts_match_models(spark, small, tmp_path):
     for key, text in FILES.items():
         with open(os.path.join(bucket, key), "w", encoding="utf-8", newline="") as f:
             f.write(text)
-    wh = str(tmp_path / "flow")
-    result = flow.run(spark, bucket, wh, read_table(spark, small, "field_mappings"),
+    landed, cleansed = fresh_database(spark, "landed"), fresh_database(spark, "cleansed")
+    result = flow.run(spark, bucket, landed, cleansed, read_table(spark, small, "field_mappings"),
                       read_table(spark, small, "cleansed_definitions"))
     counts = {r.table_name: r.rows for r in result.tables.collect()}
-    raw = {f: ingest.read_raw(spark, f"{wh}/raw", f) for f in
+    raw = {f: ingest.read_raw(spark, landed, f) for f in
            ["loan_master_data", "borrowers_data", "co_borrowers_data", "collateral_details", "delinquency_status",
             "payment_history", "loan_documents", "partner_loan_tape"]}
     assert counts["payment_history"] == 3 and counts["partner_loans_conformed"] == 1
@@ -53,11 +54,32 @@ def test_flow_counts_match_models(spark, small, tmp_path):
     assert tests[("payments_cleansed", "unique")] == 1 and tests[("delinquency_cleansed", "not_null")] == 0
 
     # A scheduled run without new files leaves every table's rows as they are.
-    state = lambda: {t: sorted(map(str, TableFolder(spark, f"{wh}/{t}").read().collect())) for t in MODEL_ORDER}
+    state = lambda: {t: sorted(map(str, Table(spark, f"{cleansed}.{t}").read().collect())) for t in MODEL_ORDER}
     before = state()
-    again = flow.run(spark, bucket, wh, read_table(spark, small, "field_mappings"), read_table(spark, small, "cleansed_definitions"))
+    again = flow.run(spark, bucket, landed, cleansed, read_table(spark, small, "field_mappings"), read_table(spark, small, "cleansed_definitions"))
     assert {r.table_name: r.rows for r in again.tables.collect()} == counts and state() == before
     with open(os.path.join(bucket, "payment_history.2.csv"), "w", encoding="utf-8") as f:
         f.write("loan_id,payment_date,payment_amount\n7,2025-02-28,11.00\n")
-    later = flow.run(spark, bucket, wh, read_table(spark, small, "field_mappings"), read_table(spark, small, "cleansed_definitions"))
+    later = flow.run(spark, bucket, landed, cleansed, read_table(spark, small, "field_mappings"), read_table(spark, small, "cleansed_definitions"))
     assert {r.table_name: r.rows for r in later.tables.collect()}["payment_history_cleansed"] == 6
+    stored = spark.table(f"{cleansed}.data_tests")
+    assert stored.select("tested_at").distinct().count() == 3 and stored.count() == 3 * result.tests.count()
+
+
+def test_flow_starts_before_every_family_has_landed(spark, small, tmp_path, caplog):
+    bucket = str(tmp_path / "bucket")
+    os.makedirs(bucket)
+    landed, cleansed = fresh_database(spark, "landed"), fresh_database(spark, "cleansed")
+    run = lambda: {r.table_name: r.rows for r in flow.run(
+        spark, bucket, landed, cleansed, read_table(spark, small, "field_mappings"), read_table(spark, small, "cleansed_definitions")).tables.collect()}
+    with open(os.path.join(bucket, "loan_master_data.1.csv"), "w", encoding="utf-8") as f:
+        f.write(FILES["loan_master_data.1.csv"])
+    counts = run()
+    assert counts["loan_master_data"] == counts["loan_master_data_cleansed"] == 2
+    assert sum(counts.values()) == 4 and counts["partner_loans_conformed"] == 0
+    assert "loan_master_cleansed: unique test on loan_id fails for 1" in caplog.text
+    for key, text in FILES.items():
+        with open(os.path.join(bucket, key), "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    counts = run()
+    assert counts["partner_loans_conformed"] == 1 and counts["payment_history_cleansed"] == 4

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from lendlake.operators.materialize import TableFolder
+from lendlake.session import fresh_database
 from lendlake.sources import ingest
 
 
@@ -47,7 +47,7 @@ def test_scan_keeps_text_exactly(spark, bucket):
 
 
 def test_bulk_load_log_and_tables(spark, bucket, tmp_path):
-    wh = str(tmp_path / "wh")
+    wh = fresh_database(spark, "raw")
     log = {r.file_key: (r.table_name, r.rows) for r in ingest.load_folder(spark, bucket, wh).collect()}
     assert log == {
         "Loan Master-Data.20250101.csv": ("loan_master_data", 2),
@@ -67,11 +67,13 @@ def test_bulk_load_log_and_tables(spark, bucket, tmp_path):
 
 
 def test_rows_without_log_entry_stay_invisible(spark, bucket, tmp_path):
-    wh = str(tmp_path / "wh2")
+    wh = fresh_database(spark, "raw")
     ingest.load_folder(spark, bucket, wh)
     # Rows written by a load that never logged them (a stop in between) are not read.
-    extra = ingest.read_raw(spark, wh, "payment_history").withColumn(ingest.LOAD_ID, F.lit("never-logged"))
-    TableFolder(spark, f"{wh}/payment_history").append(extra)
+    rows = ingest.read_raw(spark, wh, "payment_history")
+    rows.write.parquet(str(tmp_path / "stopped"))
+    ingest.add_load(spark, wh, "payment_history", rows.columns[:-1], "never-logged", str(tmp_path / "stopped"))
+    assert spark.table(f"{wh}.payment_history").count() == 4
     assert ingest.read_raw(spark, wh, "payment_history").count() == 2
 
 
@@ -91,32 +93,71 @@ def test_unify_aligns_by_name(spark):
 
 
 def test_keys_with_pattern_characters_and_quoted_headers(spark, tmp_path):
-    root, wh = str(tmp_path / "b"), str(tmp_path / "w")
+    root, wh = str(tmp_path / "b"), fresh_database(spark, "raw")
     # Made-up files whose names hold characters that file patterns use.
     for key in ["p.1 [2].csv", "p.{a}.csv", "p.*.csv", "p.1.csv"]:
         _write(root, key, '"loan_id","a, b"\n1,x\n')
+    _write(root, "péage.1.csv", "x\n1\n")
     assert sorted((r.file_key, r.rows) for r in ingest.load_folder(spark, root, wh).collect()) == [
         ("p.*.csv", 1), ("p.1 [2].csv", 1), ("p.1.csv", 1), ("p.{a}.csv", 1)]
     assert ingest.read_raw(spark, wh, "p").columns == ["loan_id", "a, b", "source_file"]
+    assert [r.reason for r in ingest.quarantined(spark, wh).collect()] == ["péage cannot name a table"]
 
 
 def test_damaged_file_waits_until_it_is_whole(spark, tmp_path):
-    root, wh = str(tmp_path / "b"), str(tmp_path / "w")
+    root, wh = str(tmp_path / "b"), fresh_database(spark, "raw")
     # Deliberately damaged for the test: one row is cut short.
     _write(root, "a.1.csv", "x,y\n1,2\n")
     _write(root, "z.1.csv", "x,y\n1,2\n")
     _write(root, "z.2.csv", "x,y\n1\n")
     assert {r.file_key for r in ingest.load_folder(spark, root, wh).collect()} == {"a.1.csv", "z.1.csv"}
-    damaged = TableFolder(spark, f"{wh}/{ingest.DAMAGED_TABLE}").read().collect()
-    assert [r.file_key for r in damaged] == ["z.2.csv"] and damaged[0].reason
+    damaged = ingest.quarantined(spark, wh).collect()
+    assert [(r.file_key, r.reason) for r in damaged] == [("z.2.csv", "a record has 1 fields, the header 2")]
     _write(root, "z.2.csv", "x,y\n3,4\n")
     assert [r.file_key for r in ingest.load_folder(spark, root, wh, skip_loaded=True).collect()] == ["z.2.csv"]
     assert ingest.read_raw(spark, wh, "z").count() == 2
 
 
-def test_a_table_outlives_its_millionth_write(spark, tmp_path):
-    table = TableFolder(spark, str(tmp_path / "t"))
-    spark.range(1).write.parquet(f"{table.path}/base-999999")
-    table.append(spark.range(5))
-    table.append(spark.range(5))
-    assert table.read().count() == 11
+def test_jobs_do_not_grow_with_damaged_files(spark, tmp_path):
+    tracker = spark.sparkContext.statusTracker()
+    jobs = []
+    for files in (100, 200):  # Spark lists more than 32 paths in a job of its own
+        root = str(tmp_path / str(files))
+        # Deliberately damaged for the test: every third file has a record too long or too short.
+        for i in range(files):
+            _write(root, f"a.{i:03d}.csv", "x,y\n1,2\n" + ('"q, ""r""",2,3\n' if i % 3 == 1 else "5\n" if i % 6 == 5 else '"two\nlines",4\n'))
+        wh = fresh_database(spark, "raw")
+        spark.sparkContext.setJobGroup(f"load-{files}", "load")
+        loaded = {r.file_key: r.rows for r in ingest.load_folder(spark, root, wh).collect()}
+        jobs.append(len(tracker.getJobIdsForGroup(f"load-{files}")))
+        bad = {f"a.{i:03d}.csv" for i in range(files) if i % 3 == 1 or i % 6 == 5}
+        assert {r.file_key for r in ingest.quarantined(spark, wh).collect()} == bad
+        assert set(loaded.values()) == {2} and len(loaded) == files - len(bad)
+        assert spark.table(f"{wh}.a").count() == 2 * len(loaded)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[0] == jobs[1], jobs
+
+
+def test_only_files_with_quoted_line_breaks_are_read_whole(spark, tmp_path):
+    root = str(tmp_path / "b")
+    _write(root, "a.1.csv", 'x,y\n"q ""r""",2\n' + "1,2\n" * 50_000)
+    _write(root, "a.2.csv", 'x,y\n"two\nlines",2\n')
+    _write(root, "a.3.csv", "y,x\n1,2\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+    try:
+        found = {f["file_key"]: f for f in ingest.survey(spark, root, ingest.loadable_objects(spark, root))}
+        plan, _ = ingest.plan_groups(spark, list(found.values()))
+        rows = ingest.scan(spark, root)
+        assert rows.where("source_file = 'a.1.csv'").select(F.spark_partition_id()).distinct().count() > 3
+        assert rows.count() == 50_003 and rows.where("x = 'two\nlines'").count() == 1
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [found[f"a.{i}.csv"]["broken"] for i in (1, 2, 3)] == [False, True, False]
+    assert found["a.1.csv"]["header"] == found["a.2.csv"]["header"] != found["a.3.csv"]["header"]
+    assert sorted(names for names, _, _ in plan["a"]) == [["x", "y"], ["x", "y"], ["y", "x"]]
+
+
+def test_an_empty_folder_has_no_rows(spark, tmp_path):
+    assert ingest.scan(spark, str(tmp_path)).count() == 0
+    assert ingest.load_folder(spark, str(tmp_path), fresh_database(spark, "raw")).count() == 0

@@ -1,16 +1,14 @@
-"""Key filters, key merges, data tests and committed table folders."""
+"""Key filters, key merges, data tests and named tables."""
 
 from __future__ import annotations
 
-import os
-
 import pytest
 from pyspark.sql import functions as F
 
 from lendlake.operators import checks
 from lendlake.operators import keys as K
-from lendlake.operators.materialize import TableFolder
-from lendlake.session import fresh_dir
+from lendlake.operators.materialize import Table, publish_view
+from lendlake.session import fresh_database
 
 
 def _keys(spark, values):
@@ -54,59 +52,64 @@ def test_unique_and_not_null(spark):
     assert (s.null_rows, s.repeated_values) == (2, 1)
 
 
-def test_table_folder_writes_are_committed_units(spark):
-    path = fresh_dir(spark, "folder-test")
-    t = TableFolder(spark, path)
+def test_named_tables_are_written_and_merged(spark):
+    t = Table(spark, f"{fresh_database(spark, 'tables')}.plain")
     assert not t.exists()
     t.append(spark.createDataFrame([(1, "a")], "k int, v string"))
     t.append(spark.createDataFrame([(2, "b")], "k int, v string"))
     assert t.read().count() == 2
-    # A write that never committed (no _SUCCESS marker) is invisible to readers.
-    os.makedirs(f"{path}/base-000099")
-    assert t.read().count() == 2
-    t.replace(spark.createDataFrame([(1, "z")], "k int, v string"), ["k"], f"{path}-staging")
+    t.replace(spark.createDataFrame([(1, "z")], "k int, v string"), ["k"])
     assert sorted(tuple(r) for r in t.read().collect()) == [(1, "z"), (2, "b")]
-    t.overwrite(t.read().where("k = 2"))
-    assert [tuple(r) for r in t.read().collect()] == [(2, "b")]
+    # A batch may read the table that it is added to.
+    t.append(t.read().where("k = 2"))
+    assert sorted(r.k for r in spark.newSession().table(t.name).collect()) == [1, 2, 2]
 
 
-def test_merge_writes_only_buckets_of_the_batch(spark):
-    path = fresh_dir(spark, "bucketed")
-    t = TableFolder(spark, path, key="k", buckets=8)
+def test_merge_replaces_only_buckets_of_the_batch(spark):
+    name = f"{fresh_database(spark, 'tables')}.kept_by_key"
+    t = Table(spark, name, key="k", buckets=8)
+    files = lambda: {r[0]: r[1] for r in spark.table(t.name).groupBy("_bucket").agg(F.sort_array(F.collect_set("_metadata.file_path"))).collect()}
     t.overwrite(spark.createDataFrame([], "k int, v string"))
     assert t.read().collect() == [] and t.read().columns == ["k", "v"]
     t.append(spark.createDataFrame([(i, "old") for i in range(50)] + [(None, "old")], "k int, v string"))
-    before = t.bucket_folders()
+    before = files()
     # Opened without saying how it is laid out, as by another job; keys of another width meet.
-    again = TableFolder(spark, path)
-    again.replace(spark.createDataFrame([(7, "new"), (7, "new")], "k bigint, v string"), ["k"], f"{path}-a")
-    after = t.bucket_folders()
+    again = Table(spark, name)
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    again.replace(spark.createDataFrame([(7, "new"), (7, "new")], "k bigint, v string"), ["k"])
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == "static"
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    after = files()
     assert sum(before[b] != after[b] for b in before) == 1
     again.append(spark.createDataFrame([(7, "later")], "k int, v string"))
     want = [(i, "old") for i in range(50) if i != 7] + [(None, "old"), (7, "new"), (7, "new"), (7, "later")]
     assert sorted(map(tuple, t.read().collect()), key=str) == sorted(want, key=str)
-    t.replace(spark.createDataFrame([(None, "new")], "k int, v string"), ["k"], f"{path}-b")
+    t.replace(spark.createDataFrame([(None, "new")], "k int, v string"), ["k"])
     assert [r.v for r in t.read().where("k is null").collect()] == ["new"]
-    held = t.bucket_folders()
-    t.replace(spark.createDataFrame([], "k int, v string"), ["k"], f"{path}-c")
-    assert t.bucket_folders() == held
+    held = files()
+    t.replace(spark.createDataFrame([], "k int, v string"), ["k"])
+    assert files() == held
     with pytest.raises(ValueError):
-        t.replace(spark.createDataFrame([(1, "old")], "k int, v string"), ["v"], f"{path}-d")
+        t.replace(spark.createDataFrame([(1, "old")], "k int, v string"), ["v"])
+    # A merge may leave a bucket without rows.
+    t.merge(spark.createDataFrame([(i,) for i in range(50)], "k int"), lambda rows: rows.where("k is null"))
+    assert [r.k for r in t.read().collect()] == [None]
 
 
 def test_table_then_filtered_view_with_data_tests(spark):
     """A model built from literal rows (1 and NULL) is written as a table; a second model
     reads it, keeps id = 1 and is published as a view; the data tests then behave as
     expected on both."""
-    from lendlake.operators.materialize import publish_view
-
+    database = fresh_database(spark, "models")
     first = spark.createDataFrame([(1,)], "id int").unionByName(spark.createDataFrame([(None,)], "id int"))
-    table = TableFolder(spark, fresh_dir(spark, "first_model")).overwrite(first)
-    second = publish_view(table.read().where("id = 1"), "second_model_view")
+    table = Table(spark, f"{database}.first_model").overwrite(first)
+    publish_view(spark, f"{database}.second_model", f"SELECT * FROM {table.name} WHERE id = 1")
+    second = spark.newSession().table(f"{database}.second_model")
     assert checks.unique(table.read(), "id").count() == 0
     assert checks.not_null(table.read(), "id").count() == 1
-    assert spark.table("second_model_view").count() == 1
     assert checks.unique(second, "id").count() == 0 and checks.not_null(second, "id").count() == 0
+    table.append(spark.createDataFrame([(1,)], "id int"))
+    assert spark.newSession().table(f"{database}.second_model").count() == 2
 
 
 def test_rows_repeat_beyond_one_chunk(spark):

@@ -7,8 +7,8 @@ import json
 import pytest
 
 from lendlake.operators import mappings as M
-from lendlake.operators.materialize import TableFolder
-from lendlake.session import fresh_dir
+from lendlake.operators.materialize import Table
+from lendlake.session import fresh_database
 
 DEFS = [("t_clean", 1, "a", "Int32"), ("t_clean", 2, "b", "String"), ("t_clean", 2, "b", "String")]
 
@@ -62,7 +62,7 @@ def test_mapping_issues(spark):
 
 
 def test_mapping_store_appends_with_new_ids(spark):
-    store = TableFolder(spark, fresh_dir(spark, "maps"))
+    store = Table(spark, f"{fresh_database(spark, 'maps')}.field_mappings")
     pairs = spark.createDataFrame([("a", "b"), ("a", "b"), (None, "")], "source_column string, target_column string")
     M.append_mappings(store, pairs)
     M.append_mappings(store, pairs)

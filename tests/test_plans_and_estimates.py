@@ -7,9 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendlake.functions.casts import loan_key, parse_decimal
-from lendlake.operators.materialize import TableFolder
 from lendlake.plans import incremental, landing, models, profiles, quality, reports
-from lendlake.session import fresh_dir
+from lendlake.session import fresh_database
 from lendlake.sources.tables import LOAN_TABLES, RAW_TABLES, read_table, read_tables
 
 from .oracle import bag, duck_rows
@@ -76,7 +75,7 @@ def test_repeated_run_changes_nothing(spark, small):
     raw = read_tables(spark, small, RAW_TABLES)
     for model in ("payment_history_cleansed", "loan_documents_cleansed", "collateral_details_cleansed",
                   "delinquency_status_cleansed", "borrowers_data_cleansed"):
-        t = TableFolder(spark, fresh_dir(spark, model))
+        t = incremental.model_target(spark, fresh_database(spark, "repeated"), model)
         incremental.run_model(spark, t, raw, model)
         before = bag(tuple(r) for r in t.read().collect())
         incremental.run_model(spark, t, raw, model)

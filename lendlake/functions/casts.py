@@ -18,11 +18,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Accepted text shapes, applied after trimming.
-INT_PATTERN = r"^[+-]?[0-9]+$"
-DOUBLE_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+# Accepted text shapes, applied after trimming; a line break is no part of them, at the end either.
+INT_PATTERN = r"^[+-]?[0-9]+\z"
+DOUBLE_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 
 _DECIMAL_NAME = re.compile(r"^\s*Decimal(?:32|64|128)?\s*\(\s*(\d+)\s*,\s*(\d+)\s*\)\s*$")
 
@@ -45,8 +45,8 @@ def is_blank(c: Column | str) -> Column:
 def decimal_truncation_pattern(scale: int) -> str:
     """Sign, digits and at most ``scale`` decimals kept; further decimals are dropped."""
     if scale == 0:
-        return r"^([+-]?[0-9]+)(?:[.][0-9]+)?$"
-    return rf"^([+-]?[0-9]+(?:[.][0-9]{{1,{scale}}})?)[0-9]*$"
+        return r"^([+-]?[0-9]+)(?:[.][0-9]+)?\z"
+    return rf"^([+-]?[0-9]+(?:[.][0-9]{{1,{scale}}})?)[0-9]*\z"
 
 
 def parse_int32(c: Column | str) -> Column:
@@ -65,7 +65,7 @@ def parse_decimal(c: Column | str, precision: int = 18, scale: int = 2) -> Colum
 
 def has_at_most_decimals(c: Column | str, scale: int = 2) -> Column:
     """True when the number has no more than ``scale`` digits after the point."""
-    return trimmed(c).rlike(rf"^[+-]?[0-9]+([.][0-9]{{1,{scale}}})?$")
+    return trimmed(c).rlike(rf"^[+-]?[0-9]+([.][0-9]{{1,{scale}}})?\z")
 
 
 def parse_double(c: Column | str) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from ..functions.casts import INT_PATTERN, cast_text, trimmed
+from ..functions.casts import INT_PATTERN, cast_text, parse_uuid, trimmed
 from .materialize import Table
 
 MAPPING_SCHEMA = "id string, source_column string, target_column string"
@@ -139,6 +139,35 @@ def join_raw(first: DataFrame, *others: tuple[DataFrame, list[str]]) -> DataFram
     return out
 
 
+def conform_joined(spark: SparkSession, mappings: DataFrame, definitions: DataFrame, target: str,
+                   tables: dict[str, DataFrame], key: str) -> DataFrame:
+    """Fill a typed target from two raw tables, joined on the id ``key`` that both have.
+
+    ``tables`` are in order of precedence: a target column comes from the first table that has a
+    source for it. A column that none fills, or several sources of that table, rejects the
+    run. Ids match as UUIDs, whatever their case; NULL and invalid ones match nothing. Every
+    row of the first table stays, once per match.
+    """
+    planned: dict[str, dict] = {}
+    for r in mapping_plan(spark, mappings, definitions, tables, dict.fromkeys(tables, target)).collect():
+        planned.setdefault(r["target_column"], {})[r["raw_table"]] = r
+    chosen = {c: next((by[t] for t in tables if by[t]["via"] != "none"), None) for c, by in planned.items()}
+    problems = [f"{c}: {r['via'] if r else 'none'}" for c, r in chosen.items() if r is None or r["via"] == "ambiguous"]
+    if problems:
+        raise ValueError("mapping does not fill the target: " + ", ".join(sorted(problems)))
+    types = {d["column_name"]: (d["position"], d["column_type"]) for d in target_definitions(definitions).where(F.col("table_name") == target).collect()}
+
+    def filled(table: str) -> list[Column]:
+        return [cast_text(F.col(f"`{r['source_column']}`"), types[c][1]).alias(c) for c, r in chosen.items() if r["raw_table"] == table]
+
+    first, other = tables
+    # Rows without an id are spread over many values that no id equals.
+    spread = F.concat(F.lit("~"), F.pmod(F.xxhash64(*(F.col(f"`{c}`") for c in tables[first].columns)), F.lit(4096)).cast("string"))
+    left = tables[first].select(F.coalesce(parse_uuid(key), spread).alias("_match"), *filled(first))
+    right = tables[other].select(parse_uuid(key).alias("_match"), *filled(other)).where("_match is not null")
+    return left.join(right, "_match", "left").select(*sorted(types, key=lambda c: types[c][0]))
+
+
 def conform(raw: DataFrame, plan_rows: list, definitions: list) -> DataFrame:
     """Rename and cast a raw table to its target by a resolved plan.
 

@@ -81,3 +81,12 @@ def test_family_names_and_loadable(spark):
                                     "2024_loans", "noext"]
     assert [r[3] for r in rows] == [True, True, False, True, False, False, False, True, False]
     assert [r[2] for r in rows] == [True, True, False, True, True, True, False, True, True]
+
+
+def test_a_line_break_at_either_end_is_no_value(spark):
+    # Quoted CSV fields can end in a line break.
+    parsers = {"12": C.parse_int32, "1.5": C.parse_decimal, "2.5": C.parse_double, "2024-02-29": C.parse_date,
+               "aaaaaaaa-0000-4000-8000-000000000001": C.parse_uuid}
+    for text, parse in parsers.items():
+        rows = spark.createDataFrame([(f" {text} ",), (f"{text}\n",), (f"\n{text}",)], "v string")
+        assert [r[0] is None for r in rows.select(parse("v")).collect()] == [False, True, True], text

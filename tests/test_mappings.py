@@ -92,3 +92,19 @@ def test_conform_from_two_raw_tables(spark, small):
     defs = [("t_clean", 1, "loan_id", "Int32"), ("t_clean", 2, "first_name", "String"), ("t_clean", 3, "relationship_to_borrower", "String")]
     _, out = _conform(spark, raw, [("first_name", "first_name")], defs)
     assert sorted(tuple(r) for r in out.collect()) == [(7, "Ann", "Spouse"), (8, "Bo", None)]
+
+
+def test_a_target_is_filled_from_the_first_table_that_has_a_source(spark):
+    # Made-up ids; the last ones are invalid or missing and match nothing.
+    a, b = "aaaaaaaa-0000-4000-8000-000000000001", "bbbbbbbb-0000-4000-8000-000000000002"
+    first = spark.createDataFrame([(a, "1", "f1"), (b, "2", "f2"), ("x", "3", "f3"), (None, "4", "f4")], "id string, Num string, b string")
+    other = spark.createDataFrame([(a.upper(), "o1", "z1"), (a, "o2", "z2"), ("x", "o3", "z3"), (None, "o4", "z4")], "id string, b string, c string")
+    defs = [("t", 1, "a", "Int32"), ("t", 2, "b", "String"), ("t", 3, "c", "String")]
+    fill = lambda pairs, defs=defs: M.conform_joined(spark, _maps(spark, pairs), _defs(spark, defs), "t", {"first": first, "other": other}, "id")
+    got = fill([("Num", "a"), ("Num", "a")])
+    assert got.columns == ["a", "b", "c"]
+    assert sorted(map(tuple, got.collect()), key=str) == [(1, "f1", "z1"), (1, "f1", "z2"), (2, "f2", None), (3, "f3", None), (4, "f4", None)]
+    with pytest.raises(ValueError, match="a: ambiguous"):
+        fill([("Num", "a"), ("b", "a")])
+    with pytest.raises(ValueError, match="d: none"):
+        fill([("Num", "a")], [*defs, ("t", 4, "d", "String")])

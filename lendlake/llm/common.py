@@ -30,6 +30,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def free(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``docs`` has it in any case."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def column(name: str) -> Column:
+    """A column by its exact name, dots and backticks included."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def held_out(doc_id: Column) -> Column:
     """True for the fifth of the ids kept out of learning, and for unknown ids."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(True))

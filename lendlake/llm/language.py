@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..sources.tables import read_table
 from .common import LETTER_BYTES, bounded_sample, held_out, runs, stored
@@ -141,8 +142,10 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str, text: str, *, s
     schema = "lang_pred string, score double, rejected boolean"
     added = ("lang_pred", "score", "rejected")
     base = docs.drop(*(c for c in docs.columns if c in added and c not in (id_col, text)))
-    out_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in base.schema) + ", " + schema
     at, columns = base.columns.index(text), [*base.columns, *added]
+    # Python functions take no columns with dots or backticks in their names.
+    plain = base.toDF(*(f"c{i}" for i in range(len(base.columns))))
+    out_schema = T.StructType([*plain.schema, *T.StructType.fromDDL(schema)])
 
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*model.languages, UNKNOWN], object)
@@ -162,9 +165,9 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str, text: str, *, s
             best[blank], score[blank], rejected[blank] = len(names) - 1, 0, True
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(names[best], pa.string()), pa.array(score), pa.array(rejected)],
-                names=columns)
+                names=out_schema.names)
 
-    return base.mapInArrow(classify, out_schema)
+    return plain.mapInArrow(classify, out_schema).toDF(*columns)
 
 
 def learn_from_documents(docs: DataFrame) -> LanguageModel:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .common import stored
+from .common import column, free, stored
 
 BLOCKS = 256
 MOST_COPIES = 3
@@ -110,12 +110,13 @@ def draw(docs: DataFrame, id_col: str, text: str, source: str, sized: DataFrame,
     """The documents drawn and shuffled as ``plan`` has settled with the same ``levels`` and ``seed``."""
     total = sized.agg(F.sum("bytes")).first()[0] or 0
     parts = max(1, -(-total // (partition_bytes << levels)))
-    quota = quota.select(F.col("source").alias("_source"), F.col("block").alias("_block"), "shards")
-    kept = [c for c in docs.columns if c != "shard"]
-    drawn = docs.withColumn("_own", block(F.col(id_col), F.col(text), seed)).join(quota, F.col(source).eqNullSafe(F.col("_source")) & (F.col("_own") == F.col("_block")))
-    drawn = drawn.select(*kept, F.posexplode("shards").alias("_copy", "shard"))
-    part = F.col("shard") * parts + F.pmod(F.xxhash64(F.lit(seed + 1), id_col, text, "_copy"), F.lit(parts))
-    return drawn.repartitionById(parts << levels, part.cast("int")).sortWithinPartitions(F.xxhash64(F.lit(seed), id_col, text, "_copy")).drop("_copy")
+    of, at, own, shards, copy = (free(docs, c) for c in ("_source", "_block", "_own", "_shards", "_copy"))
+    quota = quota.select(F.col("source").alias(of), F.col("block").alias(at), F.col("shards").alias(shards))
+    kept = [column(c) for c in docs.columns if c.lower() != "shard"]
+    drawn = docs.withColumn(own, block(F.col(id_col), F.col(text), seed)).join(quota, F.col(source).eqNullSafe(F.col(of)) & (F.col(own) == F.col(at)))
+    drawn = drawn.select(*kept, F.posexplode(shards).alias(copy, "shard"))
+    part = F.col("shard") * parts + F.pmod(F.xxhash64(F.lit(seed + 1), id_col, text, copy), F.lit(parts))
+    return drawn.repartitionById(parts << levels, part.cast("int")).sortWithinPartitions(F.xxhash64(F.lit(seed), id_col, text, copy)).drop(copy)
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
+from .common import column, free
 
 BLANKS = " \t\n\v\f\r"
 
@@ -64,15 +65,17 @@ def drop(docs: DataFrame, id_col: str, text: str, **options) -> DataFrame:
     A NULL or empty text is one empty line and stays as an empty text. Rows that repeat an id
     are documents of their own.
     """
-    marks = bitmaps(docs, id_col, text, **options).withColumnsRenamed({"id": "_id", "content": "_content", "dropped": "_dropped"})
+    of, hashed, dropped, own = (free(docs, c) for c in ("_id", "_content", "_dropped", "_own"))
+    marks = bitmaps(docs, id_col, text, **options).withColumnsRenamed({"id": of, "content": hashed, "dropped": dropped})
     content = F.coalesce(text, F.lit(""))
-    base = docs.select(*(c for c in docs.columns if c not in ("n_lines", "n_dropped")), F.xxhash64(content).alias("_own"))
-    joined = base.join(marks, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_own") == F.col("_content")), "left")
-    bit = lambda i: F.coalesce(F.try_element_at("_dropped", F.floor(i / 64).cast("int")), F.lit(0).cast("long")).bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), i % 64))
-    kept = F.when(F.col("_dropped").isNull(), content).otherwise(F.array_join(F.filter(F.split(content, "\n"), lambda line, i: bit(i) == 0), "\n"))
-    n_dropped = F.coalesce(F.aggregate(F.map_values("_dropped"), F.lit(0).cast("long"), lambda n, bits: n + F.bit_count(bits)), F.lit(0).cast("long"))
+    kept_columns = [c for c in docs.columns if c.lower() not in ("n_lines", "n_dropped")]
+    base = docs.select(*map(column, kept_columns), F.xxhash64(content).alias(own))
+    joined = base.join(marks, F.col(id_col).eqNullSafe(F.col(of)) & (F.col(own) == F.col(hashed)), "left")
+    bit = lambda i: F.coalesce(F.try_element_at(dropped, F.floor(i / 64).cast("int")), F.lit(0).cast("long")).bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), i % 64))
+    kept = F.when(F.col(dropped).isNull(), content).otherwise(F.array_join(F.filter(F.split(content, "\n"), lambda line, i: bit(i) == 0), "\n"))
+    n_dropped = F.coalesce(F.aggregate(F.map_values(dropped), F.lit(0).cast("long"), lambda n, bits: n + F.bit_count(bits)), F.lit(0).cast("long"))
     n_lines = (F.length(content) - F.length(F.replace(content, F.lit("\n"), F.lit(""))) + 1).cast("long")
-    return joined.select(*(kept.alias(text) if c == text else F.col(c) for c in base.columns if c != "_own"), n_lines.alias("n_lines"), n_dropped.alias("n_dropped"))
+    return joined.select(*(kept.alias(text) if c == text else column(c) for c in kept_columns), n_lines.alias("n_lines"), n_dropped.alias("n_dropped"))
 
 
 def documents_without_shared_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -202,3 +202,27 @@ def test_pipeline_runs_on_whole_and_empty_tables(spark, small, tmp_path):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, small)
         assert docs.count() == 0
+
+
+def test_pipeline_keeps_columns_of_any_name(spark, small, tmp_path):
+    import corpus_pipeline
+
+    names = ["_id", "_Source", "score", "Rejected", "lang_pred", "n_lines", "n_dropped", "shard", "_row", "_own", "_copy", "_content", "a.b", "back`tick"]
+    item = " ".join(f"item{i}" for i in range(60)) + "."
+    docs = spark.read.parquet(f"{small}/documents.parquet").drop("n_chars")
+    top = docs.agg(F.max("doc_id")).first()[0]
+    # Made-up additions to clean texts: a line that twenty share, a copy of one text, a benchmark item.
+    base = [r for r in docs.where("length(text) > 400").orderBy("doc_id").limit(22).collect()]
+    rows = [(top + 1 + i, f"A line that many documents share.\n{r.text} word{i} more{i}", r.lang, "planted") for i, r in enumerate(base[:20])]
+    rows += [(top + 50, rows[3][1], rows[3][2], "planted"), (top + 60, base[20].text + " " + item, base[20].lang, "planted")]
+    planted = docs.unionByName(spark.createDataFrame(rows, docs.schema))
+    named = planted.select("*", *(F.concat(F.lit(f"{n} "), F.col("doc_id")).alias(n) for n in names))
+    named.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    out = corpus_pipeline.run(spark, str(tmp_path))
+    assert out.columns == [*named.columns, "shard_"]
+    kept = out.collect()
+    assert len(kept) > 100 and all(r[n] == f"{n} {r.doc_id}" for r in kept for n in names)
+    ids = {r.doc_id for r in kept}
+    assert top + 60 not in ids and top + 50 not in ids
+    assert not any("many documents share" in r.text for r in kept) and any(r.source == "planted" for r in kept)

@@ -16,12 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.casts import cast_fails, has_at_most_decimals, is_blank
+from .materialize import staged
 
 # Candidate types tried in order when proposing a column's type.
 CANDIDATE_TYPES = ("Int32", "Decimal(18, 2)", "Float64", "Date", "UUID")
 
 KEYS = ["table_name", "column_name"]
 
+# A distinct-count sketch of 2 ** 14 registers is within 2.5% in all but one of a thousand cases.
+SKETCH_BITS = 14
+
 
 def long_form(df: DataFrame, table: str, cols: list[str], types: dict[str, str] | None = None,
               keep: list[str] = ()) -> DataFrame:
@@ -114,6 +118,42 @@ def column_stats(cells: DataFrame) -> DataFrame:
     )
 
 
+def mergeable_stats(cells: DataFrame) -> DataFrame:
+    """The measures of :func:`column_stats` with a sketch in place of the distinct count, so that
+    those of several parts of a table can be merged (:func:`merged_stats`)."""
+    v = F.col("value")
+    return cells.groupBy(*KEYS).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(v.isNull()).alias("nulls"), F.count_if(_blank_text(v)).alias("blanks"),
+        F.hll_sketch_agg(F.when(~_blank_text(v), v), F.lit(SKETCH_BITS)).alias("values"),
+        F.min(F.length(v)).alias("min_len"), F.max(F.length(v)).alias("max_len"))
+
+
+def merged_stats(parts: DataFrame) -> DataFrame:
+    """One row per table and column from :func:`mergeable_stats` of disjoint rows; a value that
+    several parts hold counts once."""
+    return parts.groupBy(*KEYS).agg(
+        *(F.sum(c).alias(c) for c in ("rows", "nulls", "blanks")), F.hll_sketch_estimate(F.hll_union_agg("values")).cast("double").alias("approx_distinct"),
+        F.min("min_len").alias("min_len"), F.max("max_len").alias("max_len"))
+
+
+def containment(cells: DataFrame, sample: int) -> DataFrame:
+    """``a``, ``b`` and ``containment``: the share of column ``a``'s distinct values that column ``b``
+    holds too, for all columns that share any. ``cells`` has a ``column`` number and a ``value``.
+
+    About ``sample`` distinct values of each column, those with the smallest hashes, stand for
+    it; the error is near 1 / sqrt(4 * sample) at most. They are few whatever the size of the
+    tables, so they are broadcast, and only cells that hold one of them are shuffled.
+    """
+    hashed = cells.select("column", F.xxhash64("value").alias("value"))
+    place = F.shiftrightunsigned(F.xxhash64(F.lit(1), "value"), 11) / F.lit(2.0 ** 53)
+    sizes = hashed.groupBy("column").agg(F.approx_count_distinct("value", 0.02).alias("n"))
+    drawn = staged(hashed.join(F.broadcast(sizes), "column").where(place < F.lit(float(sample)) / F.col("n")).select("column", "value").distinct(), "sampled-values")
+    held = hashed.join(F.broadcast(drawn.select("value").distinct()), "value").distinct()
+    total = drawn.groupBy(F.col("column").alias("a")).agg(F.count("*").alias("total"))
+    shared = drawn.withColumnRenamed("column", "a").join(held.withColumnRenamed("column", "b"), "value").groupBy("a", "b").agg(F.count("*").alias("shared"))
+    return shared.join(total, "a").select("a", "b", (F.col("shared") / F.col("total")).alias("containment"))
+
+
 def approx_distinct(cells: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per table and column: exact ``rows`` and an estimate of distinct non-blank values
     (HyperLogLog++; ``rsd`` is the relative standard deviation)."""

@@ -3,6 +3,7 @@ statistics, approximate counts and join-key candidates."""
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 from itertools import combinations
 
@@ -13,8 +14,8 @@ from pyspark.sql.window import Window
 from ..functions.casts import loan_key, parse_decimal
 from ..operators import profile as P
 from ..operators.mappings import target_definitions
-from ..operators.materialize import Table
-from ..session import database
+from ..operators.materialize import Table, staged
+from ..session import database, fresh_database
 from ..sources.tables import CLEANSED, LOAN_TABLES, RAW_TABLES, read_table, read_tables, text_columns
 from . import duck as _d
 
@@ -114,6 +115,59 @@ def approx_distinct_loans(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def related_columns(spark: SparkSession, root: str, sample: int = 4000) -> DataFrame:
+    """Columns of different raw tables that hold the same values under different names: for every
+    pair, the estimated share of one column's distinct trimmed values that the other has."""
+    tables = read_tables(spark, root, RAW_TABLES)
+    columns = [(t, c) for t, df in tables.items() for c in text_columns(df)]
+    number = {tc: i for i, tc in enumerate(columns)}
+    cells = reduce(DataFrame.unionByName, [df.select(F.inline(F.array(*(
+        F.struct(F.lit(number[t, c]).alias("column"), F.trim(F.col(f"`{c}`")).alias("value")) for c in text_columns(df))))) for t, df in tables.items()])
+    cells = cells.where("value != ''")
+    filled = {r["column"] for r in cells.select("column").distinct().collect()}
+    pairs = spark.createDataFrame([(*a, *b, number[a], number[b], 0.0 if number[a] in filled else None) for a in columns for b in columns
+                                   if a[0] != b[0] and a[1] != b[1]],
+                                  "table_a string, column_a string, table_b string, column_b string, a int, b int, least double")
+    return pairs.join(P.containment(cells, sample), ["a", "b"], "left").select(
+        "table_a", "column_a", "table_b", "column_b", F.coalesce("containment", "least").alias("containment"))
+
+
+def add_to_profile(spark: SparkSession, store: str, tables: dict[str, DataFrame], files: DataFrame) -> None:
+    """Profile the rows of those ``files`` (``source_file``) that the database ``store`` does not have
+    yet. Without new files no rows are read. A run counts once its files are listed, so one
+    that stops before is left out and done again."""
+    parts, done = Table(spark, f"{store}.profile_parts"), Table(spark, f"{store}.profiled_files")
+    new = files.select("source_file").distinct()
+    new = staged(new.join(done.read(), "source_file", "left_anti") if done.exists() else new, "new-files")
+    if new.isEmpty():
+        return
+    rows = {t: df.join(new, "source_file", "left_semi").select(*df.columns) for t, df in tables.items()}
+    run = uuid.uuid4().hex
+    parts.append(P.mergeable_stats(P.cells_of(rows, {t: df.columns for t, df in tables.items()})).withColumn("run", F.lit(run)))
+    done.append(new.withColumn("run", F.lit(run)))
+
+
+def stored_profile(spark: SparkSession, store: str, tables: dict[str, DataFrame]) -> DataFrame:
+    """The profile of all rows added so far, one row per table and column."""
+    runs = Table(spark, f"{store}.profiled_files").read().select("run").distinct()
+    merged = P.merged_stats(Table(spark, f"{store}.profile_parts").read().join(runs, "run", "left_semi"))
+    out = P.every_column(spark, {t: df.columns for t, df in tables.items()}, merged, ["rows", "nulls", "blanks"])
+    return out.select("table_name", "column_name", "rows", "nulls", "blanks", F.coalesce("approx_distinct", F.lit(0.0)).alias("approx_distinct"),
+                      F.col("min_len").cast("int").alias("min_len"), F.col("max_len").cast("int").alias("max_len"))
+
+
+def profile_new_files(spark: SparkSession, root: str, T=None) -> DataFrame:
+    """The profile of every raw column, kept current by two runs that each read only new files:
+    those landed before ``T``, and all others."""
+    from .incremental import files_landed, split_time
+
+    tables, landing = read_tables(spark, root, RAW_TABLES), read_table(spark, root, "landing_files")
+    store = fresh_database(spark, "profile")
+    for before in (T or split_time(landing), None):
+        add_to_profile(spark, store, tables, files_landed(landing, before=before))
+    return stored_profile(spark, store, tables)
+
+
 QUANTILES = (0.01, 0.25, 0.5, 0.75, 0.9, 0.99)
 
 

@@ -1,19 +1,20 @@
 """Lines that many documents share, dropped through per-document bitmaps.
 
-Only hashes of lines travel: they are counted with partial sums on every task, so a line that
-a third of all documents hold costs one row per task. What comes back to each document is a
-bitmap of its lines, by which its text is put together again.
+Only hashes of lines travel. They are range-partitioned and sorted by document and position, so
+that first occurrences can be told as the lines stream by. What comes back to each document is
+a bitmap of its lines, by which its text is put together again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .common import column, free
+from .common import column, free, stored
 
 BLANKS = " \t\n\v\f\r"
+FREQUENT = 10_000  # a line is frequent if it makes up more than one in so many
 
 
 def fold_ascii(text: Column) -> Column:
@@ -26,13 +27,22 @@ def fold_ascii(text: Column) -> Column:
     return F.lower(F.decode(F.encode(text, "UTF-8"), "ISO-8859-1"))
 
 
-def _rows(docs: DataFrame, id_col: str, text: str) -> DataFrame:
-    """Each row's id, a hash of its text (ids may repeat) and 128 bits of hash for every line,
-    NULL where the line is blank."""
+def occurrences(docs: DataFrame, id_col: str, text: str) -> DataFrame:
+    """Every line that is not blank: its 128-bit hash ``a``, ``b``, its document (``id`` and
+    ``content``, a hash of the text, as ids may repeat), ``pos``, and whether it is the ``first``
+    of its kind there.
+
+    Lines are dealt to tasks in ranges of hash and document and streamed in that order, by
+    position. So a line that a third of all documents hold takes as many tasks as it needs.
+    """
     content = F.coalesce(text, F.lit(""))
-    key = lambda line: F.when(F.btrim(line, F.lit(BLANKS)) != "", F.struct(
-        F.xxhash64(F.btrim(line, F.lit(BLANKS))).alias("a"), F.xxhash64(F.lit(1), F.btrim(line, F.lit(BLANKS))).alias("b")))
-    return docs.select(F.col(id_col).alias("id"), F.xxhash64(content).alias("content"), F.transform(F.split(fold_ascii(content), "\n"), key).alias("lines"))
+    stripped = lambda line: F.btrim(line, F.lit(BLANKS))
+    key = lambda line: F.when(stripped(line) != "", F.struct(F.xxhash64(stripped(line)).alias("a"), F.xxhash64(F.lit(1), stripped(line)).alias("b")))
+    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(content).alias("content"), F.posexplode(F.transform(F.split(fold_ascii(content), "\n"), key)).alias("pos", "key"))
+    lines = rows.where("key is not null").select("key.a", "key.b", "id", "content", "pos")
+    # Equal rows are documents of their own, so each has a first line.
+    first = F.rank().over(Window.partitionBy("a", "b", "id", "content").orderBy("pos")) == 1
+    return lines.repartitionByRange("a", "b", "id", "content").select("*", first.alias("first"))
 
 
 def bitmaps(docs: DataFrame, id_col: str, text: str, *, documents: int = 10, keep_first: bool = False) -> DataFrame:
@@ -43,14 +53,18 @@ def bitmaps(docs: DataFrame, id_col: str, text: str, *, documents: int = 10, kee
     aside; blank lines never are. All its occurrences go, or all but the first by document
     and position with ``keep_first``.
     """
-    rows = _rows(docs, id_col, text)
-    within = F.explode(F.array_distinct(F.filter("lines", lambda k: k.isNotNull()))).alias("key")
-    shared = rows.select(within).groupBy("key").count().where(F.col("count") >= documents).select("key")
-    cells = rows.select("id", "content", F.posexplode("lines").alias("pos", "key")).where("key is not null").join(shared, "key", "left_semi")
+    lines = stored(occurrences(docs, id_col, text), "lines")
+    place = F.struct("id", "content", "pos")
+    counted = [F.count_if("first").alias("documents"), F.count("*").alias("lines"), *([F.min(place).alias("kept")] if keep_first else [])]
+    shared = stored(lines.groupBy("a", "b").agg(*counted).where(F.col("documents") >= documents), "shared-lines")
+    # Fewer than FREQUENT lines can be frequent; they are looked up where their occurrences are.
+    # No other line has enough occurrences to fill the task that it is joined in.
+    frequent = F.col("lines") * FREQUENT > lines.count()
+    common, rare = (shared.where(c).drop("documents", "lines") for c in (frequent, ~frequent))
+    common = F.broadcast(common)
+    cells = lines.join(common, ["a", "b"]).unionByName(lines.join(common, ["a", "b"], "left_anti").join(rare, ["a", "b"]))
     if keep_first:
-        place = F.struct("id", "content", "pos")
-        first = cells.groupBy("key").agg(F.min(place).alias("first"))
-        cells = cells.join(first, "key").where(~place.eqNullSafe(F.col("first")))
+        cells = cells.where(~place.eqNullSafe(F.col("kept")))
     word = F.expr("pos div 64").cast("int")
     # One exchange serves both groupings.
     return (cells.repartition("id", "content").groupBy("id", "content", word.alias("word"))

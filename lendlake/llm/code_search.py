@@ -3,7 +3,8 @@
 Codes are indexed by each of their segments. Searching all segments within radius r finds
 every code less than ``segments * (r + 1)`` bits away, since a code that misses in each
 segment differs by r + 1 bits in each. So the radius grows only until the k-th distance found
-lies below that line; queries that are done leave the search.
+lies below that line; queries that are done leave the search. A few queries are measured against
+all codes first, to choose the segment length that makes the search cheapest.
 
 Equal codes are one entry with its smallest ids. That is exact, because neighbours at the same
 distance are ordered by id: no more than the first k + 1 ids of a code can ever be wanted.
@@ -12,7 +13,7 @@ distance are ordered by id: no more than the first k + 1 ids of a code can ever
 from __future__ import annotations
 
 from itertools import combinations
-from math import ceil, log2
+from math import prod
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from ..sources.tables import read_table
 from .common import stored
 
 BITS = 64
-BUCKET = 128  # codes wanted in a bucket on average, which sets the segment length
+SAMPLE = 32  # queries measured against all codes to choose the segment length
 CHUNK = 4096  # codes in one row of the index
 
 
@@ -33,13 +34,33 @@ def sign_code(vector: Column) -> Column:
     return F.when(F.size(vector) > 0, F.aggregate(F.transform(sums, if_set), F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b)))
 
 
-def _segments(count: int) -> list[tuple[int, int]]:
-    """Start and length of each segment: short enough for buckets of about ``BUCKET`` codes."""
-    n = ceil(BITS / max(4, int(log2(max(count, 2) / BUCKET)))) if count > BUCKET else 16
+def search_cost(count: int, segments: int, distance: int) -> float:
+    """Buckets looked up plus codes compared, by the time a search of ``count`` evenly spread codes
+    has proven a k-th neighbour at ``distance``."""
+    length, radius = BITS / segments, distance // segments
+    probes = sum(prod((length - i) / (i + 1) for i in range(r)) for r in range(min(radius, int(length)) + 1))
+    return segments * probes * (1 + count / 2 ** length)
+
+
+def choose_segments(count: int, distances: list[int]) -> list[tuple[int, int]]:
+    """Start and length of each segment, as many as make searches that end at these distances cheapest."""
+    n = min(range(4, 17), key=lambda n: (sum(search_cost(count, n, d) for d in distances), n))
     edges = [round(i * BITS / n) for i in range(n + 1)]
     return [(a, b - a) for a, b in zip(edges, edges[1:])]
 
 
+def sampled_distances(codes: DataFrame, queries: DataFrame, need: int) -> list[int]:
+    """How far off the ``need``-th nearest code is for ``SAMPLE`` of the queries: a histogram of
+    distances for each, from one pass over the codes."""
+    few = [r["code"] for r in queries.orderBy(F.xxhash64("code"), "code").limit(SAMPLE).collect()]
+    if not few:
+        return []
+    far = codes.select(F.posexplode(F.transform(F.lit(few).cast("array<long>"), lambda q: F.bit_count(q.bitwiseXOR(F.col("code"))))).alias("query", "distance"))
+    met = F.sum("count").over(Window.partitionBy("query").orderBy("distance"))
+    reached = far.groupBy("query", "distance").count().withColumn("met", met).where(F.col("met") >= need)
+    return [r["distance"] for r in reached.groupBy("query").agg(F.min("distance").alias("distance")).collect()]
+
+
 def _cut(code: Column, segments: list[tuple[int, int]]) -> Column:
     return F.array(*(F.struct(F.lit(i).alias("segment"), F.shiftrightunsigned(code, start).bitwiseAND(F.lit((1 << length) - 1)).alias("value"))
                      for i, (start, length) in enumerate(segments)))
@@ -66,9 +87,10 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     codes = stored(members.groupBy("code").agg(F.min("id").alias("first")), "codes")
     count = codes.count()
     wanted = queries.where("id is not null and code is not null").select("id", "code").distinct()
-    need, segments = min(k + 1, count), _segments(count)
+    need = min(k + 1, count)
     if not count:
         return wanted.select(F.col("id").alias("query"), F.col("id").alias("neighbour"), F.lit(0).alias("distance"), F.lit(0).alias("rank")).limit(0)
+    segments = choose_segments(count, sampled_distances(codes, wanted.select("code").distinct(), need))
     buckets = stored(index(codes, segments), "code-index")
     id_type = codes.schema["first"].dataType.simpleString()
     kind = f"array<struct<distance: int, first: {id_type}, code: long>>"

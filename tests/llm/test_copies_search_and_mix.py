@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 from collections import Counter, defaultdict
+from math import comb
 
 import pytest
 import xxhash
@@ -83,6 +84,14 @@ def test_shared_lines_match_a_plain_count(spark):
     assert repeated_lines.drop(docs.limit(0), "doc_id", "text").count() == 0
 
 
+def test_frequent_and_rare_shared_lines_go_alike(spark, monkeypatch):
+    rows = [(i, f"menu\nown {i}\npart {i % 20}\nMenu") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for frequent in (1, 8, 10_000):  # none, only the menu line, all
+        monkeypatch.setattr(repeated_lines, "FREQUENT", frequent)
+        assert {r.text for r in repeated_lines.drop(docs, "doc_id", "text").collect()} == {f"own {i}" for i in range(300)}
+
+
 def test_first_occurrence_can_stay(spark):
     docs = spark.createDataFrame([(i, f"same\nown {i}\nsame") for i in range(12)], "doc_id long, text string")
     got = {r.doc_id: r.text for r in repeated_lines.drop(docs, "doc_id", "text", keep_first=True).collect()}
@@ -105,6 +114,24 @@ def test_search_matches_brute_force(spark):
     assert code_search.nearest(table.limit(0), table.limit(0), 5).count() == 0
 
 
+def test_search_meets_few_of_many_codes(spark):
+    rng = random.Random(8)
+    codes, queries = [rng.getrandbits(64) for _ in range(50_000)], 20
+    kth = [sorted((c ^ q).bit_count() for c in codes)[10] for q in codes[:queries]]
+    table = spark.createDataFrame([(c - (1 << 64) if c >> 63 else c,) for c in codes], "code long")
+    assert sorted(code_search.sampled_distances(table, table.limit(0), 11)) == []
+    assert all(12 < d < 24 for d in code_search.sampled_distances(table, table, 11))
+    segments = code_search.choose_segments(len(codes), kth)
+    assert sum(length for _, length in segments) == 64
+    met = 0
+    for q, far in zip(codes, kth):
+        radius = far // len(segments)
+        for start, length in segments:
+            cut = (1 << length) - 1
+            met += sum(comb(length, r) for r in range(radius + 1)) + sum(((c ^ q) >> start & cut).bit_count() <= radius for c in codes)
+    assert met < queries * len(codes) / 2
+
+
 def plain_targets(sizes):
     names = sorted((s for s in sizes if s is not None), key=str.encode) + [s for s in sizes if s is None]
     weight = {s: i % 3 + 1 for i, s in enumerate(names)}

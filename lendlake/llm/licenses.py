@@ -21,6 +21,15 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 
+
+
+def gnu(name: str, version: str, *kinds: str) -> list[str]:
+    """The notices of a GNU license: one line, and the usual header of a source file."""
+    return [f"This work is licensed under the GNU {name} Public License, version {version}.", *(
+        f"This {kind} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} Public License as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version."
+        for kind in kinds)]
+
+
 # Public notices and the key clauses of license texts, by SPDX identifier.
 TEMPLATES = {
     "MIT": [
@@ -29,11 +38,24 @@ TEMPLATES = {
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
     ],
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "MPL-2.0": [
+        "Licensed under the Mozilla Public License, Version 2.0.",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    ],
+    "GPL-2.0": gnu("General", "2", "program"),
+    "GPL-3.0": gnu("General", "3", "program"),
+    "LGPL-2.1": gnu("Lesser General", "2.1", "program", "library"),
+    "LGPL-3.0": gnu("Lesser General", "3", "program", "library"),
+    "AGPL-3.0": gnu("Affero General", "3", "program"),
+    # The longer form adds a clause to the shorter one, so its full text gives both.
+    "BSD-2-Clause": [
+        "Licensed under the BSD 2-Clause License.",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+    ],
+    "BSD-3-Clause": [
+        "Licensed under the BSD 3-Clause License.",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
     ],
-    "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"],
     "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
@@ -45,6 +67,9 @@ WORD = re.compile(r"\w+(?:\.\w+)*")
 # A line without any word ends a paragraph; a single line break, with the marks of a comment, does not.
 PARAGRAPH = re.compile(r"\n[^\w\n]*(?=\n)")
 LINE = re.compile(r"\s*\n[\s#*/;%>|-]*")
+# "Under the A License or the B License": what the second name shares with the first.
+ALSO = re.compile(r"[\s,;]*\b(?:and/or|and|or)\b\s*", re.IGNORECASE)
+SHARED = "This work is licensed under the "
 # Words that tell licenses apart: names, their variants, and versions. Where one of them is missing
 # or added, the text names another license.
 DECIDING = re.compile(r"\d+(\.\d+)*|mit|apache|gnu|[al]?gpl|general|public|lesser|library|affero|mozilla|eclipse|bsd|isc|boost|artistic|academic|zlib"
@@ -65,6 +90,8 @@ class Matcher:
         plain = zstandard.ZstdCompressor(level=3, write_content_size=False)
         self.size = lambda data: len(plain.compress(data))
         self.known = []
+        # A notice around a trigger ends within this distance, also when wrapped into a comment.
+        self.reach = 2 * max((len(w) for wordings in templates.values() for w in wordings), default=0)
         for license, wordings in templates.items():
             for wording in wordings:
                 raw = zstandard.ZstdCompressionDict(wording.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -111,22 +138,34 @@ class Matcher:
                 found = {"license": license, "start": start, "end": end, "gain": gain / alone, **match}
         return found
 
+    def also(self, text: str, start: int, end: int, coverage: float) -> dict | None:
+        """A further license named right after a notice, joined to it by "or" or "and"."""
+        link = ALSO.match(text, start, end)
+        m = self.best(SHARED + text[link.end(): min(end, link.end() + self.reach)], coverage) if link else None
+        if m and m["start"] < len(SHARED) < m["end"]:
+            return m | {"start": link.end(), "end": link.end() + m["end"] - len(SHARED)}
+        return None
+
     def notices(self, text: str, coverage: float) -> list[dict]:
         """All notices of a text, by place."""
         found, done = [], 0
-        for start, end in blocks(text):
+        for start, end in blocks(text, self.reach):
             rest = [(max(start, done), end)]
             while rest:
                 start, end = rest.pop()
                 if TRIGGER.search(text, start, end) and (m := self.best(text[start:end], coverage)):
                     m |= {"start": m["start"] + start, "end": m["end"] + start}
-                    rest += [(start, m["start"]), (m["end"], end)]
-                    found.append(m)
-                    done = max(done, m["end"])
+                    rest.append((start, m["start"]))
+                    while m:
+                        found.append(m)
+                        last = m["end"]
+                        m = self.also(text, last, end, coverage)
+                    rest.append((last, end))
+                    done = max(done, last)
         return sorted(found, key=lambda m: m["start"])
 
 
-def blocks(text: str, reach: int = 600) -> Iterator[tuple[int, int]]:
+def blocks(text: str, reach: int) -> Iterator[tuple[int, int]]:
     """Places of the paragraphs that hold a trigger word; of a very long one, overlapping parts
     that hold at least ``reach`` characters on both sides of every trigger."""
     done, breaks = 0, []

@@ -87,11 +87,32 @@ def test_names_and_versions_of_other_licenses_are_told_apart():
     gpl, long = licenses.TEMPLATES["GPL-3.0"]
     others = ["Licensed under the Mozilla Public License, Version 2.0.", gpl.replace("version 3", "version 2"), gpl.replace("GNU", "GNU Lesser"),
               long.replace("version 3", "version 2"), long.replace("GNU", "GNU Affero"), "Licensed under CC BY-NC-SA 4.0.", "Licensed under the Apache License, Version 1.1."]
-    assert [named(t) for t in others] == [[]] * len(others)
-    assert named("\n\n".join([*others, gpl.replace("version 3", "version 3.0")])) == ["GPL-3.0"]
+    names = [["MPL-2.0"], ["GPL-2.0"], ["LGPL-3.0"], ["GPL-2.0"], ["AGPL-3.0"], [], []]
+    assert [named(t) for t in others] == names
+    assert named("\n\n".join([*others, gpl.replace("version 3", "version 3.0")])) == [*sum(names, []), "GPL-3.0"]
+    assert named("Licensed under the Eclipse Public License, Version 2.0.") == named(gpl.replace("version 3", "version 1")) == []
     assert named(gpl.replace("version 3", "v3")) == ["GPL-3.0"]
 
 
+@pytest.mark.parametrize("text, names", [
+    ("This project is licensed under the MIT License or the Apache License, Version 2.0, at your option.", ["MIT", "Apache-2.0"]),
+    ("Licensed under either of Apache License, Version 2.0 or MIT License.", ["Apache-2.0", "MIT"]),
+    ("Licensed under the MIT License, and the GNU General Public License, version 3 and/or the BSD 3-Clause License.", ["MIT", "GPL-3.0", "BSD-3-Clause"]),
+    ("Licensed under the MIT License or something else. Licensed under the Mozilla Public License, Version 2.0.", ["MIT", "MPL-2.0"]),
+    ("Licensed under the MIT License and the terms of your driving license.", ["MIT"]),
+])
+def test_licenses_named_together_are_all_found(text, names):
+    found = licenses.Matcher(licenses.TEMPLATES).notices(text, 0.85)
+    assert [m["license"] for m in found] == names
+    assert all(a["end"] <= b["start"] for a, b in zip(found, found[1:])) and text[found[-1]["start"]:found[-1]["end"]].strip()
+
+
+def test_long_templates_are_found_in_long_paragraphs():
+    wording = "Permission to " + " ".join(f"term{i}" for i in range(400))
+    found = licenses.Matcher({"Own": [wording]}).notices("a b " * 3000 + wording + " c d" * 3000, 0.85)
+    assert [(m["license"], m["start"], m["end"]) for m in found] == [("Own", 12_000, 12_000 + len(wording))]
+
+
 def test_archive_round_trip_with_revisits(spark, tmp_path):
     big = "ü<p>" * 700_000
     rows = [(1, "http://a", "same"), (5, None, "same"), (3, "http://b", "same"), (2, "http://c", None), (4, "http://d", ""), (7, "http://e", big), (8, "http://f", "a\r\n\r\nb")]

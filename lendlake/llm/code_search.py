@@ -8,6 +8,9 @@ all codes first, to choose the segment length that makes the search cheapest.
 
 Equal codes are one entry with its smallest ids. That is exact, because neighbours at the same
 distance are ordered by id: no more than the first k + 1 ids of a code can ever be wanted.
+
+The index and the results so far are small as files but many times larger in memory, so joins
+shuffle them: sending one whole to every task would need more memory the more codes there are.
 """
 
 from __future__ import annotations
@@ -70,7 +73,7 @@ def index(codes: DataFrame, segments: list[tuple[int, int]]) -> DataFrame:
     """``segment``, ``value`` and ``entries``; a large bucket takes several rows."""
     cells = codes.select(F.struct("first", "code").alias("entry"), F.explode(_cut(F.col("code"), segments)).alias("s")).select("entry", "s.*")
     chunks = cells.groupBy("segment", "value").agg(F.ceil(F.count("*") / CHUNK).alias("chunks"))
-    return (cells.join(chunks, ["segment", "value"]).withColumn("chunk", F.pmod(F.xxhash64("entry.code"), F.col("chunks")))
+    return (cells.join(chunks.hint("merge"), ["segment", "value"]).withColumn("chunk", F.pmod(F.xxhash64("entry.code"), F.col("chunks")))
             .groupBy("segment", "value", "chunk").agg(F.collect_list("entry").alias("entries")).drop("chunk"))
 
 
@@ -105,17 +108,17 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         probes = probes.select(F.col("code").alias("query"), "bound", "segment", F.col("value").bitwiseXOR(F.col("flip")).alias("value"))
         measured = F.transform("entries", lambda e: F.struct(F.bit_count(e["code"].bitwiseXOR(F.col("query"))).cast("int").alias("distance"), e["first"].alias("first"), e["code"].alias("code")))
         near = F.slice(F.array_sort(F.filter(measured, lambda e: e["distance"] <= F.col("bound"))), 1, need)
-        found = probes.join(buckets, ["segment", "value"]).select("query", near.alias("near")).where(F.size("near") > 0).groupBy("query").agg(F.flatten(F.collect_list("near")).alias("near"))
+        found = probes.join(buckets.hint("merge"), ["segment", "value"]).select("query", near.alias("near")).where(F.size("near") > 0).groupBy("query").agg(F.flatten(F.collect_list("near")).alias("near"))
         merged = F.slice(F.array_sort(F.array_distinct(F.concat("best", F.coalesce("near", F.array().cast(kind))))), 1, need)
-        searched = stored(active.join(found, F.col("code") == F.col("query"), "left").select("code", merged.alias("best")), "search")
+        searched = stored(active.join(found.hint("merge"), F.col("code") == F.col("query"), "left").select("code", merged.alias("best")), "search")
         proven = (F.size("best") >= need) & (F.element_at("best", -1)["distance"] < len(segments) * (radius + 1))
         proven = F.coalesce(proven, F.lit(False))
         done, active = done.union(searched.where(proven)), searched.where(~proven)
         if active.isEmpty():
             break
     done = done.union(active)
-    pairs = (wanted.withColumnRenamed("id", "query").join(done, "code").select("query", F.explode("best").alias("e")).select("query", "e.distance", "e.code")
-             .join(members.select("code", F.col("id").alias("neighbour")), "code").where("neighbour <> query"))
+    pairs = (wanted.withColumnRenamed("id", "query").join(done.hint("merge"), "code").select("query", F.explode("best").alias("e")).select("query", "e.distance", "e.code")
+             .join(members.select("code", F.col("id").alias("neighbour")).hint("merge"), "code").where("neighbour <> query"))
     rank = F.row_number().over(Window.partitionBy("query").orderBy("distance", "neighbour"))
     return pairs.select("query", "neighbour", "distance", rank.alias("rank")).where(F.col("rank") <= k)
 

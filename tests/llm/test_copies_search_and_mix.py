@@ -114,6 +114,16 @@ def test_search_matches_brute_force(spark):
     assert code_search.nearest(table.limit(0), table.limit(0), 5).count() == 0
 
 
+def test_search_sends_no_table_to_every_task(spark, monkeypatch):
+    plans = []
+    plan = lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString())
+    stored = code_search.stored
+    monkeypatch.setattr(code_search, "stored", lambda df, name: (plan(df), stored(df, name))[1])
+    table = spark.createDataFrame([(i, i * i) for i in range(200)], "id long, code long")
+    plan(code_search.nearest(table, table.where("id < 20"), 5))
+    assert sum("Join" in p for p in plans) > 2 and not any("Broadcast" in p for p in plans)
+
+
 def test_search_meets_few_of_many_codes(spark):
     rng = random.Random(8)
     codes, queries = [rng.getrandbits(64) for _ in range(50_000)], 20

@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .common import RUN_BYTES, held_out, share
+from .common import RUN_BYTES, held_out, share, stored
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
           "n_lines", "n_letters", "n_capitals", "n_marks")
+SCORE_DIGITS = 5  # so few different scores that the rows of any table can be counted by score
 _BYTES = np.arange(256)
 _SPACES = np.isin(_BYTES, list(b" \t\n\v\f\r"))
 _SYMBOLS = np.isin(_BYTES, list(b"#*$%&|<>"))
@@ -90,11 +91,12 @@ class Forest:
             for _ in range(int(np.log2(len(path)))):
                 node = 2 * node + 1 + (x[np.arange(len(x)), feature[node]] >= limit[node])
             total += path[node - len(limit)]
-        return 2 ** (-total / len(self.path) / self.usual) if len(self.path) else total
+        return np.round(2 ** (-total / len(self.path) / self.usual), SCORE_DIGITS) if len(self.path) else total
 
 
-def grow(x: np.ndarray, trees: int, rows: int, seed: int) -> Forest:
-    """A forest of ``trees``, each grown on ``rows`` rows of ``x`` drawn at random."""
+def grow(x: np.ndarray, trees: int, rows: int, seed: int, draws: list[np.ndarray] | None = None) -> Forest:
+    """A forest of ``trees``, each grown on ``rows`` rows of ``x`` drawn at random, or on about as
+    many that its item of ``draws`` lists."""
     rng = np.random.default_rng(seed)
     rows = min(rows, len(x))
     depth = max(1, int(np.ceil(np.log2(max(rows, 2)))))
@@ -103,7 +105,7 @@ def grow(x: np.ndarray, trees: int, rows: int, seed: int) -> Forest:
     limit = np.full(feature.shape, np.inf)
     path = np.zeros((len(feature), inner + 1))
     for t in range(len(feature)):
-        todo = [(0, 0, x[rng.choice(len(x), rows, replace=False)])]
+        todo = [(0, 0, x[draws[t] if draws else rng.choice(len(x), rows, replace=False)])]
         while todo:
             node, level, own = todo.pop()
             wide = np.flatnonzero(own.min(0) < own.max(0)) if len(own) > 1 else []
@@ -126,34 +128,55 @@ class QualityModel:
     threshold: float  # a higher score is not kept
 
 
-def calibrate(scores: np.ndarray, good: np.ndarray, lost: float) -> float:
+def calibrate(scores: np.ndarray, good: np.ndarray, lost: float, times: np.ndarray | None = None) -> float:
     """The threshold that best parts bad rows from good ones while at most the share ``lost``
-    of the good ones lies above it; infinite where there are not both kinds."""
-    if good.all() or not good.any():
+    of the good ones lies above it; infinite where there are not both kinds. Each score counts
+    ``times`` rows, or one."""
+    steps, place = np.unique(scores, return_inverse=True)
+    if good.all() or not good.any() or len(steps) < 2:
         return np.inf
-    steps = np.unique(scores)
-    at = (steps[1:] + steps[:-1]) / 2 if len(steps) > 1 else steps
-    above = lambda kind: 1 - np.searchsorted(np.sort(scores[kind]), at, "right") / kind.sum()
+    times = np.ones(len(scores)) if times is None else times
+
+    def above(kind: np.ndarray) -> np.ndarray:
+        rows = np.bincount(place[kind], times[kind], len(steps))
+        return 1 - np.cumsum(rows)[:-1] / rows.sum()
+
     gain = np.where(above(good) <= lost, above(~good) - above(good), -1)
-    return float(at[gain.argmax()]) if gain.max() > 0 else np.inf
+    return float((steps[1:] + steps[:-1])[gain.argmax()] / 2) if gain.max() > 0 else np.inf
 
 
-def fit(docs: DataFrame, id_col: str, text: str, labels: DataFrame, good: str, *, rows: int = 12_000,
+def fit(docs: DataFrame, id_col: str, text: str, labels: DataFrame, good: str, *,
         min_words: int = 50, trees: int = 100, tree_rows: int = 256, lost: float = 0.01, seed: int = 7) -> QualityModel:
-    """Learn from at most about ``rows`` labelled documents, drawn by a hash of their id.
+    """Learn from all labelled documents.
 
     ``labels`` holds ``id_col`` and ``good`` (1 or 0). Texts of fewer than ``min_words`` words say
-    too little and are left out. Without good and bad examples the model keeps everything.
+    too little and are left out. An isolation tree is grown on few rows, as more would hide what
+    is rare; each draws about ``tree_rows`` of its own from all documents. The threshold comes from
+    the scores of every one. Without good and bad examples the model keeps everything.
     """
-    known = labels.select(id_col, F.col(good).cast("int").alias("_good")).where(f"`{id_col}` is not null and _good in (0, 1)")
-    total = known.count()
-    drawn = known.where(share(F.col(id_col)) < F.lit(rows / max(total, 1)))
-    # About ``rows`` ids, however large the tables are.
-    sample = docs.select(id_col, text).join(F.broadcast(drawn), id_col).select("_good", text)
-    learnt = statistics(sample, "_good", text).where(F.col("n_words") >= min_words).orderBy("id", *COUNTS).toPandas()
-    x = rates(learnt[list(COUNTS)].to_numpy())
-    forest = grow(x, trees, tree_rows, seed)
-    return QualityModel(forest, calibrate(forest.score(x), learnt["id"].to_numpy() == 1, lost))
+    known = labels.select(F.col(id_col).alias("id"), F.col(good).cast("int").alias("good")).where("id is not null and good in (0, 1)")
+    # Counted before they meet their labels, so that no text is moved.
+    learnt = stored(statistics(docs, id_col, text).where(F.col("n_words") >= min_words).join(known, "id").select("id", *COUNTS, "good"), "labelled-counts")
+    total = learnt.count()
+    if not total:
+        return QualityModel(grow(np.empty((0, 6)), trees, tree_rows, seed), np.inf)
+    own = F.filter(F.sequence(F.lit(0), F.lit(trees - 1)), lambda tree: share(F.struct("id", tree, F.lit(seed))) < F.lit(tree_rows / total))
+    drawn = learnt.withColumn("trees", own).where(F.size("trees") > 0).orderBy("id", *COUNTS).select(*COUNTS, "trees").toPandas()
+    row, tree = np.repeat(np.arange(len(drawn)), drawn["trees"].map(len)), np.concatenate([[], *drawn["trees"]])
+    forest = grow(rates(drawn[list(COUNTS)].to_numpy()), trees, min(tree_rows, total), seed, [row[tree == t] for t in range(trees)])
+    met = scores(learnt, forest).groupBy("score", "good").count().toPandas()
+    return QualityModel(forest, calibrate(met["score"].to_numpy(), met["good"].to_numpy() == 1, lost, met["count"].to_numpy()))
+
+
+def scores(counted: DataFrame, forest: Forest) -> DataFrame:
+    """``good`` and the forest's ``score`` of rows with :data:`COUNTS`."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = np.stack([c.to_numpy() for c in batch.columns[1:]], axis=1)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(forest.score(rates(found)))], names=["good", "score"])
+
+    return counted.select("good", *COUNTS).mapInArrow(apply, "good int, score double")
 
 
 def statistics(docs: DataFrame, id_col: str, text: str, model: QualityModel | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from lendlake.llm import quality_rules as quality
 from lendlake.llm.common import held_out
@@ -55,3 +56,27 @@ def test_rows_without_text_or_labels(spark):
     labels = spark.createDataFrame([], "id long, good int")
     got = quality.judge(docs, quality.fit(docs, "id", "text", labels, "good"), "id", "text").collect()
     assert [(r.n_words, r.base_failed, r.kept) for r in got] == [(0, True, False), (0, True, False), (60, True, False), (80, False, True)]
+
+
+def test_threshold_comes_from_every_labelled_document(spark, monkeypatch):
+    # Made-up texts: one good document in ten is full of marks, and so is every bad one.
+    text = F.expr("repeat(if(id % 10 = 0, 'A#%| ', concat('word', id % 7, ' ')), 60)")
+    docs = spark.range(30_000).select("id", text.alias("text"))
+    seen, calibrate = [], quality.calibrate
+
+    def watched(score, good, lost, times=np.ones(0)):
+        seen.append(times.sum())
+        return calibrate(score, good, lost, times)
+
+    monkeypatch.setattr(quality, "calibrate", watched)
+    quality.fit(docs, "id", "text", docs.selectExpr("id", "if(id % 20 = 0, 0, 1) as good"), "good")
+    assert seen == [30_000]
+
+
+def test_counted_scores_calibrate_like_single_ones():
+    rng = np.random.default_rng(3)
+    score, good = np.round(rng.random(5000), 2), rng.random(5000) < 0.9
+    score[~good] = np.minimum(score[~good] + 0.5, 1)
+    pairs, times = np.unique(np.stack([score, good]), axis=1, return_counts=True)
+    at = quality.calibrate(score, good, 0.05)
+    assert at < 1 and at == quality.calibrate(pairs[0], pairs[1] == 1, 0.05, times)

@@ -90,6 +90,24 @@ def test_history_merged_by_file_agrees_with_a_rebuild_but_for_returns(spark, odd
     assert all(r.open == 1 and r.f[1:] == r.t for r in per_loan.collect())
 
 
+def test_a_merged_file_leaves_the_written_history_as_it_is(spark):
+    from lendlake.plans import reports
+
+    # Made-up master rows of three files; the last one restates loan 1 and brings loan 9.
+    rows = spark.createDataFrame([(k, "auto", "10", b, "1", "2024-01-01", "2030-01-01", "monthly", "open", f, dt.datetime(2025, 1, d))
+                                  for k, b, f, d in [(1, "9", "a", 1), (2, "9", "a", 1), (3, "9", "b", 2), (1, "8", "c", 3), (9, "9", "c", 3)]],
+                                 "k int, " + ", ".join(f"{c} string" for c in [*reports.LOAN_MASTER_TEXT, "source_file"]) + ", landed_at timestamp")
+    history = Table(spark, f"{fresh_database(spark, 'history')}.loan_master")
+    written = set()
+    for name in "abcc":
+        reports.merge_delivery(history, rows.where(F.col("source_file") == name))
+        files = set(history.read().inputFiles())
+        assert written <= files
+        written = files
+    got = reports.merged_versions(history).select("loan_id", F.col("remaining_balance").cast("int"), F.day("valid_from"), F.day("valid_to"))
+    assert bag(map(tuple, got.collect())) == bag([(1, 9, 1, 3), (2, 9, 1, None), (3, 9, 2, None), (1, 8, 3, None), (9, 9, 3, None)])
+
+
 def test_overview_and_transitions_match_reference_sql(spark, odd):
     assert_same_bag(loans.loan_overview(spark, odd), odd, loans.LOAN_OVERVIEW_SQL)
     assert_same_bag(loans.delinquency_transitions(spark, odd), odd, loans.DELINQUENCY_TRANSITIONS_SQL)

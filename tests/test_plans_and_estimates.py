@@ -110,3 +110,21 @@ def test_unified_raw_table_counts(spark, small):
     names = [c for c in u.columns if c != "ingestion_timestamp"]
     assert names == sorted(names) and "source_file" not in names
     assert u.where(F.col("loan_id").isNull()).count() == 0
+
+
+def test_a_replay_gives_each_loans_rows_to_one_run_and_matches_full_runs(spark, small):
+    raw, landing = read_tables(spark, small), read_table(spark, small, "landing_files")
+    days = incremental.landing_days(spark, landing, raw)
+    appending = ("collateral_details_cleansed", "loan_documents_cleansed", "loan_master_data_cleansed")
+    work = fresh_database(spark, "full_runs")
+    want = {m: incremental.model_target(spark, work, m) for m in appending}
+    for day in days:
+        upto = incremental.rows_landed_on_or_before(spark, raw, landing, day)
+        for m in appending:
+            collateral = want[appending[0]].read() if m == appending[2] else None
+            incremental.run_model(spark, want[m], upto, m, collateral)
+    for m, got in incremental.replay(spark, small, appending).items():
+        assert incremental.key_ops.bag_difference(got.read(), want[m].read()).first()[:] == (0, 0), m
+        for table, rows in incremental.rows_by_run(spark, raw, landing, m, days[0]).items():
+            assert rows.count() <= raw[table].count()
+            assert rows.select("run", loan_key("loan_id").alias("k")).where("k is not null").distinct().groupBy("k").count().where("count > 1").isEmpty()

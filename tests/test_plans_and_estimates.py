@@ -128,3 +128,11 @@ def test_a_replay_gives_each_loans_rows_to_one_run_and_matches_full_runs(spark,
         for table, rows in incremental.rows_by_run(spark, raw, landing, m, days[0]).items():
             assert rows.count() <= raw[table].count()
             assert rows.select("run", loan_key("loan_id").alias("k")).where("k is not null").distinct().groupBy("k").count().where("count > 1").isEmpty()
+
+
+def test_hot_keys_are_counted_in_partitions_that_are_not_merged(spark, small):
+    report = quality.hot_key_report(spark, small)
+    report.collect()
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    counting = [line for line in plan.split("Initial Plan")[0].splitlines() if "Exchange hashpartitioning(" in line and "loan_id" in line]
+    assert counting and all("REPARTITION_BY_NUM" in line for line in counting)

@@ -136,3 +136,20 @@ def test_hot_keys_are_counted_in_partitions_that_are_not_merged(spark, small):
     plan = report._jdf.queryExecution().executedPlan().toString()
     counting = [line for line in plan.split("Initial Plan")[0].splitlines() if "Exchange hashpartitioning(" in line and "loan_id" in line]
     assert counting and all("REPARTITION_BY_NUM" in line for line in counting)
+
+
+def test_replacing_models_replay_touched_loans_only_and_match_full_runs(spark, small):
+    raw, landing = read_tables(spark, small), read_table(spark, small, "landing_files")
+    days = incremental.landing_days(spark, landing, raw)
+    replacing = ("borrowers_data_cleansed", "delinquency_status_cleansed", "payment_history_cleansed")
+    work = fresh_database(spark, "full_runs")
+    want = {m: incremental.model_target(spark, work, m) for m in replacing}
+    for day in days:
+        upto = incremental.rows_landed_on_or_before(spark, raw, landing, day)
+        for m in replacing:
+            incremental.run_model(spark, want[m], upto, m)
+    for m, got in incremental.replay(spark, small, replacing).items():
+        assert incremental.key_ops.bag_difference(got.read(), want[m].read()).first()[:] == (0, 0), m
+        source = models.MODEL_SOURCES[m]
+        last = incremental.rows_by_run(spark, raw, landing, m, days[0])[source].where(F.col("run") == F.lit(days[-1]))
+        assert last.count() < raw[source].count(), m

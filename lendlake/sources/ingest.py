@@ -18,7 +18,9 @@ from __future__ import annotations
 import csv
 import re
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +30,7 @@ from ..functions.naming import family_name, is_loadable
 from ..operators.materialize import Table, quoted, staged
 from ..session import fresh_dir
 from . import fs
+from .tables import RAW_TABLES
 
 LOG_TABLE = "_load_log"
 DAMAGED_TABLE = "_damaged_files"
@@ -246,7 +249,9 @@ def load_folder(
     log, damaged = Table(spark, f"{database}.{LOG_TABLE}"), Table(spark, f"{database}.{DAMAGED_TABLE}")
     if bad:
         damaged.append(spark.createDataFrame([(*b, load_id) for b in bad], DAMAGED_SCHEMA))
-    for family, groups in sorted(plan.items()):
+    writing = Lock()  # of the tables that all families share
+
+    def load_family(family: str, groups: list) -> None:
         frames = [read_group(spark, root, keys, names, broken).withColumn(FAULT, _reason(F.lit(len(names)))) for names, broken, keys in groups]
         rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
         names = [c for c in rows.columns if c not in ("source_file", FAULT)]
@@ -259,12 +264,19 @@ def load_folder(
                                     F.lit(load_id).alias(LOAD_ID)), "loaded-files")
         faulty = files.where("reason is not null")
         if faulty.count():
-            damaged.append(faulty.select("table_name", "file_key", "reason", LOAD_ID))
+            with writing:
+                damaged.append(faulty.select("table_name", "file_key", "reason", LOAD_ID))
             folder = fresh_dir(spark, "landed")
             written.join(faulty.select(F.col("file_key").alias("source_file")), "source_file", "left_anti").write.parquet(folder)
         add_load(spark, database, family, names, load_id, folder)
         # Logged family by family, so a later failure does not make a resumed load read these again.
-        log.append(files.where("reason is null").drop("reason"))
+        with writing:
+            log.append(files.where("reason is null").drop("reason"))
+
+    if plan:
+        # Side by side, so that the last large file of one family does not hold up the others.
+        with ThreadPoolExecutor(len(RAW_TABLES)) as pool:
+            list(pool.map(load_family, *zip(*sorted(plan.items()))))
     return load_log(spark, database).where(F.col(LOAD_ID) == load_id).drop(LOAD_ID)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -161,3 +162,13 @@ def test_only_files_with_quoted_line_breaks_are_read_whole(spark, tmp_path):
 def test_an_empty_folder_has_no_rows(spark, tmp_path):
     assert ingest.scan(spark, str(tmp_path)).count() == 0
     assert ingest.load_folder(spark, str(tmp_path), fresh_database(spark, "raw")).count() == 0
+
+
+def test_families_load_side_by_side(spark, tmp_path, monkeypatch):
+    for family in ("payments", "loans"):
+        (tmp_path / f"{family}.1.csv").write_text("loan_id,amount\n1,2\n3,4\n")
+    # Each family waits for the other before its rows become part of a table.
+    both, add_load = Barrier(2, timeout=60), ingest.add_load
+    monkeypatch.setattr(ingest, "add_load", lambda *given: both.wait() is not None and add_load(*given))
+    loaded = ingest.load_folder(spark, str(tmp_path), fresh_database(spark, "raw"))
+    assert sorted(r[:] for r in loaded.collect()) == [("loans", "loans.1.csv", 2), ("payments", "payments.1.csv", 2)]

@@ -66,8 +66,18 @@ class Table:
     def read(self) -> DataFrame:
         return self.spark.table(self.name).drop(BUCKET)
 
+    def _properties(self) -> dict[str, str]:
+        return {r["key"]: r["value"] for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()}
+
+    def property(self, name: str) -> str | None:
+        """A note kept with the table; building the table anew drops it."""
+        return self._properties().get(name)
+
+    def set_property(self, name: str, value: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{name}' = '{value}')")
+
     def _layout(self) -> tuple[str | None, int]:
-        found = {r["key"]: r["value"] for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()}
+        found = self._properties()
         return found.get(KEY), int(found.get(BUCKETS, 1))
 
     def overwrite(self, df: DataFrame) -> "Table":

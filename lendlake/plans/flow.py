@@ -3,8 +3,8 @@
 1. load every landed CSV object that is not loaded yet into the raw tables;
 2. conform the partner tape through the stored field mappings;
 3. run the six models on the raw tables (collateral before loan master, which counts the
-   written collateral table's rows): built where the target is new, else brought up to date
-   by each model's own rule;
+   written collateral table's rows; the others side by side): built where the target is new,
+   else brought up to date by each model's own rule if the raw tables changed;
 4. run the not-null and unique data tests on the targets, store their results and report
    those that fail.
 
@@ -17,6 +17,7 @@ tables of earlier steps intact.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -27,10 +28,10 @@ from pyspark.sql import types as T
 from ..functions.casts import spark_type
 from ..operators import checks
 from ..operators import mappings as M
-from ..operators.materialize import Table
+from ..operators.materialize import Table, given_partitions_only
 from ..sources import ingest
 from ..sources.tables import RAW_TABLES
-from .incremental import MODEL_ORDER, model_target, run_model
+from .incremental import MODEL_ORDER, model_target, run_model, side_by_side
 from .models import MODEL_SCHEMAS, MODEL_SOURCES
 
 LOG = logging.getLogger(__name__)
@@ -82,11 +83,19 @@ def run(spark: SparkSession, bucket: str, raw_database: str, database: str, fiel
     conformed.overwrite(conform_partner_tape(spark, raw["partner_loan_tape"], field_mappings, definitions))
     counts.append(("partner_loans_conformed", conformed.read().count()))
 
-    written = {}
-    for t in MODEL_ORDER:
-        collateral = written["collateral_details_cleansed"].read() if t == "loan_master_data_cleansed" else None
-        written[t] = run_model(spark, model_target(spark, database, t), raw, t, collateral)
-        counts.append((t, written[t].read().count()))
+    written = {t: model_target(spark, database, t) for t in MODEL_ORDER}
+    state = ingest.loaded_state(spark, raw_database)
+
+    def run_models(names: list[str]) -> None:
+        for t in names:
+            collateral = written["collateral_details_cleansed"].read() if t == "loan_master_data_cleansed" else None
+            run_model(spark, written[t], raw, t, collateral, state=state)
+
+    chains = side_by_side(MODEL_ORDER)
+    # Set once around all models, as the setting belongs to the session that they share.
+    with given_partitions_only(spark), ThreadPoolExecutor(len(chains)) as pool:
+        list(pool.map(run_models, chains))
+    counts += [(t, written[t].read().count()) for t in MODEL_ORDER]
     return FlowResult(spark.createDataFrame(counts, "table_name string, rows bigint"), check_targets(spark, database, written))
 
 

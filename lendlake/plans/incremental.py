@@ -39,6 +39,9 @@ STRATEGIES = {
     "loan_master_data_cleansed": ("new_keys", ["loan_id"]),
 }
 
+# The property of a target that names the raw rows it was last brought up to date with.
+STATE = "lendlake.raw_state"
+
 # Models in dependency order: loan master counts the collateral model's rows.
 MODEL_ORDER = (
     "borrowers_data_cleansed",
@@ -108,26 +111,53 @@ def run_model(
     model: str,
     collateral_model: DataFrame | None = None,
     few_loans: bool = False,
+    state: str | None = None,
 ) -> Table:
     """One scheduled run of a model: build it on the first run, else apply its rule. With
-    ``few_loans`` in ``raw``, only their keys are looked up among the target's."""
-    batch = models.build(raw, model, collateral_model)
+    ``few_loans`` in ``raw``, only their keys are looked up among the target's.
+
+    ``state`` names what the raw tables hold. It is kept with the target, and a run that finds the
+    same one there has nothing to change."""
     if not target.exists():
-        return target.overwrite(batch)
-    rule, keys = STRATEGIES[model]
-    current = target.read()
+        target.overwrite(models.build(raw, model, collateral_model))
+    elif state is None or target.property(STATE) != state:
+        rule, keys = STRATEGIES[model]
+        source = models.MODEL_SOURCES[model]
+        batch = models.build({**raw, source: _taken(raw[source], target.read(), rule, few_loans)}, model, collateral_model)
+        if rule in ("replace", "refresh_existing"):
+            target.replace(batch, keys)
+        else:
+            target.append(batch)
+    if state is not None:
+        target.set_property(STATE, state)
+    return target
+
+
+def _taken(rows: DataFrame, current: DataFrame, rule: str, few_loans: bool) -> DataFrame:
+    """The rows of a driving table that a rule takes into the target. All rows that a model makes of
+    one carry its loan key, so the others are left out before the joins repeat them."""
+    keyed = rows.withColumn("_key", loan_key("loan_id"))
+    held = current.select(F.col("loan_id").alias("_key"))
     if rule == "replace":
-        return target.replace(batch.where(F.col("loan_id").isNotNull()), keys)
-    if rule == "refresh_existing":
-        return target.replace(key_ops.existing_keys(batch, current), keys)
-    if rule == "above_high_water":
-        return target.append(key_ops.above_high_water(batch, current))
-    if rule == "new_keys":
+        taken = keyed.where(F.col("_key").isNotNull())
+    elif rule == "refresh_existing":
+        taken = key_ops.existing_keys(keyed, held, "_key")
+    elif rule == "above_high_water":
+        taken = key_ops.above_high_water(keyed, held, "_key")
+    elif rule == "new_keys":
         if few_loans:
-            named = raw[models.MODEL_SOURCES[model]].select(loan_key("loan_id").alias("loan_id"))
-            current = current.select("loan_id").join(named, "loan_id", "left_semi")
-        return target.append(key_ops.new_keys(batch, current))
-    raise ValueError(rule)
+            held = held.join(keyed.select("_key"), "_key", "left_semi")
+        taken = key_ops.new_keys(keyed, held, "_key")
+    else:
+        raise ValueError(rule)
+    return taken.select(*rows.columns)
+
+
+def side_by_side(models_to_run) -> list[list[str]]:
+    """The given models in lists that do not read each other's targets: loan master follows
+    collateral, each other model is alone."""
+    together = [m for m in ("collateral_details_cleansed", "loan_master_data_cleansed") if m in models_to_run]
+    return [c for c in (together, *([m] for m in models_to_run if m not in together)) if c]
 
 
 def _inputs(spark: SparkSession, root: str):
@@ -310,8 +340,7 @@ def replay(spark: SparkSession, root: str, models_to_run=MODEL_ORDER) -> dict[st
     targets = {m: model_target(spark, work, m) for m in models_to_run}
     days = landing_days(spark, landing, raw)
     collateral, master = "collateral_details_cleansed", "loan_master_data_cleansed"
-    together = [m for m in (collateral, master) if m in targets]
-    chains = [c for c in (together, *([m] for m in models_to_run if m not in together)) if c]
+    chains = side_by_side(models_to_run)
 
     def run_days(chain: list[str]) -> None:
         dealt = {m: rows_by_run(spark, raw, landing, m, days[0]) for m in chain}

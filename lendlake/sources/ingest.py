@@ -179,6 +179,13 @@ def load_log(spark: SparkSession, database: str) -> DataFrame:
     return log.read() if log.exists() else spark.createDataFrame([], LOG_SCHEMA)
 
 
+def loaded_state(spark: SparkSession, database: str) -> str:
+    """A name for what the raw tables hold: equal as long as the load log has the same entries."""
+    log = load_log(spark, database)
+    found = log.agg(F.count("*").alias("n"), F.sum(F.xxhash64(*log.columns).cast("decimal(38,0)")).alias("h")).first()
+    return f"{found['n']}:{found['h'] or 0}"
+
+
 def quarantined(spark: SparkSession, database: str) -> DataFrame:
     """Every damaged file met so far: ``table_name, file_key, reason`` (plus the load id). A file
     delivered again intact has entries both here and in the load log."""

@@ -56,8 +56,10 @@ def test_flow_counts_match_models(spark, small, tmp_path):
     # A scheduled run without new files leaves every table's rows as they are.
     state = lambda: {t: sorted(map(str, Table(spark, f"{cleansed}.{t}").read().collect())) for t in MODEL_ORDER}
     before = state()
+    files = {t: sorted(spark.table(f"{cleansed}.{t}").inputFiles()) for t in MODEL_ORDER}
     again = flow.run(spark, bucket, landed, cleansed, read_table(spark, small, "field_mappings"), read_table(spark, small, "cleansed_definitions"))
     assert {r.table_name: r.rows for r in again.tables.collect()} == counts and state() == before
+    assert {t: sorted(spark.table(f"{cleansed}.{t}").inputFiles()) for t in MODEL_ORDER} == files
     with open(os.path.join(bucket, "payment_history.2.csv"), "w", encoding="utf-8") as f:
         f.write("loan_id,payment_date,payment_amount\n7,2025-02-28,11.00\n")
     later = flow.run(spark, bucket, landed, cleansed, read_table(spark, small, "field_mappings"), read_table(spark, small, "cleansed_definitions"))

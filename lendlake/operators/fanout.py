@@ -73,13 +73,17 @@ def repeat_rows(df: DataFrame, times: str, spread: bool = False) -> DataFrame:
     )
 
 
-def multiply_inner(driving: DataFrame, multipliers: DataFrame) -> DataFrame:
-    """Rows whose ``loan_id`` has a positive multiplier, each repeated that many times.
+def times_inner(driving: DataFrame, multipliers: DataFrame) -> DataFrame:
+    """Rows whose ``loan_id`` has a positive multiplier, each once with that number ``_n``.
 
     ``multipliers`` holds ``loan_id`` and ``_n``; rows with a NULL key drop out.
     """
-    joined = driving.join(multipliers.where(F.col("_n") > 0), "loan_id", "inner")
-    return repeat_rows(joined, "_n").select(*driving.columns)
+    return driving.join(multipliers.where(F.col("_n") > 0), "loan_id", "inner").select(*driving.columns, "_n")
+
+
+def multiply_inner(driving: DataFrame, multipliers: DataFrame) -> DataFrame:
+    """The rows of :func:`times_inner`, each repeated ``_n`` times."""
+    return repeat_rows(times_inner(driving, multipliers), "_n")
 
 
 # NULL keys never match; they are given surrogate join keys outside the 32-bit key range,
@@ -94,15 +98,16 @@ def spread_null_keys(df: DataFrame, key: str = "loan_id") -> F.Column:
     return F.when(F.col(key).isNull(), F.lit(-(1 << 40)) - spread).otherwise(F.col(key).cast("bigint"))
 
 
-def multiply_left(driving: DataFrame, multipliers: DataFrame, spread: bool = False) -> DataFrame:
-    """Every row repeated by its key's multiplier, or kept once when the key has none.
-
-    ``spread``: see :func:`repeat_rows`.
-    """
+def times_left(driving: DataFrame, multipliers: DataFrame) -> DataFrame:
+    """Every row once with its key's multiplier ``_n``, or 1 when the key has none."""
     left = driving.withColumn("_jk", spread_null_keys(driving))
     right = multipliers.select(F.col("loan_id").cast("bigint").alias("_jk"), "_n")
-    joined = left.join(right, "_jk", "left").withColumn("_n", F.coalesce(F.col("_n"), F.lit(1).cast("bigint")))
-    return repeat_rows(joined, "_n", spread).select(*driving.columns)
+    return left.join(right, "_jk", "left").select(*driving.columns, F.coalesce(F.col("_n"), F.lit(1).cast("bigint")).alias("_n"))
+
+
+def multiply_left(driving: DataFrame, multipliers: DataFrame, spread: bool = False) -> DataFrame:
+    """The rows of :func:`times_left`, each repeated ``_n`` times. ``spread``: see :func:`repeat_rows`."""
+    return repeat_rows(times_left(driving, multipliers), "_n", spread)
 
 
 def multipliers(counts: DataFrame, expr: Column) -> DataFrame:

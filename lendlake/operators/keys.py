@@ -69,12 +69,13 @@ def replace_by_key(target: DataFrame, batch: DataFrame, keys: list[str] | str) -
     return kept.unionByName(batch.select(*target.columns))
 
 
-def bag_difference(a: DataFrame, b: DataFrame) -> DataFrame:
+def bag_difference(a: DataFrame, b: DataFrame, times: str | None = None) -> DataFrame:
     """One row ``(missing_rows, extra_rows)``: rows ``b`` holds more often than ``a`` and
-    rows ``a`` holds more often than ``b``, comparing all columns with NULL equal to NULL."""
+    rows ``a`` holds more often than ``b``, comparing all columns with NULL equal to NULL.
+    ``times`` names a column of ``b`` that says how many equal rows one of its rows stands for."""
     cols = a.columns
     tagged = a.select(*cols, F.lit(1).alias("_a"), F.lit(0).alias("_b")).unionByName(
-        b.select(*cols, F.lit(0).alias("_a"), F.lit(1).alias("_b")))
+        b.select(*cols, F.lit(0).alias("_a"), (F.lit(1) if times is None else F.col(times)).alias("_b")))
     per_row = tagged.groupBy(*cols).agg(F.sum("_a").alias("na"), F.sum("_b").alias("nb"))
     return per_row.agg(
         F.coalesce(F.sum(F.greatest(F.col("nb") - F.col("na"), F.lit(0))), F.lit(0)).cast("bigint").alias("missing_rows"),

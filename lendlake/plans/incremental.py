@@ -168,20 +168,21 @@ def two_runs(spark: SparkSession, root: str, model: str, T: dt.datetime | None =
     """A model's target after a first run over the files landed before ``T`` and a second,
     incremental run over all files."""
     raw, landing = _inputs(spark, root)
-    T = T or split_time(landing)
-    before = rows_from(raw, files_landed(landing, before=T))
-    work = fresh_database(spark, "two_runs")
-    target = model_target(spark, work, model)
-    if model == "loan_master_data_cleansed":
-        collateral = model_target(spark, work, "collateral_details_cleansed")
-        run_model(spark, collateral, before, "collateral_details_cleansed")
-        run_model(spark, target, before, model, collateral.read())
-        run_model(spark, collateral, raw, "collateral_details_cleansed")
-        run_model(spark, target, raw, model, collateral.read())
-    else:
-        run_model(spark, target, before, model)
-        run_model(spark, target, raw, model)
-    return target.read()
+    before = rows_from(raw, files_landed(landing, before=T or split_time(landing)))
+    first = ["collateral_details_cleansed"] if model == "loan_master_data_cleansed" else []
+    return run_twice(spark, fresh_database(spark, "two_runs"), before, raw, [*first, model])[model].read()
+
+
+def run_twice(spark: SparkSession, work: str, before: dict[str, DataFrame], raw: dict[str, DataFrame],
+              names: list[str]) -> dict[str, Table]:
+    """Targets of the named models after a first run over ``before`` and a second one over ``raw``.
+    Loan master has to follow collateral, whose target it counts."""
+    targets = {m: model_target(spark, work, m) for m in names}
+    for rows in (before, raw):
+        for m in names:
+            held = targets["collateral_details_cleansed"].read() if m == "loan_master_data_cleansed" else None
+            run_model(spark, targets[m], rows, m, held)
+    return targets
 
 
 def payments_incremental(spark: SparkSession, root: str, T: dt.datetime | None = None) -> DataFrame:
@@ -394,17 +395,16 @@ QUERY_NAMES = {
 def incremental_vs_rebuild(spark: SparkSession, root: str, T: dt.datetime | None = None) -> DataFrame:
     """Per model: rows a full rebuild has that the incremental target lacks, and the reverse."""
     raw, landing = _inputs(spark, root)
-    T = T or split_time(landing)
-    parts = []
-    for m in MODEL_ORDER:
-        inc = two_runs(spark, root, m, T)
-        full = models.build(raw, m)
-        parts.append(key_ops.bag_difference(inc, full).select(
-            F.lit(QUERY_NAMES[m]).alias("model"), "missing_rows", "extra_rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    before = rows_from(raw, files_landed(landing, before=T or split_time(landing)))
+    work, chains = fresh_database(spark, "two_runs"), side_by_side(MODEL_ORDER)
+    # Set once around all runs, as the setting belongs to the session that they share.
+    with given_partitions_only(spark), ThreadPoolExecutor(len(chains)) as pool:
+        targets = {m: t for found in pool.map(lambda names: run_twice(spark, work, before, raw, names), chains) for m, t in found.items()}
+    # The rebuilt side is compared with counted rows: equal rows need not be written out to be counted.
+    return reduce(DataFrame.unionByName, [
+        key_ops.bag_difference(targets[m].read(), models.build_counted(raw, m), "_n").select(
+            F.lit(QUERY_NAMES[m]).alias("model"), "missing_rows", "extra_rows")
+        for m in MODEL_ORDER])
 
 
 # ---------------------------------------------------------------------------

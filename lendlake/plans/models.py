@@ -21,6 +21,8 @@ from ..operators.fanout import (
     multipliers,
     multiply_inner,
     multiply_left,
+    times_inner,
+    times_left,
     typed_keys,
 )
 from ..operators.materialize import Table
@@ -282,6 +284,14 @@ def build(raw: dict[str, DataFrame], target: str, collateral_model: DataFrame |
     return _formed(raw, target, collateral_model)
 
 
+def build_counted(raw: dict[str, DataFrame], target: str) -> DataFrame:
+    """The rows of :func:`build`, but each driving row once, with ``_n``, how often the model has it."""
+    if target == "borrowers_data_cleansed":
+        return borrowers(raw).withColumn("_n", F.lit(1).cast("bigint"))
+    driving, mult, how = plan(raw, target)
+    return (times_inner if how == "inner" else times_left)(driving, mult)
+
+
 # ---------------------------------------------------------------------------
 # Jobs over the raw tables stored under a folder.
 

@@ -119,3 +119,9 @@ def test_rows_repeat_beyond_one_chunk(spark):
     assert {r.k: r["count"] for r in fanout.repeat_rows(df, "n").groupBy("k").count().collect()} == {1: 25_001, 3: 1, 4: 10_000}
     tasks = fanout.repeat_rows(df.where("k = 1"), "n", spread=True).groupBy(F.spark_partition_id()).count().collect()
     assert len(tasks) > 1 and sum(r["count"] for r in tasks) == 25_001
+
+
+def test_bag_difference_takes_rows_with_counts(spark):
+    held = spark.createDataFrame([("x",), ("x",), ("y",), (None,)], "v string")
+    counted = spark.createDataFrame([("x", 3), ("z", 2), (None, 1)], "v string, n bigint")
+    assert K.bag_difference(held, counted, "n").first().asDict() == {"missing_rows": 3, "extra_rows": 1}

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from lendlake.operators.keys import bag_difference
 from lendlake.plans import models as M
+from lendlake.sources.tables import read_tables
 
 from .oracle import assert_same_bag
 
@@ -53,3 +55,10 @@ def test_payment_multiplies_by_matches(spark):
     eight = [r for r in rows if r.loan_id == 8][0]
     assert eight.payment_date is None and eight.payment_amount is None
     assert M.payments(raw, fan_out=False).count() == 2
+
+
+def test_counted_rows_stand_for_all_rows_of_a_model(spark, small):
+    raw = read_tables(spark, small)
+    for target in ("borrowers_data_cleansed", "payment_history_cleansed", "loan_documents_cleansed"):
+        found = bag_difference(M.build(raw, target), M.build_counted(raw, target), "_n").first()
+        assert found.asDict() == {"missing_rows": 0, "extra_rows": 0}, target

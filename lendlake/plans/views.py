@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from ..functions import casts
 from ..operators.fanout import COPIES
 from ..operators.materialize import publish_view, quoted
-from .models import MODEL_SCHEMAS, MODEL_SOURCES, TAGS
+from .models import MODEL_SCHEMAS, MODEL_SOURCES, NEEDS, TAGS
 
 # How often a row of each model appears, by the number of rows that other tables hold for its
 # loan (the letters are those of TAGS; g counts collateral model rows), and whether a loan
@@ -50,10 +50,13 @@ def model_sql(target: str, raw_database: str, database: str) -> str:
                 f"LEFT JOIN {raw('co_borrowers_data')} c ON {match}")
     times, stays = TIMES[target]
     key = typed_sql("loan_id", "Int32")
-    keys = [f"SELECT '{tag}' AS t, {key} AS k FROM {raw(table)}" for tag, table in TAGS.items()]
+    # Only of the tables that the model counts; payments, the largest, matter to loan master alone.
+    counted = set(NEEDS[target]) - (set("lm") if target == "loan_master_data_cleansed" else set())
+    keys = [f"SELECT '{tag}' AS t, {key} AS k FROM {raw(table)}" for tag, table in TAGS.items() if tag in counted]
     if target == "loan_master_data_cleansed":
+        counted.add("g")
         keys.append(f"SELECT 'g' AS t, loan_id AS k FROM {quoted(f'{database}.collateral_details_cleansed')}")
-    counts = ", ".join(f"count_if(t = '{tag}') AS {tag}" for tag in [*TAGS, "g"])
+    counts = ", ".join(f"count_if(t = '{tag}') AS {tag}" for tag in sorted(counted))
     names = ", ".join(c for c, _ in own)
     return f"""
 WITH counts AS (SELECT k, {counts} FROM ({' UNION ALL '.join(keys)}) WHERE k IS NOT NULL GROUP BY k),

@@ -138,3 +138,9 @@ def test_views_follow_the_raw_tables(spark, odd):
         assert [(f.name, f.dataType) for f in view.schema] == [(f.name, f.dataType) for f in model.schema]
         hashed = lambda df: bag((r[0], r[1]) for r in df.groupBy(F.hash(*df.columns)).count().collect())
         assert hashed(view) == hashed(model), name
+
+
+def test_views_count_only_tables_that_repeat_their_rows():
+    reads_payments = {t for t in models.MODEL_SCHEMAS if "payment_history`" in views.model_sql(t, "raw", "cleansed")}
+    assert reads_payments == {"payment_history_cleansed", "loan_master_data_cleansed"}
+    assert views.model_sql("payment_history_cleansed", "raw", "cleansed").count("payment_history`") == 1

@@ -66,8 +66,10 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decoded_path(c: str = "_metadata.file_path"):
-    """A reader's file path with its URI escapes undone ('+' is kept as '+')."""
-    return F.url_decode(F.replace(F.col(c), F.lit("+"), F.lit("%2B")))
+    """A reader's file path with its URI escapes undone ('+' is kept as '+'). Every record needs it, so
+    the common escape, of a space, is undone first, and only paths with others are decoded."""
+    path = F.replace(F.col(c), F.lit("%20"), F.lit(" "))
+    return F.when(F.contains(path, F.lit("%")), F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))).otherwise(path)
 
 
 def check_header(header: str | None, key: str) -> list[str]:
@@ -121,13 +123,14 @@ def survey(spark: SparkSession, root: str, objects: DataFrame) -> list:
         return []
     base = qualified(spark, root)
     lines = spark.read.text([f"{root.rstrip('/')}/{literal_path(r['file_key'])}" for r in rows]).select(
-        "value", F.substring(decoded_path(), len(base) + 2, 1 << 30).alias("file_key"),
+        "value", F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("start"),
         F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias("line"))
     first = F.shiftleft("line", 30).bitwiseOR(F.xxhash64("value").bitwiseAND(F.lit((1 << 30) - 1)))
     quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
-    found = lines.groupBy("file_key").agg(
-        F.min(F.when(F.col("start") == 0, first)).bitwiseAND(F.lit((1 << 30) - 1)).alias("header"), F.max(quotes % 2 == 1).alias("broken"))
+    found = lines.groupBy("file").agg(
+        F.min(F.when(F.col("start") == 0, first)).bitwiseAND(F.lit((1 << 30) - 1)).alias("header"), F.max(quotes % 2 == 1).alias("broken")).withColumn(
+        "file_key", F.substring(decoded_path("file"), len(base) + 2, 1 << 30))
     known = {r["file_key"]: r for r in found.collect()}
     return [{**r.asDict(), "header": known[r["file_key"]]["header"], "broken": known[r["file_key"]]["broken"]}
             for r in rows if r["file_key"] in known]

@@ -172,3 +172,10 @@ def test_families_load_side_by_side(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(ingest, "add_load", lambda *given: both.wait() is not None and add_load(*given))
     loaded = ingest.load_folder(spark, str(tmp_path), fresh_database(spark, "raw"))
     assert sorted(r[:] for r in loaded.collect()) == [("loans", "loans.1.csv", 2), ("payments", "payments.1.csv", 2)]
+
+
+def test_paths_are_decoded_once(spark):
+    # Made-up file names with a space, plus and percent signs.
+    given = {"a%20b.csv": "a b.csv", "a+b%20c.csv": "a+b c.csv", "a%2520b+c%25.csv": "a%20b+c%.csv", "plain.csv": "plain.csv"}
+    rows = spark.createDataFrame([(p,) for p in given], "p string").select("p", ingest.decoded_path("p").alias("d")).collect()
+    assert {r.p: r.d for r in rows} == given
